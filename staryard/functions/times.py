@@ -7,26 +7,29 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Time-of-day text accepted on input: hours of one or two digits, minutes, optional seconds.
-_TIME_OF_DAY = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+
+# Well-formed time of day, the common case: two-digit hour 00-23, minutes and seconds.
+_HH_MM_SS = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# Other accepted forms: one-digit hour, seconds optional.
+_LOOSE = r"^([0-9]{1,2}):([0-5][0-9])(:([0-5][0-9]))?$"
 
 
 def time_of_day(c: Column, name: str = "time") -> Column:
     """Read text as a time of day and write it as ``HH:MM:SS``.
 
-    ``8:05`` and ``08:05:00`` both become ``08:05:00``; surrounding spaces are ignored.
-    NULL stays NULL. Text that is no valid time of day fails the job with an error
-    naming the value, rather than turning into NULL.
+    ``08:05:00`` stays as it is, ``8:05`` becomes ``08:05:00``, and surrounding spaces
+    are ignored. NULL stays NULL. Text that is no valid time of day fails the job with
+    an error naming the value, rather than turning into NULL. Well-formed values take a
+    single anchored match; only other forms are picked apart.
     """
     t = F.trim(c)
-    hour = F.regexp_extract(t, _TIME_OF_DAY, 1).cast("int")
-    minute = F.regexp_extract(t, _TIME_OF_DAY, 2).cast("int")
-    second = F.when(F.regexp_extract(t, _TIME_OF_DAY, 4) == "", F.lit(0)).otherwise(
-        F.regexp_extract(t, _TIME_OF_DAY, 4).cast("int"))
-    valid = t.rlike(_TIME_OF_DAY) & (hour < 24) & (minute < 60) & (second < 60)
-    text = F.format_string("%02d:%02d:%02d", hour, minute, second)
+    hour = F.regexp_extract(t, _LOOSE, 1)
+    second = F.regexp_extract(t, _LOOSE, 4)
+    loose = F.concat(F.lpad(hour, 2, "0"), F.lit(":"), F.regexp_extract(t, _LOOSE, 2), F.lit(":"),
+                     F.when(second == "", F.lit("00")).otherwise(second))
     return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(valid, text)
+            .when(t.rlike(_HH_MM_SS), t)
+            .when(t.rlike(_LOOSE) & (hour.cast("int") < 24), loose)
             .otherwise(F.raise_error(F.concat(F.lit(f"invalid {name}: '"), c, F.lit("'")))
                        .cast("string")))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staryard.operators.quality import Check, accepted_values, not_null, relationships, run_checks, unique
-from staryard.plans.bookings.warehouse import SourceModels
+from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
+from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
 
 STAGING_CHECKS: list[Check] = [
     not_null("stg_flight_bookings", "trip_id"),
@@ -97,18 +98,34 @@ CALENDAR_CHECKS: list[Check] = [
 ALL_CHECKS = STAGING_CHECKS + DIMENSION_CHECKS + FACT_CHECKS + CALENDAR_CHECKS
 
 
-def warehouse_tables(models: SourceModels) -> dict[str, DataFrame]:
-    """Every table the checks read, by name, from one run's models."""
+def published_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                     need_facts: bool = True) -> dict[str, DataFrame]:
+    """Every table the checks read, by name, after publishing one run's models.
+
+    Dimensions and calendars are written first and the facts are built from the stored
+    copies, so each check reads only the columns it needs from storage instead of
+    recomputing the models once per check.
+    """
+    models = SourceModels.from_parquet(spark, source_dir)
+    wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "checks")
     tables = dict(models.staging)
-    tables.update(models.dims)
-    tables.update(models.calendars)
-    for name in ("fct_flight_bookings", "fct_hotel_bookings"):
-        tables[name] = models.fact(name)
+    wh.rebuild_dimensions(models.staging, models.clock)
+    dims, cals = wh.stored_models()
+    tables.update(dims)
+    tables.update(cals)
+    if need_facts:
+        for name in FACTS:
+            wh.refresh_fact(name, models.staging[FACT_BUILDERS[name][1]], models.clock, full_refresh=True,
+                            dims=dims, calendars=cals)
+            tables[name] = wh.read_mart(name)
     return tables
 
 
 def _run(spark: SparkSession, source_dir: str, checks: list[Check]) -> DataFrame:
-    return run_checks(warehouse_tables(SourceModels.from_parquet(spark, source_dir)), checks)
+    if all(c.table.startswith("stg_") for c in checks):
+        return run_checks(SourceModels.from_parquet(spark, source_dir).staging, checks)
+    need_facts = any(c.table.startswith("fct_") for c in checks)
+    return run_checks(published_tables(spark, source_dir, need_facts=need_facts), checks)
 
 
 def staging_checks(spark: SparkSession, source_dir: str) -> DataFrame:
