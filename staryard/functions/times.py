@@ -56,3 +56,13 @@ def date_minus_days(d: Column, days: int) -> Column:
 def coalesce_default(c: Column, default: dt.date) -> Column:
     """Supply ``default`` where ``c`` is NULL."""
     return F.coalesce(c, F.lit(default))
+
+
+def cast_time(c: Column, name: str = "time") -> Column:
+    """Text to time of day as ``HH:MM:SS`` text; see ``time_of_day``."""
+    return time_of_day(c, name)
+
+
+def cast_date(c: Column, name: str = "date") -> Column:
+    """Date or ISO text to a date; see ``as_date``."""
+    return as_date(c, name)

@@ -151,3 +151,23 @@ def calendar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 71 checks over one run's models, one report row each."""
     return _run(spark, source_dir, ALL_CHECKS)
+
+
+def _check_sql(check: Check, source: str) -> str:
+    head = f"SELECT '{check.table}' AS table_name, '{check.column}' AS column_name, '{check.kind}' AS check_name"
+    if check.kind == "not_null":
+        body = f"count(*) FILTER (WHERE {check.column} IS NULL) AS failures FROM {source}"
+    elif check.kind == "unique":
+        body = (f"count(*) AS failures FROM (SELECT {check.column} FROM {source} WHERE {check.column} IS NOT NULL "
+                f"GROUP BY 1 HAVING count(*) > 1)")
+    else:
+        raise ValueError(check.kind)
+    return f"SELECT *, failures = 0 AS passed FROM ({head}, {body})"
+
+
+# Reference SQL of the staging checks, over the raw tables the views project.
+STAGING_CHECKS_SQL = " UNION ALL ".join(
+    _check_sql(c, {"stg_customers": "customers", "stg_airlines": "airlines", "stg_aircrafts": "aircrafts",
+                   "stg_airports": "airports", "stg_hotels": "hotel", "stg_flight_bookings": "flight_bookings",
+                   "stg_hotel_bookings": "hotel_bookings"}[c.table])
+    for c in STAGING_CHECKS)

@@ -30,6 +30,7 @@ from staryard.plans.bookings.dimensions import DIMENSIONS
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.loading import run_extract, run_load
 from staryard.plans.bookings.warehouse import CALENDARS, BookingWarehouse
+from staryard.session import run_concurrently
 
 PUBLISHED = list(DIMENSIONS) + list(CALENDARS) + list(FACTS)
 REPORT_TABLE = "quality_report"
@@ -51,9 +52,10 @@ def run_daily(spark: SparkSession, source_dir: str, wh: BookingWarehouse, clock:
     staging = wh.publish_staging()
     wh.rebuild_dimensions(staging, clock)
     dims, calendars = wh.stored_models()
-    for name in FACTS:
-        wh.refresh_fact(name, staging[FACT_BUILDERS[name][1]], clock, full_refresh=full_refresh,
-                        dims=dims, calendars=calendars)
+    run_concurrently({
+        name: (lambda name=name: wh.refresh_fact(name, staging[FACT_BUILDERS[name][1]], clock,
+                                                 full_refresh=full_refresh, dims=dims, calendars=calendars))
+        for name in FACTS})
     tables = dict(staging)
     tables.update(dims)
     tables.update(calendars)
@@ -73,6 +75,22 @@ def elt_daily_run(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return run_daily(spark, source_dir, wh).tables
 
 
+# Reference SQL of the published row counts: distinct ids per dimension, the calendar
+# sizes, and distinct grains per fact (NULL counting as a value).
+ELT_DAILY_RUN_SQL = """
+SELECT 'dim_customers' AS table_name, count(DISTINCT customer_id) AS rows FROM customers
+UNION ALL SELECT 'dim_airlines', count(DISTINCT airline_id) FROM airlines
+UNION ALL SELECT 'dim_aircrafts', count(DISTINCT aircraft_id) FROM aircrafts
+UNION ALL SELECT 'dim_airports', count(DISTINCT airport_id) FROM airports
+UNION ALL SELECT 'dim_hotels', count(DISTINCT hotel_id) FROM hotel
+UNION ALL SELECT 'dim_date', CAST(4018 AS BIGINT)
+UNION ALL SELECT 'dim_time', CAST(1440 AS BIGINT)
+UNION ALL SELECT 'fct_flight_bookings', count(*)
+  FROM (SELECT DISTINCT trip_id, departure_date, departure_time FROM flight_bookings)
+UNION ALL SELECT 'fct_hotel_bookings', count(*) FROM (SELECT DISTINCT trip_id, check_in_date FROM hotel_bookings)
+"""
+
+
 def main(argv: list[str] | None = None) -> int:
     from staryard.session import build_session
 

@@ -117,6 +117,17 @@ def fact_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+FACT_WATERMARKS_SQL = """
+SELECT 'fct_flight_bookings' AS fact_table, max(departure_date) AS max_business_date,
+       coalesce(CAST(max(departure_date) - INTERVAL 3 DAY AS DATE), DATE '1900-01-01') AS watermark
+FROM flight_bookings
+UNION ALL
+SELECT 'fct_hotel_bookings', max(check_in_date),
+       coalesce(CAST(max(check_in_date) - INTERVAL 3 DAY AS DATE), DATE '1900-01-01')
+FROM hotel_bookings
+"""
+
+
 def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The seven source tables, read with their declared schemas."""
     return read_source_tables(spark, source_dir)

@@ -79,3 +79,14 @@ def csv_round_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | No
         parts.append(counts.join(changed, "table_name")
                      .select("table_name", "rows_in", "rows_out", "rows_changed"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _per_table_sql(expr: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, {expr.format(t=t)} FROM {t}" for t in TABLES)
+
+
+# Reference SQL: what each extract or load reports, from the source tables alone.
+EXTRACT_SNAPSHOT_SQL = _per_table_sql("count(*) AS rows")
+LOAD_SNAPSHOT_SQL = EXTRACT_SNAPSHOT_SQL
+RAW_TRUNCATE_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS rows" for t in TABLES)
+CSV_ROUND_TRIP_SQL = _per_table_sql("count(*) AS rows_in, count(*) AS rows_out, CAST(0 AS BIGINT) AS rows_changed")

@@ -112,3 +112,28 @@ def double_booked_seats(spark: SparkSession, source_dir: str) -> DataFrame:
     held = fb.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in seat]))
     return (held.select(*seat, "trip_id").distinct().groupBy(*seat)
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips")).where(F.col("trips") >= 2))
+
+
+STAGING_UNIQUE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{view}' AS table_name, CAST({col} AS VARCHAR) AS id_value, count(*) AS rows FROM {table} "
+    f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1"
+    for (view, col), table in zip(STAGING_IDS.items(), ["customers", "airlines", "aircrafts", "airports", "hotel"]))
+
+UNRESOLVED_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS unmatched_rows, "
+    f"count(DISTINCT c.{col}) AS unmatched_values FROM {table} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref} p WHERE p.{ref_col} = c.{col})"
+    for table, col, ref, ref_col in REFERENCES)
+
+CONFLICTING_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, CAST({col} AS VARCHAR) AS id_value, count(*) AS versions "
+    f"FROM (SELECT DISTINCT * FROM {table}) GROUP BY {col} HAVING count(*) >= 2"
+    for table, col in REFERENCE_IDS.items())
+
+DOUBLE_BOOKED_SEATS_SQL = """
+SELECT flight_number, departure_date, departure_time, seat_number, count(DISTINCT trip_id) AS trips
+FROM flight_bookings
+WHERE flight_number IS NOT NULL AND departure_date IS NOT NULL AND departure_time IS NOT NULL
+  AND seat_number IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT trip_id) >= 2
+"""

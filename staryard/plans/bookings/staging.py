@@ -26,6 +26,10 @@ STAGING = {
 }
 
 
+# Reference SQL of each staging view: its column list over the raw table.
+STAGING_SQL = {view: f"SELECT {', '.join(cols)} FROM {table}" for view, (table, cols) in STAGING.items()}
+
+
 def staging_frame(raw: DataFrame, view: str) -> DataFrame:
     """The staging projection of a raw DataFrame (for in-memory plans)."""
     return raw.select(*STAGING[view][1])

@@ -23,7 +23,7 @@ from staryard.plans.bookings.dimensions import (CALENDAR_FIRST_DAY, CALENDAR_LAS
                                                 build_booking_dimensions, build_calendars)
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.staging import STAGING, publish_staging_view, staging_frames
-from staryard.session import new_scratch_dir
+from staryard.session import new_scratch_dir, run_concurrently
 from staryard.sources.raw import TABLES, read_source_tables
 from staryard.sources.store import Manifest, StoredTable
 
@@ -107,7 +107,8 @@ class BookingWarehouse:
         """Replace the five dimensions and two calendars."""
         built = build_booking_dimensions(staging, clock)
         built.update(build_calendars(self.spark, first_day, last_day))
-        return {name: self.mart(name).overwrite(df) for name, df in built.items()}
+        return run_concurrently({name: (lambda name=name, df=df: self.mart(name).overwrite(df))
+                                 for name, df in built.items()})
 
     def stored_models(self) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
         """Dimensions and calendars as stored (read back, so joins see real sizes)."""

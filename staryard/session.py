@@ -9,6 +9,8 @@ a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,25 @@ def new_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/staryard-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark jobs from several driver threads and wait for all of them.
+
+    Small tables then share the cluster instead of running one after another. The first
+    failure is raised once every task has finished, so a step fails as a whole.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        results, errors = {}, []
+        for name, future in futures.items():
+            try:
+                results[name] = future.result()
+            except Exception as err:
+                errors.append((name, err))
+    if errors:
+        name, err = errors[0]
+        raise RuntimeError(f"{len(errors)} task(s) failed; first: {name}: {err}") from err
+    return results

@@ -1,8 +1,8 @@
 """Extract and load: source tables to CSV interchange files, CSV files to raw tables.
 
-Both steps run table by table on the executors (reads and writes are distributed; no
-rows pass through the driver) and fail as a whole on the first error: nothing is
-printed and skipped. Each step replaces its own outputs, so running it again after a
+Both steps run the tables as concurrent Spark jobs on the executors (reads and writes
+are distributed; no rows pass through the driver) and fail as a whole on any error:
+nothing is printed and skipped. Each step replaces its own outputs, so running it again after a
 failure leaves the same result as one clean run.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staryard.session import run_concurrently
 from staryard.sources.csv import csv_scan, csv_sink
 from staryard.sources.store import StoredTable
 
@@ -31,8 +32,8 @@ def extract_snapshot(spark: SparkSession, sources: Mapping[str, DataFrame], out_
 
     Returns ``table_name, rows``: the data rows written, counted from the written files.
     """
-    for name, df in sources.items():
-        csv_sink(df, f"{out_dir.rstrip('/')}/{name}")
+    run_concurrently({name: (lambda df=df, name=name: csv_sink(df, f"{out_dir.rstrip('/')}/{name}"))
+                      for name, df in sources.items()})
     written = {name: csv_scan(spark, f"{out_dir.rstrip('/')}/{name}", schemas[name]) for name in sources}
     return _counts(spark, written)
 
@@ -47,12 +48,12 @@ def load_snapshot(spark: SparkSession, csv_dir: str, tables: Mapping[str, Stored
     """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
-    for name, table in tables.items():
+
+    def load_one(name: str, table: StoredTable):
         df = csv_scan(spark, f"{csv_dir.rstrip('/')}/{name}", schemas[name])
-        if mode == "replace":
-            table.overwrite(df)
-        else:
-            table.append(df)
+        return table.overwrite(df) if mode == "replace" else table.append(df)
+
+    run_concurrently({name: (lambda name=name, table=table: load_one(name, table)) for name, table in tables.items()})
     return _counts(spark, {name: table.read() for name, table in tables.items()})
 
 
@@ -61,3 +62,9 @@ def truncate_tables(spark: SparkSession, tables: Mapping[str, StoredTable]) -> D
     for table in tables.values():
         table.truncate()
     return _counts(spark, {name: table.read() for name, table in tables.items()})
+
+
+def seed_load(spark: SparkSession, path: str, schema: T.StructType, table: StoredTable) -> DataFrame:
+    """Load a static headed CSV file with a declared schema and replace ``table`` with it."""
+    table.overwrite(csv_scan(spark, path, schema))
+    return table.read()

@@ -238,6 +238,11 @@ class StoredTable:
         return self.publish(StagedWrite({}, base.schema), base, replace_all=True, schema=base.schema)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read the published version of a stored table."""
+def table_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read the published version of the stored table at ``path``."""
     return StoredTable(spark, path).read()
+
+
+def materialize_table(df: DataFrame, table: StoredTable) -> Manifest:
+    """Replace a stored table in full with ``df`` (readers see the old rows until it publishes)."""
+    return table.overwrite(df)
