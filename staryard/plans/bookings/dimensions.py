@@ -85,3 +85,54 @@ def build_calendars(spark: SparkSession, first_day: dt.date = CALENDAR_FIRST_DAY
                     last_day: dt.date = CALENDAR_LAST_DAY) -> dict[str, DataFrame]:
     """The date and minute calendars."""
     return {"dim_date": date_dimension(spark, first_day, last_day), "dim_time": time_dimension(spark)}
+
+
+def _kept_sql(table: str, key: str, others: list[str]) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in others)
+    return (f"(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
+            f"FROM {table}) WHERE rn = 1)")
+
+
+def _key_sql(columns: list[str]) -> str:
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_dbt_utils_surrogate_key_null_')" for c in columns)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+# Reference SQL of the dimensions built from text and integer columns, audit columns left
+# out: the kept row of each id is the smallest by the other columns, NULLs last.
+DIM_CUSTOMERS_SQL = f"""
+SELECT {_key_sql(["customer_id", "customer_first_name", "customer_family_name", "customer_country"])}
+         AS sk_customer_id,
+       customer_id AS nk_customer_id, customer_first_name, customer_family_name, customer_gender, customer_country
+FROM {_kept_sql("customers", "customer_id",
+                ["customer_first_name", "customer_family_name", "customer_gender", "customer_country"])}
+"""
+
+DIM_AIRLINES_SQL = f"""
+SELECT {_key_sql(["airline_id", "airline_icao", "airline_name"])} AS sk_airline_id,
+       airline_id AS nk_airline_id, airline_name, country, airline_icao AS icao_code
+FROM {_kept_sql("airlines", "airline_id", ["airline_name", "country", "airline_iata", "airline_icao", "alias"])}
+"""
+
+DIM_AIRCRAFTS_SQL = f"""
+SELECT {_key_sql(["aircraft_id", "aircraft_name"])} AS sk_aircraft_id,
+       aircraft_id AS nk_aircraft_id, aircraft_name, aircraft_icao AS icao_code
+FROM {_kept_sql("aircrafts", "aircraft_id", ["aircraft_name", "aircraft_iata", "aircraft_icao"])}
+"""
+
+DIM_HOTELS_SQL = f"""
+SELECT {_key_sql(["hotel_id", "hotel_name", "city", "country"])} AS sk_hotel_id,
+       hotel_id AS nk_hotel_id, hotel_name, hotel_address, city, country, hotel_score,
+       'source_system' AS record_source
+FROM {_kept_sql("hotel", "hotel_id", ["hotel_name", "hotel_address", "city", "country", "hotel_score"])}
+"""
+
+# Reference SQL of the date calendar (2020 to 2030).
+DIM_DATE_SQL = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS date_actual,
+       CAST(isodow(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name, CAST(week(d) AS INTEGER) AS week_of_year,
+       CAST(month(d) AS INTEGER) AS month_actual, monthname(d) AS month_name,
+       strftime(d, '%b') AS month_name_abbreviated, CAST(quarter(d) AS INTEGER) AS quarter_actual,
+       CAST(year(d) AS INTEGER) AS year_actual, isodow(d) >= 6 AS weekend_indr
+FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+"""

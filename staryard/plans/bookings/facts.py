@@ -157,3 +157,39 @@ def hotel_fact_rows(stg_hotel_bookings: DataFrame, dims: dict[str, DataFrame], c
 
 FACT_BUILDERS = {FLIGHT_FACT.name: (flight_fact_rows, "stg_flight_bookings"),
                  HOTEL_FACT.name: (hotel_fact_rows, "stg_hotel_bookings")}
+
+
+# Reference SQL of the hotel fact, audit columns left out. Dimensions and calendar are
+# those of the reference SQL in ``dimensions``; the kept row of a (trip, check-in) group
+# is the smallest by the fact's ordering columns, NULLs last.
+def _hotel_fact_sql() -> str:
+    from staryard.plans.bookings.dimensions import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_HOTELS_SQL
+
+    marker = "'_dbt_utils_surrogate_key_null_'"
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in HOTEL_FACT.order)
+    return f"""
+WITH dc AS ({DIM_CUSTOMERS_SQL}), dh AS ({DIM_HOTELS_SQL}), cal AS ({DIM_DATE_SQL}),
+looked AS (
+  SELECT hb.trip_id AS nk_trip_id, hb.check_in_date, hb.check_out_date, hb.price, hb.breakfast_included,
+         dc.sk_customer_id, dh.sk_hotel_id, ci.date_id AS check_in_date_id, co.date_id AS check_out_date_id,
+         ci.week_of_year AS check_in_week, ci.year_actual AS check_in_year, ci.quarter_actual AS check_in_quarter,
+         ci.month_name AS check_in_month, ci.weekend_indr AS check_in_weekend
+  FROM hotel_bookings hb
+  LEFT JOIN dc ON hb.customer_id = dc.nk_customer_id
+  LEFT JOIN dh ON hb.hotel_id = dh.nk_hotel_id
+  LEFT JOIN cal ci ON hb.check_in_date = ci.date_actual
+  LEFT JOIN cal co ON hb.check_out_date = co.date_actual),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nk_trip_id, check_in_date ORDER BY {order}) AS rn
+                 FROM looked) WHERE rn = 1)
+SELECT md5(concat_ws('-', coalesce(CAST(nk_trip_id AS VARCHAR), {marker}),
+                     coalesce(CAST(check_in_date AS VARCHAR), {marker}),
+                     coalesce(CAST(check_out_date AS VARCHAR), {marker}))) AS sk_hotel_booking_id,
+       sk_customer_id, sk_hotel_id, check_in_date_id, check_out_date_id, nk_trip_id, check_in_date, check_out_date,
+       price, breakfast_included, CAST(check_out_date - check_in_date AS INTEGER) AS duration_nights,
+       check_in_week, check_in_year, check_in_quarter, check_in_month, check_in_weekend
+FROM kept
+"""
+
+
+FCT_HOTEL_BOOKINGS_SQL = _hotel_fact_sql()
