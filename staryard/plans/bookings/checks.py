@@ -157,6 +157,10 @@ def _check_sql(check: Check, source: str) -> str:
     head = f"SELECT '{check.table}' AS table_name, '{check.column}' AS column_name, '{check.kind}' AS check_name"
     if check.kind == "not_null":
         body = f"count(*) FILTER (WHERE {check.column} IS NULL) AS failures FROM {source}"
+    elif check.kind == "accepted_values":
+        listed = ", ".join(f"'{v}'" for v in check.values)
+        body = (f"count(DISTINCT {check.column}) FILTER (WHERE {check.column} NOT IN ({listed})) AS failures "
+                f"FROM {source}")
     elif check.kind == "unique":
         body = (f"count(*) AS failures FROM (SELECT {check.column} FROM {source} WHERE {check.column} IS NOT NULL "
                 f"GROUP BY 1 HAVING count(*) > 1)")
@@ -171,3 +175,14 @@ STAGING_CHECKS_SQL = " UNION ALL ".join(
                    "stg_airports": "airports", "stg_hotels": "hotel", "stg_flight_bookings": "flight_bookings",
                    "stg_hotel_bookings": "hotel_bookings"}[c.table])
     for c in STAGING_CHECKS)
+
+
+def _calendar_checks_sql() -> str:
+    from staryard.plans.bookings.dimensions import DIM_DATE_SQL, DIM_TIME_SQL
+
+    sources = {"dim_date": f"({DIM_DATE_SQL})", "dim_time": f"({DIM_TIME_SQL})"}
+    return " UNION ALL ".join(_check_sql(c, sources[c.table]) for c in CALENDAR_CHECKS)
+
+
+# Reference SQL of the calendar checks, over calendars generated in SQL.
+CALENDAR_CHECKS_SQL = _calendar_checks_sql()

@@ -136,3 +136,11 @@ SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d
        CAST(year(d) AS INTEGER) AS year_actual, isodow(d) >= 6 AS weekend_indr
 FROM (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
 """
+
+# Reference SQL of the minute calendar (Day from 06:00 to 17:59).
+DIM_TIME_SQL = """
+SELECT CAST(h * 100 + m AS INTEGER) AS time_id, printf('%02d:%02d:00', h, m) AS time_actual,
+       CAST(h AS INTEGER) AS hour, CAST(m AS INTEGER) AS minute,
+       CASE WHEN h >= 6 AND h < 18 THEN 'Day' ELSE 'Night' END AS day_night
+FROM (SELECT i // 60 AS h, i % 60 AS m FROM range(1440) t(i))
+"""

@@ -8,6 +8,8 @@ returns a small report DataFrame computed from what it wrote.
 
 from __future__ import annotations
 
+import argparse
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,3 +92,28 @@ EXTRACT_SNAPSHOT_SQL = _per_table_sql("count(*) AS rows")
 LOAD_SNAPSHOT_SQL = EXTRACT_SNAPSHOT_SQL
 RAW_TRUNCATE_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, CAST(0 AS BIGINT) AS rows" for t in TABLES)
 CSV_ROUND_TRIP_SQL = _per_table_sql("count(*) AS rows_in, count(*) AS rows_out, CAST(0 AS BIGINT) AS rows_changed")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``extract`` or ``load`` on its own: python -m staryard.plans.bookings.loading extract ..."""
+    from pyspark.sql import SparkSession
+
+    parser = argparse.ArgumentParser(description="Extract source tables to CSV, or load the CSV into raw tables.")
+    parser.add_argument("step", choices=["extract", "load", "append"])
+    parser.add_argument("--source", help="folder with the seven source tables as Parquet (extract)")
+    parser.add_argument("--warehouse", required=True, help="warehouse root folder")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    wh = BookingWarehouse(spark, args.warehouse)
+    if args.step == "extract":
+        if not args.source:
+            parser.error("extract needs --source")
+        report = run_extract(spark, args.source, wh)
+    else:
+        report = run_load(spark, wh, "replace" if args.step == "load" else "append")
+    report.show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -20,6 +20,7 @@ CASES = [
     ("dim_aircrafts", dimensions.DIM_AIRCRAFTS_SQL),
     ("dim_hotels", dimensions.DIM_HOTELS_SQL),
     ("dim_date", dimensions.DIM_DATE_SQL),
+    ("dim_time", dimensions.DIM_TIME_SQL),
     ("fct_hotel_bookings", facts.FCT_HOTEL_BOOKINGS_SQL),
 ]
 

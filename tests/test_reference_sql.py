@@ -11,6 +11,7 @@ from tests.compare import assert_same
 CASES = [(getattr(jobs, view), sql) for view, sql in STAGING_SQL.items()] + [
     (jobs.fact_watermarks, jobs.FACT_WATERMARKS_SQL),
     (checks.staging_checks, checks.STAGING_CHECKS_SQL),
+    (checks.calendar_checks, checks.CALENDAR_CHECKS_SQL),
     (profiling.staging_unique_violations, profiling.STAGING_UNIQUE_VIOLATIONS_SQL),
     (profiling.unresolved_references, profiling.UNRESOLVED_REFERENCES_SQL),
     (profiling.conflicting_duplicates, profiling.CONFLICTING_DUPLICATES_SQL),
