@@ -144,3 +144,21 @@ SELECT CAST(h * 100 + m AS INTEGER) AS time_id, printf('%02d:%02d:00', h, m) AS
        CASE WHEN h >= 6 AND h < 18 THEN 'Day' ELSE 'Night' END AS day_night
 FROM (SELECT i // 60 AS h, i % 60 AS m FROM range(1440) t(i))
 """
+
+
+def _double_text_sql(c: str) -> str:
+    return (f"CASE WHEN abs({c}) >= 1e-4 AND abs({c}) < 1e15 "
+            f"THEN regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '') ELSE CAST({c} AS VARCHAR) END")
+
+
+# Reference SQL of the airport dimension; coordinates enter the key in their shortest
+# round-trip text without a trailing ".0".
+DIM_AIRPORTS_SQL = f"""
+SELECT md5(concat_ws('-', coalesce(airport_id, '_dbt_utils_surrogate_key_null_'),
+                     coalesce(airport_name, '_dbt_utils_surrogate_key_null_'),
+                     coalesce(city, '_dbt_utils_surrogate_key_null_'),
+                     coalesce({_double_text_sql("latitude")}, '_dbt_utils_surrogate_key_null_'),
+                     coalesce({_double_text_sql("longitude")}, '_dbt_utils_surrogate_key_null_'))) AS sk_airport_id,
+       airport_id AS nk_airport_id, airport_name, city, latitude, longitude
+FROM {_kept_sql("airports", "airport_id", ["airport_name", "city", "latitude", "longitude"])}
+"""

@@ -193,3 +193,46 @@ FROM kept
 
 
 FCT_HOTEL_BOOKINGS_SQL = _hotel_fact_sql()
+
+
+# Reference SQL of the flight fact, audit columns left out; built like the hotel fact.
+def _flight_fact_sql() -> str:
+    from staryard.plans.bookings.dimensions import (DIM_AIRCRAFTS_SQL, DIM_AIRLINES_SQL, DIM_AIRPORTS_SQL,
+                                                    DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_TIME_SQL)
+
+    marker = "'_dbt_utils_surrogate_key_null_'"
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in FLIGHT_FACT.order)
+    return f"""
+WITH dc AS ({DIM_CUSTOMERS_SQL}), dl AS ({DIM_AIRLINES_SQL}), dk AS ({DIM_AIRCRAFTS_SQL}),
+dp AS ({DIM_AIRPORTS_SQL}), cal AS ({DIM_DATE_SQL}), tm AS ({DIM_TIME_SQL}),
+typed AS (
+  SELECT trip_id AS nk_trip_id, flight_number, seat_number,
+         strftime(DATE '1970-01-01' + CAST(trim(departure_time) AS TIME), '%H:%M:%S') AS departure_time, departure_date,
+         flight_duration, travel_class, price, customer_id, airline_id, aircraft_id, airport_src, airport_dst
+  FROM flight_bookings),
+looked AS (
+  SELECT t.*, dc.sk_customer_id, dl.sk_airline_id, dk.sk_aircraft_id, s.sk_airport_id AS sk_airport_src_id,
+         d.sk_airport_id AS sk_airport_dst_id, cal.date_id, tm.time_id, cal.week_of_year, cal.quarter_actual,
+         cal.year_actual, cal.weekend_indr, cal.month_name_abbreviated
+  FROM typed t
+  LEFT JOIN dc ON t.customer_id = dc.nk_customer_id
+  LEFT JOIN dl ON t.airline_id = dl.nk_airline_id
+  LEFT JOIN dk ON t.aircraft_id = dk.nk_aircraft_id
+  LEFT JOIN dp s ON t.airport_src = s.nk_airport_id
+  LEFT JOIN dp d ON t.airport_dst = d.nk_airport_id
+  LEFT JOIN cal ON t.departure_date = cal.date_actual
+  LEFT JOIN tm ON t.departure_time = tm.time_actual),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nk_trip_id, departure_date, departure_time
+                                              ORDER BY {order}) AS rn FROM looked) WHERE rn = 1)
+SELECT md5(concat_ws('-', coalesce(CAST(nk_trip_id AS VARCHAR), {marker}),
+                     coalesce(CAST(departure_date AS VARCHAR), {marker}), coalesce(departure_time, {marker}),
+                     coalesce(flight_number, {marker}))) AS sk_flight_booking_id,
+       sk_customer_id, sk_airline_id, sk_aircraft_id, sk_airport_src_id, sk_airport_dst_id, date_id, time_id,
+       nk_trip_id, flight_number, seat_number, departure_time, departure_date, flight_duration, travel_class, price,
+       week_of_year, quarter_actual, year_actual, weekend_indr, month_name_abbreviated
+FROM kept
+"""
+
+
+FCT_FLIGHT_BOOKINGS_SQL = _flight_fact_sql()

@@ -21,7 +21,9 @@ CASES = [
     ("dim_hotels", dimensions.DIM_HOTELS_SQL),
     ("dim_date", dimensions.DIM_DATE_SQL),
     ("dim_time", dimensions.DIM_TIME_SQL),
+    ("dim_airports", dimensions.DIM_AIRPORTS_SQL),
     ("fct_hotel_bookings", facts.FCT_HOTEL_BOOKINGS_SQL),
+    ("fct_flight_bookings", facts.FCT_FLIGHT_BOOKINGS_SQL),
 ]
 
 
