@@ -157,6 +157,9 @@ def _check_sql(check: Check, source: str) -> str:
     head = f"SELECT '{check.table}' AS table_name, '{check.column}' AS column_name, '{check.kind}' AS check_name"
     if check.kind == "not_null":
         body = f"count(*) FILTER (WHERE {check.column} IS NULL) AS failures FROM {source}"
+    elif check.kind == "relationships":
+        body = (f"count(*) FILTER (WHERE {check.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {check.parent} p "
+                f"WHERE p.{check.parent_column} = c.{check.column})) AS failures FROM {source} c")
     elif check.kind == "accepted_values":
         listed = ", ".join(f"'{v}'" for v in check.values)
         body = (f"count(DISTINCT {check.column}) FILTER (WHERE {check.column} NOT IN ({listed})) AS failures "
@@ -186,3 +189,25 @@ def _calendar_checks_sql() -> str:
 
 # Reference SQL of the calendar checks, over calendars generated in SQL.
 CALENDAR_CHECKS_SQL = _calendar_checks_sql()
+
+
+def _warehouse_checks_sql(checks: list[Check]) -> str:
+    from staryard.plans.bookings import dimensions as d
+    from staryard.plans.bookings import facts as f
+    from staryard.plans.bookings.staging import STAGING_SQL
+
+    models = dict(STAGING_SQL)
+    models.update({"dim_customers": d.DIM_CUSTOMERS_SQL, "dim_airlines": d.DIM_AIRLINES_SQL,
+                   "dim_aircrafts": d.DIM_AIRCRAFTS_SQL, "dim_airports": d.DIM_AIRPORTS_SQL,
+                   "dim_hotels": d.DIM_HOTELS_SQL, "dim_date": d.DIM_DATE_SQL, "dim_time": d.DIM_TIME_SQL,
+                   "fct_flight_bookings": f.FCT_FLIGHT_BOOKINGS_SQL, "fct_hotel_bookings": f.FCT_HOTEL_BOOKINGS_SQL})
+    needed = {c.table for c in checks} | {c.parent for c in checks if c.parent}
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in models.items() if name in needed)
+    return f"WITH {ctes}\n" + " UNION ALL ".join(_check_sql(c, c.table) for c in checks)
+
+
+# Reference SQL of the dimension and fact checks and of the whole suite, over the models'
+# reference SQL.
+DIMENSION_CHECKS_SQL = _warehouse_checks_sql(DIMENSION_CHECKS)
+FACT_CHECKS_SQL = _warehouse_checks_sql(FACT_CHECKS)
+QUALITY_SUITE_SQL = _warehouse_checks_sql(ALL_CHECKS)

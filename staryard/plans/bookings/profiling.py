@@ -137,3 +137,40 @@ WHERE flight_number IS NOT NULL AND departure_date IS NOT NULL AND departure_tim
   AND seat_number IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT trip_id) >= 2
 """
+
+
+def _collisions_sql() -> str:
+    from staryard.plans.bookings.dimensions import _double_text_sql
+
+    marker = "'_dbt_utils_surrogate_key_null_'"
+
+    def key(cols):
+        return "md5(concat_ws('-', " + ", ".join(f"coalesce({c}, {marker})" for c in cols) + "))"
+
+    def text(c):
+        return f"CAST({c} AS VARCHAR)"
+
+    models = {
+        "dim_customers": ("customers", [text("customer_id"), "customer_first_name", "customer_family_name",
+                                        "customer_country"]),
+        "dim_airlines": ("airlines", [text("airline_id"), "airline_icao", "airline_name"]),
+        "dim_aircrafts": ("aircrafts", ["aircraft_id", "aircraft_name"]),
+        "dim_airports": ("airports", ["airport_id", "airport_name", "city", _double_text_sql("latitude"),
+                                      _double_text_sql("longitude")]),
+        "dim_hotels": ("hotel", [text("hotel_id"), "hotel_name", "city", "country"]),
+        "fct_flight_bookings": ("flight_bookings", [
+            text("trip_id"), text("departure_date"),
+            "strftime(DATE '1970-01-01' + CAST(trim(departure_time) AS TIME), '%H:%M:%S')", "flight_number"]),
+        "fct_hotel_bookings": ("hotel_bookings", [text("trip_id"), text("check_in_date"), text("check_out_date")]),
+    }
+    parts = []
+    for name, (table, cols) in models.items():
+        tuples = ", ".join(f"{c} AS c{i}" for i, c in enumerate(cols))
+        names = [f"c{i}" for i in range(len(cols))]
+        parts.append(f"SELECT '{name}' AS table_name, {key(names)} AS sk, count(*) AS tuples "
+                     f"FROM (SELECT DISTINCT {tuples} FROM {table}) GROUP BY 2 HAVING count(*) >= 2")
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL of the key collisions: distinct hashed tuples per model sharing a key.
+SURROGATE_KEY_COLLISIONS_SQL = _collisions_sql()
