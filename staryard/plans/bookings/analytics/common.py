@@ -31,24 +31,30 @@ def global_rank(df: DataFrame, order: Column, desc: bool = True, name: str = "ra
                 partitions: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole frame, computed without a single-task window.
 
-    The rows are range-partitioned on ``order``, which keeps equal values in one
-    partition. Each partition ranks its own rows, and a small table of per-partition
-    row counts supplies the offset of every partition: rank = offset + local rank.
-    Needs the session's checkpoint folder.
+    rank(v) = 1 + the number of rows with a value ranked before v. Rows are first counted
+    per distinct value (partial aggregation, so a value shared by a third of all rows is
+    one row per task). The distinct values are then range-partitioned; each partition
+    sums the counts before each value, and a small table of per-partition totals supplies
+    the offset of every partition. The ranks are joined back on the value. Needs the
+    session's checkpoint folder.
     """
-    sort_key = order.desc() if desc else order.asc()
+    value = "__rank_value"
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = df.groupBy(order.alias(value)).agg(F.count(F.lit(1)).alias("__n"))
+    sort_key = F.col(value).desc() if desc else F.col(value).asc()
     # Range bounds come from a sample, so two evaluations could split differently; the
-    # partitioned rows are checkpointed once and both branches read that copy.
-    ranged = (df.repartitionByRange(n, sort_key)
+    # partitioned values are checkpointed once and both branches read that copy.
+    ranged = (counted.repartitionByRange(n, sort_key)
               .withColumn("__pid", F.spark_partition_id())
               .checkpoint())
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    # The counts table has one row per partition, so a single-task window over it is tiny.
-    offsets = counts.select(
-        "__pid", (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
+    totals = ranged.groupBy("__pid").agg(F.sum("__n").alias("__total"))
+    # One row per partition, so a single-task window over it is tiny.
+    offsets = totals.select(
+        "__pid", F.coalesce(F.sum("__total").over(Window.orderBy("__pid")
+                                                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__offset"))
-    local = ranged.withColumn("__local", F.rank().over(Window.partitionBy("__pid").orderBy(sort_key)))
-    out = local.join(F.broadcast(offsets), "__pid")
-    return (out.withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("int"))
-            .drop("__pid", "__local", "__offset"))
+    within = F.coalesce(F.sum("__n").over(Window.partitionBy("__pid").orderBy(sort_key)
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranks = (ranged.withColumn("__before", within).join(F.broadcast(offsets), "__pid")
+             .select(F.col(value), (F.col("__offset") + F.col("__before") + 1).cast("int").alias(name)))
+    return df.join(ranks, order.eqNullSafe(F.col(value))).drop(value)
