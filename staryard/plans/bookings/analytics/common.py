@@ -27,34 +27,46 @@ def double_ratio(num: Column, den: Column) -> Column:
     return F.when(d != 0, n / d)
 
 
+def _bucket_of(value: Column, bounds: list) -> Column:
+    """Index of the first bound above ``value`` (0..len(bounds)), as a balanced CASE tree."""
+
+    def pick(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value < F.lit(bounds[mid]), pick(lo, mid)).otherwise(pick(mid + 1, hi))
+
+    return pick(0, len(bounds))
+
+
 def global_rank(df: DataFrame, order: Column, desc: bool = True, name: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """SQL ``rank()`` over the whole frame, computed without a single-task window.
 
-    rank(v) = 1 + the number of rows with a value ranked before v. Rows are first counted
-    per distinct value (partial aggregation, so a value shared by a third of all rows is
-    one row per task). The distinct values are then range-partitioned; each partition
-    sums the counts before each value, and a small table of per-partition totals supplies
-    the offset of every partition. The ranks are joined back on the value. Needs the
-    session's checkpoint folder.
+    rank(v) = 1 + the number of rows ranked before v. Rows are first counted per distinct
+    value (partial aggregation, so a value shared by a third of all rows is one row per
+    task). The distinct values are cut into buckets at approximate quantiles (a short
+    list of bounds fetched to the driver); each bucket sums the counts before each of its
+    values, a table of per-bucket totals supplies the bucket offsets, and the ranks are
+    joined back on the value. NULLs rank last.
     """
     value = "__rank_value"
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = df.groupBy(order.alias(value)).agg(F.count(F.lit(1)).alias("__n"))
-    sort_key = F.col(value).desc() if desc else F.col(value).asc()
-    # Range bounds come from a sample, so two evaluations could split differently; the
-    # partitioned values are checkpointed once and both branches read that copy.
-    ranged = (counted.repartitionByRange(n, sort_key)
-              .withColumn("__pid", F.spark_partition_id())
-              .checkpoint())
-    totals = ranged.groupBy("__pid").agg(F.sum("__n").alias("__total"))
-    # One row per partition, so a single-task window over it is tiny.
-    offsets = totals.select(
-        "__pid", F.coalesce(F.sum("__total").over(Window.orderBy("__pid")
-                                                  .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"))
-    within = F.coalesce(F.sum("__n").over(Window.partitionBy("__pid").orderBy(sort_key)
+    numeric = counted.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value))
+    bounds = sorted(set(numeric.approxQuantile(value, [i / n for i in range(1, n)], 0.001)))
+    # Bucket 0 holds the highest values when ranking descending, NULLs a bucket of their own last.
+    raw_bucket = _bucket_of(F.col(value).cast("double"), bounds)
+    bucket = (F.lit(len(bounds)) - raw_bucket) if desc else raw_bucket
+    bucketed = counted.withColumn("__b", F.when(F.col(value).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket))
+    sort_key = F.col(value).desc_nulls_last() if desc else F.col(value).asc_nulls_last()
+    # One row per bucket, so a single-task window over it is tiny.
+    offsets = (bucketed.groupBy("__b").agg(F.sum("__n").alias("__total"))
+               .select("__b", F.coalesce(F.sum("__total").over(Window.orderBy("__b")
+                                                               .rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)).alias("__offset")))
+    within = F.coalesce(F.sum("__n").over(Window.partitionBy("__b").orderBy(sort_key)
                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = (ranged.withColumn("__before", within).join(F.broadcast(offsets), "__pid")
+    ranks = (bucketed.withColumn("__before", within).join(F.broadcast(offsets), "__b")
              .select(F.col(value), (F.col("__offset") + F.col("__before") + 1).cast("int").alias(name)))
     return df.join(ranks, order.eqNullSafe(F.col(value))).drop(value)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staryard.operators.quality import Check, accepted_values, not_null, relationships, run_checks, unique
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
+from staryard.session import run_concurrently
 
 STAGING_CHECKS: list[Check] = [
     not_null("stg_flight_bookings", "trip_id"),
@@ -114,10 +115,10 @@ def published_tables(spark: SparkSession, source_dir: str, warehouse_dir: str |
     tables.update(dims)
     tables.update(cals)
     if need_facts:
-        for name in FACTS:
-            wh.refresh_fact(name, models.staging[FACT_BUILDERS[name][1]], models.clock, full_refresh=True,
-                            dims=dims, calendars=cals)
-            tables[name] = wh.read_mart(name)
+        run_concurrently({name: (lambda name=name: wh.refresh_fact(
+            name, models.staging[FACT_BUILDERS[name][1]], models.clock, full_refresh=True, dims=dims,
+            calendars=cals)) for name in FACTS})
+        tables.update({name: wh.read_mart(name) for name in FACTS})
     return tables
 
 

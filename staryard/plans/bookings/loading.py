@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.plans.bookings.warehouse import BookingWarehouse
+from staryard.session import run_concurrently
 from staryard.sources.csv import csv_scan, csv_sink
 from staryard.sources.raw import SCHEMAS, TABLES, read_source_tables
 from staryard.sources.snapshot import extract_snapshot as extract_tables
@@ -68,11 +69,12 @@ def csv_round_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     multisets (``exceptAll``), NULL equal only to NULL.
     """
     wh = _warehouse(spark, warehouse_dir, "roundtrip")
+    sources = read_source_tables(spark, source_dir)
+    run_concurrently({name: (lambda name=name, src=src: csv_sink(src, f"{wh.root}/csv/{name}"))
+                      for name, src in sources.items()})
     parts = []
-    for name, src in read_source_tables(spark, source_dir).items():
-        path = f"{wh.root}/csv/{name}"
-        csv_sink(src, path)
-        back = csv_scan(spark, path, SCHEMAS[name])
+    for name, src in sources.items():
+        back = csv_scan(spark, f"{wh.root}/csv/{name}", SCHEMAS[name])
         sides = src.select(F.lit(True).alias("__in")).unionByName(back.select(F.lit(False).alias("__in")))
         counts = sides.agg(F.count_if(F.col("__in")).alias("rows_in"),
                            F.count_if(~F.col("__in")).alias("rows_out")).withColumn("table_name", F.lit(name))

@@ -27,12 +27,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "staryard",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """Create (or get) a session with the recommended settings.
 
     ``checkpoint_dir`` is only applied when the session has none configured.
+    ``driver_memory`` matters in local mode, where the driver JVM runs every task; it only
+    takes effect when this call starts the JVM.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))

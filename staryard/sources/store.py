@@ -182,8 +182,12 @@ class StoredTable:
         target = f"{self.path}/{rel}"
         if self.partition_by:
             out = df.withColumn(PART_COLUMN, month_part(F.col(self.partition_by)))
-            # No repartition by month: every task writes its own share of each month,
-            # so a month holding a third of the rows is still written in parallel.
+            # Range-partition on (month, row hash) before writing: each task then holds a
+            # contiguous slice of months, so every month is written as a few files instead
+            # of one per task, and a month holding a third of the rows is still split
+            # across many tasks by the hash.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            out = out.repartitionByRange(n, F.col(PART_COLUMN), F.xxhash64(*df.columns))
             out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(target)
             parts = {}
             for name in self._fs.list_names(target, dirs_only=True):

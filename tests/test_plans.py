@@ -54,7 +54,7 @@ def test_global_rank_with_a_hot_value(spark):
     # A third of the rows share one value; the rank must still be exact.
     values = [5] * 300 + list(range(600)) + [None] * 3
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
-    got = {r["id"]: r["rank"] for r in global_rank(df, F.col("v"), partitions=7).collect()}
+    got = {r["id"]: r["rank"] for r in global_rank(df, F.col("v"), buckets=7).collect()}
     ref = pd.Series(values, dtype="float").rank(method="min", ascending=False, na_option="bottom")
     assert got == {i: int(r) for i, r in enumerate(ref)}
 
