@@ -95,7 +95,7 @@ FROM f JOIN h USING (trip_id) WHERE d IS NOT NULL GROUP BY ALL
 """
 
 
-def _dated_bookings(spark: SparkSession, source_dir: str, date_of: str = "month") -> DataFrame:
+def _dated_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct flight and hotel rows in one frame: period, customer, kind, price."""
     fb = distinct_rows(spark, source_dir, "flight_bookings").where(F.col("departure_date").isNotNull())
     hb = distinct_rows(spark, source_dir, "hotel_bookings").where(F.col("check_in_date").isNotNull())
