@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staryard.functions.clock import RunClock
+from staryard.functions.keys import NULL_MARKER
 from staryard.operators.calendars import date_dimension, time_dimension
 from staryard.operators.dimension import DimensionSpec, build_dimension, literal_column
 
@@ -94,7 +95,7 @@ def _kept_sql(table: str, key: str, others: list[str]) -> str:
 
 
 def _key_sql(columns: list[str]) -> str:
-    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '_dbt_utils_surrogate_key_null_')" for c in columns)
+    parts = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '{NULL_MARKER}')" for c in columns)
     return f"md5(concat_ws('-', {parts}))"
 
 
@@ -154,11 +155,11 @@ def _double_text_sql(c: str) -> str:
 # Reference SQL of the airport dimension; coordinates enter the key in their shortest
 # round-trip text without a trailing ".0".
 DIM_AIRPORTS_SQL = f"""
-SELECT md5(concat_ws('-', coalesce(airport_id, '_dbt_utils_surrogate_key_null_'),
-                     coalesce(airport_name, '_dbt_utils_surrogate_key_null_'),
-                     coalesce(city, '_dbt_utils_surrogate_key_null_'),
-                     coalesce({_double_text_sql("latitude")}, '_dbt_utils_surrogate_key_null_'),
-                     coalesce({_double_text_sql("longitude")}, '_dbt_utils_surrogate_key_null_'))) AS sk_airport_id,
+SELECT md5(concat_ws('-', coalesce(airport_id, '{NULL_MARKER}'),
+                     coalesce(airport_name, '{NULL_MARKER}'),
+                     coalesce(city, '{NULL_MARKER}'),
+                     coalesce({_double_text_sql("latitude")}, '{NULL_MARKER}'),
+                     coalesce({_double_text_sql("longitude")}, '{NULL_MARKER}'))) AS sk_airport_id,
        airport_id AS nk_airport_id, airport_name, city, latitude, longitude
 FROM {_kept_sql("airports", "airport_id", ["airport_name", "city", "latitude", "longitude"])}
 """

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staryard.functions.clock import RunClock
-from staryard.functions.keys import surrogate_key
+from staryard.functions.keys import NULL_MARKER, surrogate_key
 from staryard.functions.times import as_date, days_between, time_of_day
 from staryard.operators.dedup import dedup_by_key
 from staryard.operators.lookups import calendar_lookup, dim_lookup, role_playing_lookup, time_lookup
@@ -165,7 +165,7 @@ FACT_BUILDERS = {FLIGHT_FACT.name: (flight_fact_rows, "stg_flight_bookings"),
 def _hotel_fact_sql() -> str:
     from staryard.plans.bookings.dimensions import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_HOTELS_SQL
 
-    marker = "'_dbt_utils_surrogate_key_null_'"
+    marker = f"'{NULL_MARKER}'"
     order = ", ".join(f"{c} ASC NULLS LAST" for c in HOTEL_FACT.order)
     return f"""
 WITH dc AS ({DIM_CUSTOMERS_SQL}), dh AS ({DIM_HOTELS_SQL}), cal AS ({DIM_DATE_SQL}),
@@ -200,7 +200,7 @@ def _flight_fact_sql() -> str:
     from staryard.plans.bookings.dimensions import (DIM_AIRCRAFTS_SQL, DIM_AIRLINES_SQL, DIM_AIRPORTS_SQL,
                                                     DIM_CUSTOMERS_SQL, DIM_DATE_SQL, DIM_TIME_SQL)
 
-    marker = "'_dbt_utils_surrogate_key_null_'"
+    marker = f"'{NULL_MARKER}'"
     order = ", ".join(f"{c} ASC NULLS LAST" for c in FLIGHT_FACT.order)
     return f"""
 WITH dc AS ({DIM_CUSTOMERS_SQL}), dl AS ({DIM_AIRLINES_SQL}), dk AS ({DIM_AIRCRAFTS_SQL}),

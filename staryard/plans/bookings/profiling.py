@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.functions.keys import surrogate_key
+from staryard.functions.keys import NULL_MARKER, surrogate_key
 from staryard.functions.times import time_of_day
 from staryard.operators.profiling import conflicting_versions, key_collisions, repeated_values, unresolved_reference
 from staryard.plans.bookings.dimensions import DIMENSIONS
@@ -142,7 +142,7 @@ GROUP BY ALL HAVING count(DISTINCT trip_id) >= 2
 def _collisions_sql() -> str:
     from staryard.plans.bookings.dimensions import _double_text_sql
 
-    marker = "'_dbt_utils_surrogate_key_null_'"
+    marker = f"'{NULL_MARKER}'"
 
     def key(cols):
         return "md5(concat_ws('-', " + ", ".join(f"coalesce({c}, {marker})" for c in cols) + "))"
