@@ -34,10 +34,47 @@ SEPARATOR = "-"
 # "<d>.<digits>E<exponent>"; these groups pick it apart.
 _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
+# Most significant digits a double ever needs to read back exactly.
+_MAX_DIGITS = 17
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _shortest_scientific(c: Column) -> Column:
+    """Shortest ``d.dddE<exp>`` text that reads back as ``c`` exactly.
+
+    Java before version 19 sometimes prints more digits than needed (``4.9E-324``,
+    ``2.4784683673299232E16``), so each precision from one digit up is tried in order and
+    the first that reads back exactly wins; later precisions are then skipped.
+    """
+    def attempt(found, digits):
+        fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
+        return F.coalesce(found, _let(F.printf(fmt, c), lambda t: F.when(t.cast("double") == c, t)))
+
+    tried = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_DIGITS)), F.lit(None).cast("string"), attempt)
+
+    def to_java_form(t):
+        mant = F.regexp_extract(t, r"^(-?[0-9](\.[0-9]+)?)e", 1)
+        exp = F.regexp_extract(t, r"e([+-][0-9]+)$", 1).cast("int")
+        mant = F.when(F.instr(mant, ".") == 0, F.concat(mant, F.lit(".0"))).otherwise(mant)
+        return F.concat(mant, F.lit("E"), exp.cast("string"))
+
+    return _let(tried, to_java_form)
+
 
 def _double_text(c: Column) -> Column:
     """Shortest round-trip text of a double in the fixed format described above."""
-    s = c.cast("string")
+    java = c.cast("string")
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    shortest = F.when(finite & (c != 0), _shortest_scientific(c)).otherwise(java)
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(_let(shortest, lambda s: _format(s, c)))
+
+
+def _format(s: Column, c: Column) -> Column:
+    """Rewrite Java-style text ``s`` of the double ``c`` into the fixed key format."""
     sign = F.regexp_extract(s, _SCI, 1)
     lead = F.regexp_extract(s, _SCI, 2)
     frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
@@ -45,28 +82,28 @@ def _double_text(c: Column) -> Column:
     digits = F.concat(lead, frac)
     n_frac = F.length(frac)
     magnitude = F.abs(c)
-    # 1e7 <= |x| < 1e15: move the point right by exp places.
-    big = F.when(
+    # Non-negative exponent inside the plain range: move the point right by exp places.
+    right = F.when(
         exp >= n_frac,
         F.concat(sign, digits, F.repeat(F.lit("0"), exp - n_frac)),
     ).otherwise(
         F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2))
     )
-    # 1e-4 <= |x| < 1e-3: exponent is -4, so "0.000" followed by the digits.
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    # Negative exponent inside the plain range: "0." then exp - 1 zeros, then the digits.
+    left = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     # Outside the plain range: mantissa without a trailing ".0", exponent signed, 2+ digits.
     mantissa = F.concat(sign, lead, F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")))
     exp_text = F.concat(
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        # At least two exponent digits; lpad would cut three-digit exponents short.
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
     )
     scientific = F.concat(mantissa, F.lit("e"), exp_text)
-    is_sci = s.rlike(_SCI)
+    in_plain_range = (magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e15))
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(~is_sci, F.regexp_replace(s, r"\.0$", ""))
-        .when((magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e-3)), small)
-        .when((magnitude >= F.lit(1e7)) & (magnitude < F.lit(1e15)), big)
+        F.when(~s.rlike(_SCI), F.regexp_replace(s, r"\.0$", ""))
+        .when(in_plain_range & (exp >= 0), right)
+        .when(in_plain_range, left)
         .otherwise(scientific)
     )
 

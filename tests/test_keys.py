@@ -103,3 +103,21 @@ def test_time_of_day(spark):
 def test_time_of_day_rejects_bad_text(spark, bad):
     with pytest.raises(Exception, match="invalid"):
         spark.createDataFrame([(bad,)], "t string").select(time_of_day(F.col("t"), "departure_time")).collect()
+
+
+def test_double_text_form_property(spark):
+    """Random doubles from the whole range, checked in one job against the Python rule."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    drawn = []
+
+    @settings(max_examples=400, deadline=None, database=None)
+    @given(st.floats(allow_nan=False, allow_infinity=False, width=64))
+    def collect(x):
+        drawn.append(x)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in drawn], "x double")
+    for row in df.select("x", text_form(F.col("x"), T.DoubleType()).alias("t")).collect():
+        assert row["t"] == expected_double_text(row["x"]), row["x"]
