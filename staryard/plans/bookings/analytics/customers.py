@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.plans.bookings.analytics.common import distinct_rows, global_rank, month_of, year_of
+from staryard.session import new_scratch_dir
 from staryard.sources.raw import read_parquet_table
 
 
@@ -31,7 +32,11 @@ def customer_value_rank(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("flight_spend", _zero()).alias("flight_spend"),
         F.coalesce("hotel_spend", _zero()).alias("hotel_spend"))
     totals = both.withColumn("total_spend", F.col("flight_spend") + F.col("hotel_spend"))
-    ranked = global_rank(totals, F.col("total_spend"), desc=True, name="spend_rank")
+    # Ranking reads the totals three times (quantiles, value counts, join back); writing them
+    # once to the shared folder keeps the bookings from being scanned three times.
+    path = new_scratch_dir(spark, "customer-totals")
+    totals.write.parquet(path)
+    ranked = global_rank(spark.read.parquet(path), F.col("total_spend"), desc=True, name="spend_rank")
     return ranked.select("customer_id", "flight_rows", "hotel_rows", "flight_spend", "hotel_spend",
                          "total_spend", "spend_rank")
 
