@@ -47,8 +47,8 @@ def run_daily(spark: SparkSession, source_dir: str, wh: BookingWarehouse, clock:
               full_refresh: bool = False) -> DailyRunResult:
     """Refresh the warehouse once from the source tables and check it."""
     clock = clock or RunClock()
-    run_extract(spark, source_dir, wh).collect()
-    run_load(spark, wh, "replace").collect()
+    run_extract(spark, source_dir, wh)
+    run_load(spark, wh, "replace")
     staging = wh.publish_staging()
     wh.rebuild_dimensions(staging, clock)
     dims, calendars = wh.stored_models()

@@ -33,12 +33,18 @@ def extract_dir(wh: BookingWarehouse) -> str:
 
 
 def run_extract(spark: SparkSession, source_dir: str, wh: BookingWarehouse) -> DataFrame:
-    """Extract the seven source tables into the warehouse's CSV folder."""
+    """Extract the seven source tables into the warehouse's CSV folder.
+
+    The files are written during the call; the returned row-count report is lazy.
+    """
     return extract_tables(spark, read_source_tables(spark, source_dir), extract_dir(wh), SCHEMAS)
 
 
 def run_load(spark: SparkSession, wh: BookingWarehouse, mode: str = "replace") -> DataFrame:
-    """Load the extracted CSV files into the warehouse's raw tables."""
+    """Load the extracted CSV files into the warehouse's raw tables.
+
+    The raw tables are published during the call; the returned row-count report is lazy.
+    """
     return load_tables(spark, extract_dir(wh), {t: wh.raw_table(t) for t in TABLES}, SCHEMAS, mode)
 
 
@@ -50,15 +56,15 @@ def extract_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def load_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Extract, then publish the CSV outputs as raw tables, replacing earlier contents."""
     wh = _warehouse(spark, warehouse_dir, "load")
-    run_extract(spark, source_dir, wh).collect()
+    run_extract(spark, source_dir, wh)
     return run_load(spark, wh, "replace")
 
 
 def raw_truncate(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the raw tables, then empty them while keeping their schemas."""
     wh = _warehouse(spark, warehouse_dir, "truncate")
-    run_extract(spark, source_dir, wh).collect()
-    run_load(spark, wh, "replace").collect()
+    run_extract(spark, source_dir, wh)
+    run_load(spark, wh, "replace")
     return truncate_tables(spark, {t: wh.raw_table(t) for t in TABLES})
 
 
