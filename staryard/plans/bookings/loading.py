@@ -45,7 +45,9 @@ def run_load(spark: SparkSession, wh: BookingWarehouse, mode: str = "replace") -
 
     The raw tables are published during the call; the returned row-count report is lazy.
     """
-    return load_tables(spark, extract_dir(wh), {t: wh.raw_table(t) for t in TABLES}, SCHEMAS, mode)
+    report = load_tables(spark, extract_dir(wh), {t: wh.raw_table(t) for t in TABLES}, SCHEMAS, mode)
+    wh.publish_raw_views()
+    return report
 
 
 def extract_snapshot(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -65,7 +67,9 @@ def raw_truncate(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     wh = _warehouse(spark, warehouse_dir, "truncate")
     run_extract(spark, source_dir, wh)
     run_load(spark, wh, "replace")
-    return truncate_tables(spark, {t: wh.raw_table(t) for t in TABLES})
+    report = truncate_tables(spark, {t: wh.raw_table(t) for t in TABLES})
+    wh.publish_raw_views()
+    return report
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from staryard.operators.incremental import DEFAULT_LOOKBACK_DAYS, incremental_re
 from staryard.plans.bookings.dimensions import (CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY, DIMENSIONS,
                                                 build_booking_dimensions, build_calendars)
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
-from staryard.plans.bookings.staging import STAGING, publish_staging_view, staging_frames
+from staryard.plans.bookings.staging import STAGING, materialize_view, staging_frames
 from staryard.session import new_scratch_dir, run_concurrently
 from staryard.sources.raw import TABLES, read_source_tables
 from staryard.sources.store import Manifest, StoredTable
@@ -90,16 +90,28 @@ class BookingWarehouse:
         return {name: self.raw_table(name).read() for name in TABLES}
 
     # ------------------------------------------------------------------ steps
-    def publish_staging(self) -> dict[str, DataFrame]:
-        """Publish the seven staging views over the current raw tables' files."""
-        views = {}
-        for view, (table, _) in STAGING.items():
+    def publish_raw_views(self) -> None:
+        """Point the session views ``raw_<table>`` at the raw tables' current versions.
+
+        Loads call this after publishing, so views defined over these names (the
+        staging views) always read the latest load.
+        """
+        for table in TABLES:
             stored = self.raw_table(table)
             m = stored.current()
-            if m is None or not m.parts:
-                raise FileNotFoundError(f"raw table {table} holds no loaded snapshot")
-            views[view] = publish_staging_view(self.spark, view, [f"{stored.path}/{p}" for p in m.parts.values()])
-        return views
+            if m is None:
+                raise FileNotFoundError(f"raw table {table} has not been loaded")
+            if not m.parts:
+                self.spark.createDataFrame([], m.schema).createOrReplaceTempView(f"raw_{table}")
+                continue
+            selects = [f"SELECT * FROM parquet.`{stored.path}/{p}`" for p in m.parts.values()]
+            materialize_view(self.spark, f"raw_{table}", " UNION ALL ".join(selects))
+
+    def publish_staging(self) -> dict[str, DataFrame]:
+        """Publish the seven staging views by name over the ``raw_<table>`` views."""
+        self.publish_raw_views()
+        return {view: materialize_view(self.spark, view, f"SELECT {', '.join(cols)} FROM raw_{table}")
+                for view, (table, cols) in STAGING.items()}
 
     def rebuild_dimensions(self, staging: dict[str, DataFrame], clock: RunClock,
                            first_day: dt.date = CALENDAR_FIRST_DAY, last_day: dt.date = CALENDAR_LAST_DAY

@@ -31,3 +31,17 @@ def test_rerun_of_the_same_day_leaves_the_same_warehouse(spark, sf_small, scratc
                      for r in second.report.collect())
     assert report2 == report1
     assert first.failed_checks == second.failed_checks > 0
+
+
+def test_staging_views_follow_later_loads(spark, sf_small, scratch_dir):
+    from staryard.plans.bookings.loading import run_extract, run_load
+
+    wh = BookingWarehouse(spark, os.path.join(scratch_dir, "views"))
+    run_extract(spark, sf_small, wh)
+    run_load(spark, wh, "replace")
+    views = wh.publish_staging()
+    once = views["stg_hotels"].count()
+    run_load(spark, wh, "append")
+    assert spark.table("stg_hotels").count() == 2 * once
+    assert spark.table("stg_hotels").columns == ["hotel_id", "hotel_name", "hotel_address", "city", "country",
+                                                 "hotel_score"]
