@@ -94,3 +94,16 @@ def test_dedup_ignores_input_order(spark):
     two = dedup_by_key(df.orderBy(F.rand(3)).repartition(3), ["k"]).collect()
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, two), key=str)
     assert sorted(map(tuple, one), key=str) == [(1, "a", 2), (None, "y", 1)]
+
+
+def test_truncate_keeps_the_schema_and_a_later_append_lands(spark, scratch_dir):
+    table = StoredTable(spark, os.path.join(scratch_dir, "raw"))
+    rows = spark.createDataFrame([(1, "a"), (1, "a")], "id bigint, s string")
+    table.append(rows)
+    table.append(rows)
+    assert table.read().count() == 4
+    table.truncate()
+    emptied = table.read()
+    assert emptied.count() == 0 and emptied.schema == rows.schema
+    table.append(rows)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (1, "a")]
