@@ -65,3 +65,35 @@ def test_dedup_of_a_hot_key_keeps_one_row(spark):
     kept = dedup_by_key(df, ["k"])
     assert kept.count() == 2001
     assert kept.where(F.col("k") == 1).first()["s"] == "s0"
+
+
+def test_dedup_matches_brute_force_on_random_rows(spark):
+    """The kept row is the smallest by the other columns, NULLs last, for any input order."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cases = []
+    cell = st.one_of(st.none(), st.integers(0, 3))
+
+    @settings(max_examples=25, deadline=None, database=None)
+    @given(st.lists(st.tuples(cell, cell, cell), min_size=1, max_size=30))
+    def collect(rows):
+        cases.append(rows)
+
+    collect()
+    tagged = [(i, k, a, b) for i, rows in enumerate(cases) for k, a, b in rows]
+    df = spark.createDataFrame(tagged, "case int, k int, a int, b int").repartition(5)
+    got = sorted(map(tuple, dedup_by_key(df, ["case", "k"]).collect()), key=repr)
+
+    def nulls_last(v):
+        return (v is None, v if v is not None else 0)
+
+    want = []
+    for i, rows in enumerate(cases):
+        best = {}
+        for k, a, b in rows:
+            cur = best.get(k)
+            if cur is None or (nulls_last(a), nulls_last(b)) < (nulls_last(cur[0]), nulls_last(cur[1])):
+                best[k] = (a, b)
+        want += [(i, k, a, b) for k, (a, b) in best.items()]
+    assert got == sorted(want, key=repr)
