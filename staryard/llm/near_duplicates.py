@@ -185,9 +185,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """Classes that share a bucket with another class, with their sketches."""
-    keys = sets.select("set_id", F.explode("buckets").alias("bucket"))
+    keys = sets.select("set_id", F.posexplode("buckets").alias("band", "bucket"))
     shared = keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    sketches = sets.select("set_id", "n_shingles", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64)])
+    sketches = sets.select("set_id", "n_shingles", "buckets", *[F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH_BITS // 64)])
     return staged(keys.join(shared, "bucket").join(sketches, "set_id"), "buckets")
 
 
@@ -214,7 +214,8 @@ def _links_across(members: DataFrame, roots: DataFrame, threshold: float) -> Dat
     """Candidate pairs of a bucket whose classes are in different components.
 
     The most frequent component of each bucket is left out on one side of the join: two
-    of its classes are connected already.
+    of its classes are connected already. A pair that shares several buckets comes from the
+    first of them.
     """
     known = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
@@ -229,7 +230,8 @@ def _links_across(members: DataFrame, roots: DataFrame, threshold: float) -> Dat
     fits = ((F.col("one.root") != F.col("other.root"))
             & ((F.col("other.root") == F.col("other.main")) | (F.col("one.set_id") < F.col("other.set_id")))
             & (F.least("one.n_shingles", "other.n_shingles") >= threshold * F.greatest("one.n_shingles", "other.n_shingles"))
-            & (flips <= most_flips(threshold - SLACK)))
+            & (flips <= most_flips(threshold - SLACK))
+            & (F.array_position(F.zip_with("one.buckets", "other.buckets", lambda a, b: a == b), True) == F.col("one.band") + 1))
     return (one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & fits)
             .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
             .distinct())
