@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staryard.llm.bitmaps import key_bitmap, may_contain
 from staryard.llm.scratch import staged
 from staryard.llm.words import LETTER_WORDS, gram_hashes, hash_words, text_slices
 
-BITMAP_BITS = 1 << 24
 HITS = "array<struct<fingerprint:long,size:int,place:int,words:array<long>>>"
 
 
@@ -54,8 +54,7 @@ def _fingerprints(texts: pa.Array, window: int, gram: int, short: list[int] | No
 
     def add(size: int, at: np.ndarray, keys: np.ndarray, before: int, after: int) -> None:
         if bitmap is not None:
-            slot = keys.astype(np.int64) & (BITMAP_BITS - 1)
-            known = (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+            known = may_contain(bitmap, keys)
             at, keys = at[known], keys[known]
         near = at[:, None] + np.arange(-before, after)
         inside = (near >= begins[at][:, None]) & (near < ends[at][:, None])
@@ -91,18 +90,6 @@ def _fingerprinter(window: int, gram: int, short: list[int] | None, bitmap: obje
     return fingerprint
 
 
-def _bitmap(fingerprints: DataFrame) -> np.ndarray:
-    """The lowest bits of all fingerprints, as BITMAP_BITS bits; Spark merges the parts."""
-    slot = F.col("fingerprint").bitwiseAND(BITMAP_BITS - 1) + 1
-    parts = (fingerprints.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    for part in parts:
-        low = (part["part"] - 1) * 4096
-        bits[low:low + 4096] = np.frombuffer(part["bits"], dtype=np.uint8)
-    return bits
-
-
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text", window: int = 10,
                       gram: int = 5) -> DataFrame:
@@ -124,7 +111,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, id_column: str
     known = staged(known, "fingerprints")
     short = sorted(row["size"] for row in known.where(F.col("size") < window).select("size").distinct().collect())
     spark = documents.sparkSession
-    bitmap = spark.sparkContext.broadcast(_bitmap(known))
+    bitmap = spark.sparkContext.broadcast(key_bitmap(known, "fingerprint"))
 
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"),
                             F.col(text_column).alias("text"))

@@ -12,7 +12,7 @@ the other half as it was. Variants are made of those lines alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staryard.llm.bitmaps import key_bitmap, may_contain
 from staryard.llm.scratch import staged
 from staryard.llm.words import RunHashes, hash_words, text_slices
 
@@ -28,7 +29,8 @@ EDIT_WORDS = 8
 # Lines of fewer words (brackets, rules, single words) always stay.
 LEAST_WORDS = 3
 
-LINES = "doc_id long, text_hash long, line int, n_words int, line_key long, halves array<long>"
+LINES = "doc_id long, text_hash long, line int, again boolean, line_key long, halves array<long>"
+TEXTS = "doc_id long, text_hash long, line int, line_key long, text string"
 VARIANTS = "line_key long, place int, variant long"
 
 
@@ -59,22 +61,41 @@ def _half_keys(runs: RunHashes, low: np.ndarray, high: np.ndarray) -> tuple[np.n
 
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line that counts, whether the same text had it before, and the keys of its halves."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             lines, owner, number = _split_lines(part.column("text"))
             hashes, offsets = hash_words(lines)
-            size = np.diff(offsets)
-            runs = RunHashes(hashes)
-            long = np.flatnonzero(size >= EDIT_WORDS)
-            keys, of = _half_keys(runs, offsets[:-1][long], offsets[1:][long])
-            counts = np.zeros(len(size), dtype=np.int64)
-            np.add.at(counts, long[of], 1)
+            size, runs = np.diff(offsets), RunHashes(hashes)
             used = np.flatnonzero(size >= LEAST_WORDS)
+            line_keys = runs.of(offsets[:-1][used], offsets[1:][used])
+            again = np.ones(len(used), dtype=bool)
+            again[np.unique(np.stack([owner[used].astype(np.uint64), line_keys]), axis=1, return_index=True)[1]] = False
+            long = np.flatnonzero((size[used] >= EDIT_WORDS) & ~again)
+            keys, of = _half_keys(runs, offsets[:-1][used[long]], offsets[1:][used[long]])
+            counts = np.bincount(long[of], minlength=len(used))
             halves = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(keys.view(np.int64)))
-            columns = [part.column("doc_id").take(pa.array(owner)), part.column("text_hash").take(pa.array(owner)),
-                       pa.array(number, pa.int32()), pa.array(size, pa.int32()),
-                       pa.array(runs.of(offsets[:-1], offsets[1:]).view(np.int64)), halves]
-            yield pa.record_batch(columns, names=["doc_id", "text_hash", "line", "n_words", "line_key", "halves"]).take(pa.array(used))
+            rows = pa.array(owner[used])
+            yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows),
+                                   pa.array(number[used], pa.int32()), pa.array(again), pa.array(line_keys.view(np.int64)), halves],
+                                  names=["doc_id", "text_hash", "line", "again", "line_key", "halves"])
+
+
+def _line_reader(wanted: object) -> Callable:
+    """The texts of lines whose keys may be among the wanted ones."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                lines, owner, number = _split_lines(part.column("text"))
+                hashes, offsets = hash_words(lines)
+                keys = RunHashes(hashes).of(offsets[:-1], offsets[1:])
+                used = np.flatnonzero(may_contain(wanted.value, keys) & (np.diff(offsets) >= EDIT_WORDS))
+                rows = pa.array(owner[used])
+                yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows),
+                                       pa.array(number[used], pa.int32()), pa.array(keys[used].view(np.int64)),
+                                       lines.take(pa.array(used)).cast(pa.string())],
+                                      names=["doc_id", "text_hash", "line", "line_key", "text"])
+    return read
 
 
 def _make_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,25 +137,24 @@ def _near_repeats(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of distinct lines for which an earlier line within one edit exists."""
     halves = distinct.select("line_key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    likely = distinct.join(halves.join(shared, "half").select("line_key").distinct(), "line_key", "left_semi")
-    wanted = (likely.groupBy(F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
-              .agg(F.collect_list(F.struct("first.line", "line_key", "first")).alias("lines")))
-    texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
-    texts = (texts.select(F.split("text", "\n").alias("all_lines"), F.inline("lines"))
-             .select("line_key", "first", F.col("all_lines")[F.col("line")].alias("text")).dropDuplicates(["line_key"]))
-    texts = staged(texts, "lines")
-
+    likely = staged(distinct.select("line_key", "first_id")
+                    .join(halves.join(shared, "half").select("line_key").distinct(), "line_key", "left_semi"), "likely-lines")
+    wanted = rows.sparkSession.sparkContext.broadcast(key_bitmap(likely, "line_key"))
+    found = rows.mapInArrow(_line_reader(wanted), TEXTS).join(likely.withColumnRenamed("line_key", "key"), F.col("line_key") == F.col("key"))
+    texts = staged(found.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("line_key")
+                   .agg(F.min(F.struct("doc_id", "line", "text_hash")).alias("first"), F.first("text").alias("text")), "lines")
+
+    # Most variants are of one line only; they go before anything else is attached.
     variants = texts.select("line_key", "text").mapInArrow(_make_variants, VARIANTS)
-    placed = staged(variants.join(texts.select("line_key", "first"), "line_key"), "variants")
-    least = placed.groupBy("variant", "place").agg(F.min(F.struct("first", "line_key")).alias("least"), F.count("*").alias("n"))
-    groups = (least.groupBy("variant")
-              .agg(F.min(F.when(F.col("place") < 0, F.col("least"))).alias("whole"),
-                   F.min(F.when(F.col("place") >= 0, F.col("least"))).alias("shortened"), F.sum("n").alias("lines"))
-              .where("lines > 1").select("variant", "whole", "shortened"))
-    same_place = least.where("n > 1 and place >= 0").select("variant", "place", F.col("least").alias("earlier"))
+    several = variants.groupBy("variant").agg(F.count("*").alias("lines")).where("lines > 1").select("variant")
+    placed = staged(variants.join(several, "variant").join(texts.select("line_key", "first"), "line_key"), "variants")
+    least = placed.groupBy("variant", "place").agg(F.min(F.struct("first", "line_key")).alias("least"))
+    groups = least.groupBy("variant").agg(F.min(F.when(F.col("place") < 0, F.col("least"))).alias("whole"),
+                                          F.min(F.when(F.col("place") >= 0, F.col("least"))).alias("shortened"))
     met = (placed.join(groups, "variant")
            .select("line_key", "first", F.when(F.col("place") < 0, F.col("shortened")).otherwise(F.col("whole")).alias("earlier"))
-           .unionByName(placed.join(same_place, ["variant", "place"]).select("line_key", "first", "earlier"))
+           .unionByName(placed.join(least.where("place >= 0").withColumnRenamed("least", "earlier"), ["variant", "place"])
+                        .select("line_key", "first", "earlier"))
            .where("earlier.first < first").groupBy("line_key").agg(F.min("earlier").alias("earlier")))
     pairs = (met.select("line_key", F.col("earlier.line_key").alias("earlier_key"))
              .join(texts.select("line_key", "text"), "line_key")
@@ -151,30 +171,31 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     Returns the input's columns, with the shorter text, and ``dropped_lines``: the numbers of
     the lines that went, from 0 (it replaces a column of that name). NULL texts stay NULL,
-    and texts without repeats stay as they were. Rows that repeat both id and text are one
-    document: they keep and lose the same lines. NULL ids come first.
+    and texts without repeats stay as they were. Rows that repeat an id don't count as
+    earlier than each other; NULL ids come after all others.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"),
                             F.col(text_column).alias("text"))
     lines = staged(rows.mapInArrow(_read_lines, LINES), "lines")
-    place = F.struct("doc_id", "text_hash", "line")
-    distinct = staged(lines.groupBy("line_key").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                                    F.first("halves").alias("halves")), "distinct-lines")
+    distinct = staged(lines.where("not again").groupBy("line_key").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("documents"), F.first("halves").alias("halves")), "distinct-lines")
     near = _near_repeats(rows, distinct.where("size(halves) > 0")).distinct().withColumn("near", F.lit(True))
-    repeated = (distinct.select("line_key", "first", "last").join(near, "line_key", "left")
-                .where("near or first != last").select("line_key", "first", "near"))
-    dropped = (lines.select("doc_id", "text_hash", "line", "line_key").join(repeated, "line_key")
-               .where(F.col("near").isNotNull() | (place != F.col("first")))
+    repeated = (distinct.select("line_key", "first_id", "documents").join(near, "line_key", "left")
+                .where("near or documents > 1").select("line_key", "first_id", "near"))
+    across = (lines.where("not again").select("doc_id", "text_hash", "line", "line_key").join(repeated, "line_key")
+              .where("near or first_id < doc_id or (doc_id is null and first_id is not null)").select("doc_id", "text_hash", "line"))
+    # A near repeat goes wherever it stands; where it stands again in the same text, it goes anyway.
+    dropped = (across.union(lines.where("again").select("doc_id", "text_hash", "line"))
                .groupBy(F.col("doc_id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
                .agg(F.array_sort(F.collect_set("line")).alias("drop_lines")))
 
     text = F.col(text_column)
-    kept = [F.col(name) for name in documents.columns if name.lower() != "dropped_lines"]
+    kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
     joined = documents.select(*kept).join(dropped, F.col(id_column).cast("long").eqNullSafe(F.col("drop_id"))
                                           & (F.xxhash64(text_column) == F.col("drop_hash")), "left")
     parts = F.split(text, "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("drop_lines"))
     shorter = F.array_join(F.transform(rest, lambda k: F.get(parts, k)), "\n")
     return joined.select(*[F.when(F.col("drop_lines").isNull(), text).otherwise(shorter).alias(name) if name == text_column
-                           else F.col(name) for name in documents.columns if name.lower() != "dropped_lines"],
+                           else F.col(name) for name in kept],
                          F.coalesce("drop_lines", F.array().cast("array<int>")).alias("dropped_lines"))
