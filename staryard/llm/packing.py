@@ -10,6 +10,7 @@ queue, so the work is linear in the number of possible cuts.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Callable, Iterator
 
@@ -24,10 +25,10 @@ END_TOKEN = 1
 SENTENCE_COST = 4
 INNER_COST = 12
 # Cuts inside long sentences are considered at every so many tokens.
-INNER_STEP = 32
+INNER_STEP = 64
 # Tokens that are planned at once; what the last sequence leaves open goes to the next plan.
 PLAN_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -41,18 +42,22 @@ class WordTokenizer:
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
-        self.sentence_ends = np.array(sorted({ids[-1] for ids in map(self._encode, ("a.", "a!", "a?")) if ids}), dtype=np.uint32)
+        self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        for ids in self._encode(["a.", "a!", "a?"]):
+            self.ends_sentence[np.frombuffer(ids, dtype="<u4")[-1:]] = True
 
-    def _encode(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def ids(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = np.array(self._encode(word), dtype="<u4").tobytes()
+        new = list(set(words).difference(self.known))
+        found = dict(zip(new, self._encode(new)))
+        if len(self.known) < CACHED_WORDS:
+            self.known |= found
+            known = self.known
+        else:  # the words met first are the frequent ones; they stay
+            known = found | {word: self.known[word] for word in set(words).difference(found)}
         return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
 
 
@@ -84,17 +89,15 @@ def plan_cuts(places: list[int], costs: list[int], size: int, finish: bool) -> l
     return [places[i] for i in reversed(cuts)]
 
 
-def _possible_cuts(documents: list[tuple[int | None, np.ndarray, int]], ends: np.ndarray) -> tuple[list[int], list[int]]:
+def _possible_cuts(documents: list[tuple[int | None, np.ndarray, int]], ends_sentence: np.ndarray) -> tuple[list[int], list[int]]:
     places, costs, base = [np.zeros(1, dtype=np.int64)], [np.zeros(1, dtype=np.int64)], 0
     for _, ids, _ in documents:
-        inner = np.flatnonzero(np.isin(ids[:-1], ends)) + 1
-        inner = inner[inner < len(ids) - 1]
-        steps = np.setdiff1d(np.arange(INNER_STEP, len(ids), INNER_STEP), inner)
-        at = np.concatenate([inner, steps, [len(ids)]])
-        cost = np.repeat([SENTENCE_COST, INNER_COST, 0], [len(inner), len(steps), 1])
-        order = np.argsort(at, kind="stable")
-        places.append(at[order] + base)
-        costs.append(cost[order])
+        cost = np.zeros(len(ids), dtype=np.int64)
+        cost[INNER_STEP::INNER_STEP] = INNER_COST
+        cost[1:][ends_sentence[ids[:-1]]] = SENTENCE_COST
+        at = np.flatnonzero(cost)
+        places += [at + base, np.array([len(ids) + base])]
+        costs += [cost[at], np.zeros(1, dtype=np.int64)]
         base += len(ids)
     return np.concatenate(places).tolist(), np.concatenate(costs).tolist()
 
@@ -116,7 +119,7 @@ def _packer(model: object, size: int) -> Callable:
 
         def flush(finish: bool) -> pa.RecordBatch:
             nonlocal waiting, sequence
-            places, costs = _possible_cuts(waiting, tokenizer.sentence_ends)
+            places, costs = _possible_cuts(waiting, tokenizer.ends_sentence)
             cuts = plan_cuts(places, costs, size, finish)
             if finish and cuts[-1] - cuts[-2] < size:
                 # The last sequence: shorter ones without padding cost less than one padded sequence.
