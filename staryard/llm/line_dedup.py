@@ -30,7 +30,7 @@ EDIT_WORDS = 8
 LEAST_WORDS = 3
 
 LINES = "doc_id long, text_hash long, line int, again boolean, line_key long, halves array<long>"
-TEXTS = "doc_id long, text_hash long, line int, line_key long, text string"
+TEXTS = "doc_id long, text_hash long, line int, line_key long, halves array<long>, text string"
 VARIANTS = "line_key long, place int, variant long"
 
 
@@ -60,6 +60,12 @@ def _half_keys(runs: RunHashes, low: np.ndarray, high: np.ndarray) -> tuple[np.n
     return keys[order], lines[order]
 
 
+def _lists(keys: np.ndarray, of: np.ndarray, rows: int) -> pa.Array:
+    """The keys of each row as one list; ``of`` is ascending."""
+    edges = np.append(0, np.cumsum(np.bincount(of, minlength=rows)))
+    return pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(keys.view(np.int64)))
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line that counts, whether the same text had it before, and the keys of its halves."""
     for batch in batches:
@@ -73,45 +79,54 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again[np.unique(np.stack([owner[used].astype(np.uint64), line_keys]), axis=1, return_index=True)[1]] = False
             long = np.flatnonzero((size[used] >= EDIT_WORDS) & ~again)
             keys, of = _half_keys(runs, offsets[:-1][used[long]], offsets[1:][used[long]])
-            counts = np.bincount(long[of], minlength=len(used))
-            halves = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(keys.view(np.int64)))
+            halves = _lists(keys, long[of], len(used))
             rows = pa.array(owner[used])
             yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows),
                                    pa.array(number[used], pa.int32()), pa.array(again), pa.array(line_keys.view(np.int64)), halves],
                                   names=["doc_id", "text_hash", "line", "again", "line_key", "halves"])
 
 
-def _line_reader(wanted: object) -> Callable:
-    """The texts of lines whose keys may be among the wanted ones."""
+def _line_reader(shared: object) -> Callable:
+    """The texts of lines that may share a half with another line."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 lines, owner, number = _split_lines(part.column("text"))
                 hashes, offsets = hash_words(lines)
-                keys = RunHashes(hashes).of(offsets[:-1], offsets[1:])
-                used = np.flatnonzero(may_contain(wanted.value, keys) & (np.diff(offsets) >= EDIT_WORDS))
+                runs, long = RunHashes(hashes), np.flatnonzero(np.diff(offsets) >= EDIT_WORDS)
+                keys, of = _half_keys(runs, offsets[:-1][long], offsets[1:][long])
+                likely = may_contain(shared.value, keys)
+                keys, (some, of) = keys[likely], np.unique(of[likely], return_inverse=True)
+                used = long[some]
                 rows = pa.array(owner[used])
-                yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows),
-                                       pa.array(number[used], pa.int32()), pa.array(keys[used].view(np.int64)),
-                                       lines.take(pa.array(used)).cast(pa.string())],
-                                      names=["doc_id", "text_hash", "line", "line_key", "text"])
+                yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(number[used], pa.int32()),
+                                       pa.array(runs.of(offsets[:-1][used], offsets[1:][used]).view(np.int64)),
+                                       _lists(keys, of, len(used)), lines.take(pa.array(used)).cast(pa.string())],
+                                      names=["doc_id", "text_hash", "line", "line_key", "halves", "text"])
     return read
 
 
-def _make_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line as it is (place -1) and with each of its words left out (the word's place)."""
-    for batch in batches:
-        for part in text_slices(batch, "text", 1 << 20):
-            hashes, offsets = hash_words(part.column("text"))
-            runs, size = RunHashes(hashes), np.diff(offsets)
-            owner = np.repeat(np.arange(len(size)), size)
-            place = np.arange(len(hashes)) - offsets[owner]
-            left_out = runs.without(offsets[owner], offsets[owner + 1], np.arange(len(hashes)))
-            rows = np.concatenate([np.arange(len(size)), owner])
-            yield pa.record_batch([part.column("line_key").take(pa.array(rows)),
-                                   pa.array(np.concatenate([np.full(len(size), -1), place]), pa.int32()),
-                                   pa.array(np.concatenate([runs.of(offsets[:-1], offsets[1:]), left_out]).view(np.int64))],
-                                  names=["line_key", "place", "variant"])
+def _variant_maker(shared: object | None) -> Callable:
+    """Each line as it is (place -1) and with each of its words left out (the word's place).
+
+    With a bitmap, only variants that may be shared.
+    """
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", 1 << 20):
+                hashes, offsets = hash_words(part.column("text"))
+                runs, size = RunHashes(hashes), np.diff(offsets)
+                owner = np.repeat(np.arange(len(size)), size)
+                left_out = runs.without(offsets[owner], offsets[owner + 1], np.arange(len(hashes)))
+                rows = np.concatenate([np.arange(len(size)), owner])
+                place = np.concatenate([np.full(len(size), -1), np.arange(len(hashes)) - offsets[owner]])
+                variants = np.concatenate([runs.of(offsets[:-1], offsets[1:]), left_out])
+                if shared is not None:
+                    likely = may_contain(shared.value, variants)
+                    rows, place, variants = rows[likely], place[likely], variants[likely]
+                yield pa.record_batch([part.column("line_key").take(pa.array(rows)), pa.array(place, pa.int32()),
+                                       pa.array(variants.view(np.int64))], names=["line_key", "place", "variant"])
+    return make
 
 
 def within_one_edit(one: list[str], other: list[str]) -> bool:
@@ -135,18 +150,20 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_repeats(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Keys of distinct lines for which an earlier line within one edit exists."""
-    halves = distinct.select("line_key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    likely = staged(distinct.select("line_key", "first_id")
-                    .join(halves.join(shared, "half").select("line_key").distinct(), "line_key", "left_semi"), "likely-lines")
-    wanted = rows.sparkSession.sparkContext.broadcast(key_bitmap(likely, "line_key"))
-    found = rows.mapInArrow(_line_reader(wanted), TEXTS).join(likely.withColumnRenamed("line_key", "key"), F.col("line_key") == F.col("key"))
-    texts = staged(found.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).groupBy("line_key")
-                   .agg(F.min(F.struct("doc_id", "line", "text_hash")).alias("first"), F.first("text").alias("text")), "lines")
-
-    # Most variants are of one line only; they go before anything else is attached.
-    variants = texts.select("line_key", "text").mapInArrow(_make_variants, VARIANTS)
-    several = variants.groupBy("variant").agg(F.count("*").alias("lines")).where("lines > 1").select("variant")
+    # Bitmaps of what is shared keep nearly all other lines and variants out of the joins.
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    shared = staged(distinct.select(F.explode("halves").alias("half")).groupBy("half").agg(F.count("*").alias("lines"))
+                    .where("lines > 1").select("half"), "shared-halves")
+    found = (rows.mapInArrow(_line_reader(broadcast(key_bitmap(shared, "half"))), TEXTS).groupBy("line_key")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line", "text_hash")).alias("first"), F.first("halves").alias("halves"), F.first("text").alias("text")))
+    found = staged(found, "likely-lines")
+    likely = found.select("line_key", F.explode("halves").alias("half")).join(shared, "half").select("line_key").distinct()
+    texts = staged(found.drop("halves").join(likely, "line_key"), "lines")
+
+    lines = texts.select("line_key", "text")
+    several = staged(lines.mapInArrow(_variant_maker(None), VARIANTS).groupBy("variant").agg(F.count("*").alias("lines"))
+                     .where("lines > 1").select("variant"), "shared-variants")
+    variants = lines.mapInArrow(_variant_maker(broadcast(key_bitmap(several, "variant"))), VARIANTS)
     placed = staged(variants.join(several, "variant").join(texts.select("line_key", "first"), "line_key"), "variants")
     least = placed.groupBy("variant", "place").agg(F.min(F.struct("first", "line_key")).alias("least"))
     groups = least.groupBy("variant").agg(F.min(F.when(F.col("place") < 0, F.col("least"))).alias("whole"),
