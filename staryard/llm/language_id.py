@@ -65,7 +65,7 @@ def _predictor(model: object, languages: list[str], code: np.ndarray, ambiguity:
     return predict
 
 
-def identify_languages(documents: DataFrame, labelled: DataFrame, text_column: str = "text", per_language: int = 1000,
+def identify_languages(documents: DataFrame, labelled: DataFrame, text_column: str = "text", per_language: int = 500,
                        ambiguity: float = 0.1) -> DataFrame:
     """Predict the language of every whole text.
 

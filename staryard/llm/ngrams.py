@@ -74,20 +74,20 @@ def fit(sample: DataFrame, answers: dict[str, np.ndarray], table: np.ndarray) ->
 
     ``answers`` maps each label to its 0/1 answers. The last row of the weights is the bias.
     """
-    rows = sample.select("label", "text").mapInArrow(_counter(table), "label string, slots array<int>, counts array<int>").toArrow()
+    rows = sample.select("label", "text").mapInArrow(_counter(table), "label string, slots array<int>, counts array<int>")
+    rows = rows.orderBy("label", "slots").toArrow()
     questions = len(next(iter(answers.values())))
     weights, seen = np.zeros((SLOTS + 1, questions)), np.full((SLOTS + 1, questions), 1e-8)
-    labels = rows["label"].to_pylist()
-    examples = []
-    for k in np.argsort([f"{label}{len(s)}" for label, s in zip(labels, rows["slots"])], kind="stable").tolist():
-        slots, counts = rows["slots"][k].values.to_numpy(), rows["counts"][k].values.to_numpy()
-        examples.append((np.append(slots, SLOTS), np.append(counts / counts.sum(), 1.0), answers[labels[k]]))
+    labels, all_slots, all_counts = rows["label"].to_pylist(), rows["slots"].combine_chunks(), rows["counts"].combine_chunks()
+    edges = all_slots.offsets.to_numpy()
+    all_slots, all_counts = all_slots.values.to_numpy(), all_counts.values.to_numpy()
     random = np.random.default_rng(1)
     for epoch in range(EPOCHS):
-        for k in random.permutation(len(examples)):
-            slots, shares, answer = examples[k]
+        for k in random.permutation(len(labels)):
+            counts = all_counts[edges[k]:edges[k + 1]]
+            slots, shares = np.append(all_slots[edges[k]:edges[k + 1]], SLOTS), np.append(counts / counts.sum(), 1.0)
             own = weights[slots]
-            wrong = 1 / (1 + np.exp(-np.clip(shares @ own, -30, 30))) - answer
+            wrong = 1 / (1 + np.exp(-np.clip(shares @ own, -30, 30))) - answers[labels[k]]
             slope = shares[:, None] * wrong
             seen[slots] += slope**2
             weights[slots] = own - RATE / (1 + epoch) * slope / np.sqrt(seen[slots])

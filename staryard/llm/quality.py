@@ -55,7 +55,7 @@ def _logit(share: Column) -> Column:
 
 
 def quality_scores(documents: DataFrame, labelled: DataFrame, site_column: str, section_column: str, id_column: str = "doc_id",
-                   text_column: str = "text", per_label: int = 3000, threshold: float = 0.5) -> DataFrame:
+                   text_column: str = "text", per_label: int = 2000, threshold: float = 0.5) -> DataFrame:
     """Score every document: ``doc_id``, ``text_score``, ``site_score``, ``section_score``, ``quality``, ``kept``.
 
     ``labelled`` has the columns ``id``, ``text`` and ``label`` ('1' good, '0' not); at most
