@@ -9,6 +9,7 @@ queue, so the work is linear in the number of possible cuts.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections import deque
@@ -32,22 +33,55 @@ CACHED_WORDS = 1_000_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+# Letters that tokenizers treat alike wherever they stand in a word.
+_LETTERS = "".join(map(chr, (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))))
+_PLAIN = re.compile(f"[{_LETTERS}]+").fullmatch
+
+
 class WordTokenizer:
     """Token ids of whole texts, made from the ids of their words.
 
     It is for tokenizers that drop white space, where a text's ids are those of its words
-    in a row. Frequent words are then encoded once and looked up from there on.
+    in a row. Frequent words are then encoded once and looked up from there on. Words of plain
+    letters go to the model directly, in the form that the tokenizer gives their letters.
     """
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        self.letters = self._letter_forms()
+        # Marks that are tokens of their own after a word.
+        self.marks = {c: self._whole(c) for c in ".,;:!?" if self._whole(f"ab{c}") == self._whole("ab") + self._whole(c)}
         self.ends_sentence = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for ids in self._encode(["a.", "a!", "a?"]):
             self.ends_sentence[np.frombuffer(ids, dtype="<u4")[-1:]] = True
 
+    def _letter_forms(self) -> dict[int, str] | None:
+        """What each plain letter becomes before the model sees it; None if words aren't made of single letters."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or split is None:
+            return None
+        forms = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(normal.normalize_str(c))) for c in _LETTERS}
+        words = [_LETTERS[k:k + 7] for k in range(0, len(_LETTERS), 3)]
+        same = all([token.id for token in self.tokenizer.model.tokenize(word.translate(forms))]
+                   == self._whole(word) for word in words)
+        return forms if same else None
+
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        forms, tokenize, marks = self.letters, self.tokenizer.model.tokenize, self.marks
+        found = []
+        for word in words:
+            mark = marks.get(word[-1:])
+            letters = word if mark is None else word[:-1]
+            if forms and _PLAIN(letters):
+                ids = [token.id for token in tokenize(letters.translate(forms))]
+                found.append(array("I", ids if mark is None else ids + mark).tobytes())
+            else:
+                found.append(array("I", self._whole(word)).tobytes())
+        return found
 
     def ids(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
