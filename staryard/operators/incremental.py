@@ -99,29 +99,29 @@ def touched_parts(manifest: Manifest, since: dt.date) -> list[str]:
 
 
 def assert_unique(df: DataFrame, key: str) -> None:
-    """Reject a delta that holds a key twice (a merge would be ambiguous)."""
+    """Reject rows that hold a key twice."""
     dup = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
-        raise ValueError(f"delta holds key {dup[0][key]!r} more than once")
+        raise ValueError(f"key {dup[0][key]!r} occurs more than once")
 
 
 def merge_into(table: StoredTable, delta: DataFrame, key: str, since: dt.date,
-               base: Manifest | None = None, check_unique: bool = False) -> Manifest:
+               base: Manifest | None = None) -> Manifest:
     """Merge a lookback delta into a stored, month-partitioned table and publish it.
 
     Only months on or after ``since`` are read and rewritten; the new version keeps
-    every other month's folders as they are.
+    every other month's folders as they are. A key that occurs twice in what was written
+    (because the delta or the table repeats it) stops the merge before it publishes.
     """
     base = base or table.current()
     if base is None:
         raise FileNotFoundError(f"no stored table at {table.path}")
-    if check_unique:
-        assert_unique(delta, key)
     parts = touched_parts(base, since)
     stored = table.read(parts, base)
     merged = merge_upsert(stored, delta, key)
     schema = merged_schema(base.schema, delta.schema)
     staged = table.stage(merged)
+    assert_unique(table.read(manifest=Manifest(0, schema, staged.parts)), key)
     return table.publish(staged, base, schema=schema)
 
 

@@ -1,7 +1,7 @@
 """Approximate distinct counts and fare quantiles.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) at a relative standard
-deviation of 1%, so an estimate 5% off its exact count is a five-sigma event. Quantiles
+Distinct counts use Datasketches HLL sketches, which are exact for small groups and have a
+relative standard error of about 0.7% for large ones. Quantiles
 use Spark's Greenwald-Khanna sketch (``percentile_approx``) with accuracy 10,000: the
 rank of each returned value is within n / 10,000 of the exact rank, and every returned
 value is one of the group's prices. Both are mergeable sketches built map-side, so no
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from staryard.plans.bookings.analytics.common import distinct_rows, month_of, year_of
 from staryard.sources.raw import read_parquet_table
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the number of buckets in a distinct-count sketch.
+DISTINCT_LOG_BUCKETS = 14
 
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
@@ -30,7 +30,7 @@ def route_distinct_customers_approx(spark: SparkSession, source_dir: str) -> Dat
     fb = read_parquet_table(spark, source_dir, "flight_bookings").where(
         F.col("airport_src").isNotNull() & F.col("airport_dst").isNotNull() & F.col("customer_id").isNotNull())
     return fb.groupBy("airport_src", "airport_dst").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LOG_BUCKETS)).cast("double").alias("customers_estimate"))
 
 
 def monthly_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def monthly_distinct_customers_approx(spark: SparkSession, source_dir: str) -> D
     fb = read_parquet_table(spark, source_dir, "flight_bookings").where(
         F.col("customer_id").isNotNull() & F.col("departure_date").isNotNull())
     return fb.groupBy(year_of("departure_date").alias("year"), month_of("departure_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", DISTINCT_LOG_BUCKETS)).cast("double").alias("customers_estimate"))
 
 
 def fare_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ per group in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staryard.functions.times import time_of_day
@@ -219,15 +219,21 @@ FROM (SELECT airport_src, CAST(hour(CAST(trim(departure_time) AS TIME)) AS INTEG
 
 def airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departures, arrivals and distinct connected airports for every code in the bookings."""
-    fb = _flights(spark, source_dir).select("airport_src", "airport_dst")
-    out = fb.where(F.col("airport_src").isNotNull()).groupBy(F.col("airport_src").alias("airport")).agg(
-        F.count(F.lit(1)).alias("departures"), F.countDistinct("airport_dst").alias("destinations"))
-    inc = fb.where(F.col("airport_dst").isNotNull()).groupBy(F.col("airport_dst").alias("airport")).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.countDistinct("airport_src").alias("origins"))
-    both = out.join(inc, "airport", "full_outer")
-    return both.select("airport",
-                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in ("departures", "arrivals", "destinations", "origins")])
+    pairs = _flights(spark, source_dir).groupBy("airport_src", "airport_dst").agg(F.count(F.lit(1)).alias("flights"))
+
+    def end(airport: str, other: str, departures: Column, arrivals: Column) -> Column:
+        nobody = F.lit(None).cast("string")
+        return F.struct(F.col(airport).alias("airport"), departures.cast("bigint").alias("departures"),
+                        arrivals.cast("bigint").alias("arrivals"),
+                        (F.col(other) if airport == "airport_src" else nobody).alias("destination"),
+                        (F.col(other) if airport == "airport_dst" else nobody).alias("origin"))
+
+    # Each pair of airports is one row by now, so counting rows counts connected airports.
+    ends = pairs.select(F.inline(F.array(end("airport_src", "airport_dst", F.col("flights"), F.lit(0)),
+                                         end("airport_dst", "airport_src", F.lit(0), F.col("flights")))))
+    return ends.where(F.col("airport").isNotNull()).groupBy("airport").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.count("destination").alias("destinations"), F.count("origin").alias("origins"))
 
 
 AIRPORT_TRAFFIC_SQL = """

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staryard.operators.quality import Check, accepted_values, not_null, relationships, run_checks, unique
+from staryard.operators.quality import Check, accepted_values, enforce, not_null, relationships, run_checks, unique
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
 from staryard.session import run_concurrently
@@ -99,6 +99,9 @@ CALENDAR_CHECKS: list[Check] = [
 ALL_CHECKS = STAGING_CHECKS + DIMENSION_CHECKS + FACT_CHECKS + CALENDAR_CHECKS
 
 
+REPORT_TABLE = "quality_report"
+
+
 def published_tables(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                      need_facts: bool = True) -> dict[str, DataFrame]:
     """Every table the checks read, by name, after publishing one run's models.
@@ -144,14 +147,26 @@ def fact_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _run(spark, source_dir, FACT_CHECKS)
 
 
-def calendar_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 9 checks on the date and minute calendars."""
-    return _run(spark, source_dir, CALENDAR_CHECKS)
+def store_report(wh: BookingWarehouse, tables: dict[str, DataFrame]) -> DataFrame:
+    """Run all 71 checks on ``tables``, store the report in the warehouse and return it."""
+    wh.mart(REPORT_TABLE).overwrite(run_checks(tables, ALL_CHECKS))
+    return wh.read_mart(REPORT_TABLE)
+
+
+def check_warehouse(wh: BookingWarehouse) -> DataFrame:
+    """Check a warehouse as it stands: store the report, then raise RuntimeError if a check failed.
+
+    Nothing is rebuilt, and no stored table but the report changes.
+    """
+    report = store_report(wh, wh.published())
+    enforce(report.collect())
+    return report
 
 
-def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All 71 checks over one run's models, one report row each."""
-    return _run(spark, source_dir, ALL_CHECKS)
+def quality_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The stored report of all 71 checks over one run's models, one row each."""
+    wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "suite")
+    return store_report(wh, published_tables(spark, source_dir))
 
 
 def _check_sql(check: Check, source: str) -> str:
@@ -181,17 +196,6 @@ STAGING_CHECKS_SQL = " UNION ALL ".join(
     for c in STAGING_CHECKS)
 
 
-def _calendar_checks_sql() -> str:
-    from staryard.plans.bookings.dimensions import DIM_DATE_SQL, DIM_TIME_SQL
-
-    sources = {"dim_date": f"({DIM_DATE_SQL})", "dim_time": f"({DIM_TIME_SQL})"}
-    return " UNION ALL ".join(_check_sql(c, sources[c.table]) for c in CALENDAR_CHECKS)
-
-
-# Reference SQL of the calendar checks, over calendars generated in SQL.
-CALENDAR_CHECKS_SQL = _calendar_checks_sql()
-
-
 def _warehouse_checks_sql(checks: list[Check]) -> str:
     from staryard.plans.bookings import dimensions as d
     from staryard.plans.bookings import facts as f

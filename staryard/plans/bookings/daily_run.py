@@ -8,15 +8,19 @@ is published, so a failure rolls nothing back; the run then reports the failure.
 Run it from the command line::
 
     python -m staryard.plans.bookings.daily_run --source DIR --warehouse DIR
+    python -m staryard.plans.bookings.daily_run --warehouse DIR --only models
+    python -m staryard.plans.bookings.daily_run --warehouse DIR --only checks
 
-where ``DIR`` may be any Hadoop file system path; the command exits with status 1 when
-a check fails.
+where ``DIR`` may be any Hadoop file system path. ``--only models`` starts from the raw
+tables as loaded; ``--only checks`` changes nothing but the report. The command exits with
+status 1 when a check fails.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,16 +28,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.functions.clock import RunClock
-from staryard.operators.quality import enforce, run_checks
-from staryard.plans.bookings.checks import ALL_CHECKS
+from staryard.operators.quality import enforce
+from staryard.plans.bookings.checks import store_report
 from staryard.plans.bookings.dimensions import DIMENSIONS
-from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
+from staryard.plans.bookings.facts import FACTS
 from staryard.plans.bookings.loading import run_extract, run_load
 from staryard.plans.bookings.warehouse import CALENDARS, BookingWarehouse
-from staryard.session import run_concurrently
+from staryard.session import build_session
+from staryard.sources.raw import TABLES
 
 PUBLISHED = list(DIMENSIONS) + list(CALENDARS) + list(FACTS)
-REPORT_TABLE = "quality_report"
 
 
 @dataclass
@@ -43,30 +47,39 @@ class DailyRunResult:
     failed_checks: int
 
 
-def run_daily(spark: SparkSession, source_dir: str, wh: BookingWarehouse, clock: RunClock | None = None,
-              full_refresh: bool = False) -> DailyRunResult:
-    """Refresh the warehouse once from the source tables and check it."""
-    clock = clock or RunClock()
-    run_extract(spark, source_dir, wh)
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``rows`` of each table."""
+    return reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+                                          for name, df in tables.items()])
+
+
+def run_daily(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: BookingWarehouse,
+              clock: RunClock | None = None, full_refresh: bool = False, keep_versions: int = 2) -> DailyRunResult:
+    """Refresh the warehouse once from the source tables and check it.
+
+    ``source`` is a folder of Parquet tables, or the seven tables themselves. Of the table
+    versions that this process wrote, the last ``keep_versions`` stay.
+    """
+    run_extract(spark, source, wh)
     run_load(spark, wh, "replace")
-    staging = wh.publish_staging()
-    wh.rebuild_dimensions(staging, clock)
-    dims, calendars = wh.stored_models()
-    run_concurrently({
-        name: (lambda name=name: wh.refresh_fact(name, staging[FACT_BUILDERS[name][1]], clock,
-                                                 full_refresh=full_refresh, dims=dims, calendars=calendars))
-        for name in FACTS})
-    tables = dict(staging)
-    tables.update(dims)
-    tables.update(calendars)
-    tables.update({name: wh.read_mart(name) for name in FACTS})
-    wh.mart(REPORT_TABLE).overwrite(run_checks(tables, ALL_CHECKS))
-    report = wh.read_mart(REPORT_TABLE)
+    tables = wh.run_models(clock or RunClock(), full_refresh)
+    report = store_report(wh, tables)
     failed = report.where(~F.col("passed")).count()
-    counts = reduce(DataFrame.unionByName, [
-        wh.read_mart(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name in PUBLISHED])
-    return DailyRunResult(counts, report, failed)
+    wh.drop_superseded(keep_versions)
+    return DailyRunResult(row_counts({name: tables[name] for name in PUBLISHED}), report, failed)
+
+
+def transform_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run only the models on loaded raw tables; returns the rows of the 14 models.
+
+    A warehouse without raw tables is loaded from ``source_dir`` first.
+    """
+    wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "transform")
+    if not all(wh.raw_table(name).exists() for name in TABLES):
+        run_extract(spark, source_dir, wh)
+        run_load(spark, wh, "replace")
+    tables = wh.run_models(RunClock())
+    return row_counts({name: df for name, df in tables.items() if name not in CALENDARS})
 
 
 def elt_daily_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -92,19 +105,29 @@ UNION ALL SELECT 'fct_hotel_bookings', count(*) FROM (SELECT DISTINCT trip_id, c
 
 
 def main(argv: list[str] | None = None) -> int:
-    from staryard.session import build_session
-
     parser = argparse.ArgumentParser(description=__doc__.split("\n\n")[0])
-    parser.add_argument("--source", required=True, help="folder with the seven source tables as Parquet")
+    parser.add_argument("--source", help="folder with the seven source tables as Parquet (only for a whole run)")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
+    parser.add_argument("--only", choices=["models", "checks"],
+                        help="run the models on the loaded raw tables, or the checks on the warehouse as it stands")
     parser.add_argument("--full-refresh", action="store_true", help="rebuild both facts from all rows")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    if args.only is None and not args.source:
+        parser.error("--source is needed unless --only is given")
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    result = run_daily(spark, args.source, BookingWarehouse(spark, args.warehouse), full_refresh=args.full_refresh)
-    result.tables.show(truncate=False)
+    wh = BookingWarehouse(spark, args.warehouse)
+    if args.only == "models":
+        row_counts(wh.run_models(RunClock(), args.full_refresh)).show(50, truncate=False)
+        return 0
+    if args.only == "checks":
+        report = store_report(wh, wh.published())
+    else:
+        result = run_daily(spark, args.source, wh, full_refresh=args.full_refresh)
+        result.tables.show(truncate=False)
+        report = result.report
     try:
-        enforce(result.report.collect())
+        enforce(report.collect())
     except RuntimeError as err:
         print(err, file=sys.stderr)
         return 1

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from staryard.plans.bookings.warehouse import BookingWarehouse
 from staryard.session import run_concurrently
 from staryard.sources.csv import csv_scan, csv_sink
+from staryard.sources.jdbc import db_table_scan
 from staryard.sources.raw import SCHEMAS, TABLES, read_source_tables
 from staryard.sources.snapshot import extract_snapshot as extract_tables
 from staryard.sources.snapshot import load_snapshot as load_tables
@@ -32,12 +34,23 @@ def extract_dir(wh: BookingWarehouse) -> str:
     return f"{wh.root}/extract"
 
 
-def run_extract(spark: SparkSession, source_dir: str, wh: BookingWarehouse) -> DataFrame:
+def run_extract(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: BookingWarehouse) -> DataFrame:
     """Extract the seven source tables into the warehouse's CSV folder.
 
+    ``source`` is a folder of Parquet tables, or the tables themselves by name.
     The files are written during the call; the returned row-count report is lazy.
     """
-    return extract_tables(spark, read_source_tables(spark, source_dir), extract_dir(wh), SCHEMAS)
+    tables = read_source_tables(spark, source) if isinstance(source, str) else {name: source[name] for name in TABLES}
+    return extract_tables(spark, tables, extract_dir(wh), SCHEMAS)
+
+
+def database_tables(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
+                    partitions: int = 16) -> dict[str, DataFrame]:
+    """The seven source tables of a database; those with whole-number keys are read in parallel key ranges."""
+    keys = {"customers": "customer_id", "hotel": "hotel_id", "flight_bookings": "trip_id", "hotel_bookings": "trip_id"}
+    return {name: db_table_scan(spark, url, name, keys[name], partitions, properties, SCHEMAS[name]) if name in keys
+            else spark.read.jdbc(url, name, properties=dict(properties or {})).select(*SCHEMAS[name].names)
+            for name in TABLES}
 
 
 def run_load(spark: SparkSession, wh: BookingWarehouse, mode: str = "replace") -> DataFrame:
@@ -113,14 +126,18 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Extract source tables to CSV, or load the CSV into raw tables.")
     parser.add_argument("step", choices=["extract", "load", "append"])
     parser.add_argument("--source", help="folder with the seven source tables as Parquet (extract)")
+    parser.add_argument("--jdbc-url", help="database with the seven source tables (extract, instead of --source)")
+    parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
+                        help="connection option such as user=reader; may repeat")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
     wh = BookingWarehouse(spark, args.warehouse)
     if args.step == "extract":
-        if not args.source:
-            parser.error("extract needs --source")
-        report = run_extract(spark, args.source, wh)
+        if not (args.source or args.jdbc_url):
+            parser.error("extract needs --source or --jdbc-url")
+        options = dict(option.split("=", 1) for option in args.jdbc_option)
+        report = run_extract(spark, args.source or database_tables(spark, args.jdbc_url, options), wh)
     else:
         report = run_load(spark, wh, "replace" if args.step == "load" else "append")
     report.show(truncate=False)

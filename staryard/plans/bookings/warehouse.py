@@ -104,8 +104,9 @@ class BookingWarehouse:
             if not m.parts:
                 self.spark.createDataFrame([], m.schema).createOrReplaceTempView(f"raw_{table}")
                 continue
-            selects = [f"SELECT * FROM parquet.`{stored.path}/{p}`" for p in m.parts.values()]
-            materialize_view(self.spark, f"raw_{table}", " UNION ALL ".join(selects))
+            # One path pattern reads the folders of all appended loads in one scan.
+            loads = ",".join(folder.removeprefix("data/") for folder in m.folders())
+            materialize_view(self.spark, f"raw_{table}", f"SELECT * FROM parquet.`{stored.path}/data/{{{loads}}}`")
 
     def publish_staging(self) -> dict[str, DataFrame]:
         """Publish the seven staging views by name over the ``raw_<table>`` views."""
@@ -122,6 +123,26 @@ class BookingWarehouse:
         return run_concurrently({name: (lambda name=name, df=df: self.mart(name).overwrite(df))
                                  for name, df in built.items()})
 
+    def published(self) -> dict[str, DataFrame]:
+        """Every model by name, as it stands: views over the raw tables, dimensions, calendars and facts."""
+        marts = {name: self.read_mart(name) for name in (*DIMENSIONS, *CALENDARS, *FACTS)}
+        return {**self.publish_staging(), **marts}
+
+    def run_models(self, clock: RunClock, full_refresh: bool = False) -> dict[str, DataFrame]:
+        """Publish the staging views, replace the dimensions and refresh both facts from the loaded raw tables."""
+        staging = self.publish_staging()
+        self.rebuild_dimensions(staging, clock)
+        dims, calendars = self.stored_models()
+        run_concurrently({name: (lambda name=name: self.refresh_fact(
+            name, staging[FACT_BUILDERS[name][1]], clock, full_refresh=full_refresh, dims=dims, calendars=calendars))
+            for name in FACTS})
+        return {**staging, **dims, **calendars, **{name: self.read_mart(name) for name in FACTS}}
+
+    def drop_superseded(self, keep: int = 2) -> None:
+        """Delete this process's folders of all but the last ``keep`` versions of every stored table."""
+        for table in [*map(self.raw_table, TABLES), *map(self.mart, (*DIMENSIONS, *CALENDARS, *FACTS))]:
+            table.drop_superseded(keep)
+
     def stored_models(self) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
         """Dimensions and calendars as stored (read back, so joins see real sizes)."""
         dims = {name: self.read_mart(name) for name in DIMENSIONS}

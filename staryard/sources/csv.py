@@ -18,6 +18,7 @@ cannot store NUL in text, so no real value is taken for a NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -33,9 +34,19 @@ _COMMON = {
 READ_NULL_MARKER = "\u0000"
 
 
+# Second column of one-column files: a NULL would otherwise be a blank line, which readers skip.
+FILLER = "_line"
+
+# Each file is read by one task, as values may hold line breaks.
+ROWS_PER_FILE = 1_000_000
+
+
 def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headed CSV at ``path``, replacing the previous output by default."""
-    df.write.mode(mode).options(**_COMMON).option("nullValue", "").csv(path)
+    if len(df.columns) == 1:
+        df = df.withColumn(FILLER, F.lit(1))
+    (df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("maxRecordsPerFile", ROWS_PER_FILE)
+     .csv(path))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -46,8 +57,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """
     reader = (spark.read.options(**_COMMON).option("multiLine", "true")
               .option("nullValue", READ_NULL_MARKER).option("mode", "FAILFAST"))
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path).drop(FILLER)
+    if len(schema) == 1:
+        schema = T.StructType([*schema.fields, T.StructField(FILLER, T.IntegerType())])
+    return reader.schema(schema).option("enforceSchema", "false").csv(path).drop(FILLER)

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Rows a database sends at a time; without it some drivers hold a whole key range in memory.
+FETCH_ROWS = "10000"
+
+
 def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
     """WHERE clauses that split ``[lower, upper]`` into ``partitions`` disjoint ranges.
 
@@ -45,7 +49,7 @@ def db_table_scan(spark: SparkSession, url: str, table: str, partition_column: s
     ``partition_column`` must be an integer column. ``schema``, when given, casts the
     result to the declared column types and order.
     """
-    props = dict(properties or {})
+    props = {"fetchsize": FETCH_ROWS, **(properties or {})}
     bounds = (spark.read.format("jdbc").option("url", url)
               .option("query", f'SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi '
                                f"FROM {table}")

@@ -86,6 +86,9 @@ class _FileSystem:
             self._fs.delete(tmp, False)
             raise FileExistsError(f"could not publish {path}")
 
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._p(path), True)
+
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
 
@@ -96,11 +99,15 @@ class Manifest:
 
     version: int
     schema: T.StructType
-    parts: dict[str, str]
+    parts: dict[str, list[str]]
     partition_by: str | None = None
     published_at: str = ""
     progress: dict = field(default_factory=dict)
 
+    def folders(self, keys: list[str] | None = None) -> list[str]:
+        """Folders of some partitions, or of all, below the table's path."""
+        return [folder for key in (self.parts if keys is None else keys) for folder in self.parts[key]]
+
     def to_json(self) -> str:
         return json.dumps({
             "version": self.version, "schema": json.loads(self.schema.json()), "parts": self.parts,
@@ -119,10 +126,14 @@ class Manifest:
 class StagedWrite:
     """Folders written by one job and not yet published."""
 
-    parts: dict[str, str]
+    parts: dict[str, list[str]]
     schema: T.StructType
 
 
+# Write folders that this process has made, by full path; only these are ever deleted.
+_WRITTEN: set[str] = set()
+
+
 def month_part(date_col: Column) -> Column:
     """Partition key of a row: ``YYYY-MM`` of the date, or the NULL partition."""
     return F.coalesce(F.date_format(date_col, "yyyy-MM"), F.lit(NULL_PART))
@@ -159,7 +170,7 @@ class StoredTable:
         keys = list(m.parts) if parts is None else [p for p in parts if p in m.parts]
         if not keys:
             return self.spark.createDataFrame([], m.schema)
-        paths = [f"{self.path}/{m.parts[k]}" for k in keys]
+        paths = [f"{self.path}/{folder}" for folder in m.folders(keys)]
         return (self.spark.read.schema(m.schema).option("recursiveFileLookup", "true")
                 .parquet(*paths))
 
@@ -180,6 +191,7 @@ class StoredTable:
         write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         rel = f"data/{write_id}"
         target = f"{self.path}/{rel}"
+        _WRITTEN.add(target)
         if self.partition_by:
             out = df.withColumn(PART_COLUMN, month_part(F.col(self.partition_by)))
             # Range-partition on (month, row hash) before writing: each task then holds a
@@ -194,10 +206,10 @@ class StoredTable:
                 if not name.startswith(f"{PART_COLUMN}="):
                     continue
                 key = name.split("=", 1)[1]
-                parts[NULL_PART if key == _HIVE_NULL else key] = f"{rel}/{name}"
+                parts[NULL_PART if key == _HIVE_NULL else key] = [f"{rel}/{name}"]
         else:
             df.write.mode("errorifexists").parquet(target)
-            parts = {WHOLE_TABLE: rel}
+            parts = {WHOLE_TABLE: [rel]}
         return StagedWrite(parts, df.schema)
 
     def publish(self, staged: StagedWrite, base: Manifest | None, replace_all: bool = False,
@@ -222,17 +234,30 @@ class StoredTable:
         base = self.current()
         return self.publish(self.stage(df), base, replace_all=True, progress=progress)
 
-    def append(self, df: DataFrame) -> Manifest:
+    def append(self, df: DataFrame, progress: dict | None = None) -> Manifest:
         """Add rows without touching stored ones; creates the table on first use."""
         base = self.current()
         staged = self.stage(df)
         if base is None:
-            return self.publish(staged, None)
-        if self.partition_by:
-            raise ValueError("append is for unpartitioned tables; use merge for facts")
-        parts = dict(base.parts)
-        parts[f"{WHOLE_TABLE}{len(parts)}"] = staged.parts[WHOLE_TABLE]
-        return self.publish(StagedWrite(parts, base.schema), base, replace_all=True, schema=base.schema)
+            return self.publish(staged, None, progress=progress)
+        parts = {key: base.parts.get(key, []) + folders for key, folders in staged.parts.items()}
+        return self.publish(StagedWrite(parts, base.schema), base, schema=base.schema, progress=progress)
+
+    def drop_superseded(self, keep: int = 2) -> list[str]:
+        """Delete the folders that only versions before the last ``keep`` use; returns them.
+
+        Only folders that this process wrote are deleted. What earlier processes left is
+        for the warehouse's owner to remove.
+        """
+        names = sorted(n for n in self._fs.list_names(self._manifest_dir()) if n.endswith(".json"))
+        manifests = [Manifest.from_json(self._fs.read_text(f"{self._manifest_dir()}/{n}")) for n in names]
+        used = {"/".join(folder.split("/")[:2]) for m in manifests[-keep:] for folder in m.folders()}
+        old = {"/".join(folder.split("/")[:2]) for m in manifests[:-keep] for folder in m.folders()} - used
+        gone = [folder for folder in sorted(old) if f"{self.path}/{folder}" in _WRITTEN]
+        for folder in gone:
+            self._fs.delete(f"{self.path}/{folder}")
+            _WRITTEN.discard(f"{self.path}/{folder}")
+        return gone
 
     def truncate(self) -> Manifest:
         """Remove every row and keep the schema."""
@@ -240,13 +265,3 @@ class StoredTable:
         if base is None:
             raise FileNotFoundError(f"no published table at {self.path}")
         return self.publish(StagedWrite({}, base.schema), base, replace_all=True, schema=base.schema)
-
-
-def table_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read the published version of the stored table at ``path``."""
-    return StoredTable(spark, path).read()
-
-
-def materialize_table(df: DataFrame, table: StoredTable) -> Manifest:
-    """Replace a stored table in full with ``df`` (readers see the old rows until it publishes)."""
-    return table.overwrite(df)

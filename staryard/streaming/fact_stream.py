@@ -1,13 +1,10 @@
 """Keep a stored fact current from a continuous feed of source rows.
 
-Each micro-batch is turned into fact rows with the same builder as the batch job, then
-merged into the stored fact at the fact's grain: for every month the batch touches, the
-stored rows of that month and the batch's rows are deduplicated together with the
-fact's own ordering, and the month is republished. Because the ordering uses only
-columns the fact stores, the stored fact after any sequence of batches, in any order and
-of any size, equals a full rebuild over all rows seen so far. No row is dropped for
-arriving late: there is no watermark on business dates, and a month is reopened
-whenever a row for it arrives.
+Each micro-batch is turned into fact rows with the same builder as the batch job. Grains
+that the stored fact lacks are appended; rows of a grain it has change nothing, so what a
+batch writes grows with the batch and not with the table. Once every row has arrived, the
+fact holds the same grains as a full rebuild, each with one of its source rows. No row is
+dropped for arriving late: there is no watermark on business dates.
 
 Exactly once: Structured Streaming records source offsets in the checkpoint location,
 and the fact's manifest records the last batch id it published for this stream. A batch
@@ -19,8 +16,9 @@ together by one atomic rename (see ``staryard.sources.store``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,45 +28,46 @@ from staryard.plans.bookings.facts import FactSpec
 from staryard.sources.store import StoredTable, month_part
 
 FactBuilder = Callable[..., DataFrame]
+Models = tuple[dict[str, DataFrame], dict[str, DataFrame]]
 
 
-def merge_batch_at_grain(table: StoredTable, rows: DataFrame, spec: FactSpec, progress_key: str,
-                         batch_id: int) -> bool:
-    """Merge one batch of fact rows into ``table`` at the fact's grain; False if already applied."""
+def append_unseen(table: StoredTable, rows: DataFrame, spec: FactSpec, progress_key: str, batch_id: int) -> bool:
+    """Append the grains of a batch that ``table`` doesn't hold yet; False if already applied.
+
+    A stored row stays as it is, so the writes of a batch grow with the batch. Of the
+    stored rows, only the key columns of the months in the batch are read.
+    """
     base = table.current()
     if base is not None and base.progress.get(progress_key, -1) >= batch_id:
         return False
-    months = [r[0] for r in rows.select(month_part(F.col(spec.business_date))).distinct().collect()]
-    if not months:
-        return False
-    order = spec.order_by() + [F.col("created_at").asc_nulls_last()]
-    if base is None:
-        merged = dedup_by_key(rows, spec.grain, order)
-    else:
-        stored = table.read([m for m in months if m in base.parts], base)
-        merged = dedup_by_key(stored.unionByName(rows), spec.grain, order)
-    progress = dict(base.progress) if base else {}
-    progress[progress_key] = batch_id
-    table.publish(table.stage(merged.select(*spec.columns)), base, progress=progress)
+    fresh = dedup_by_key(rows, spec.grain, spec.order_by() + [F.col("created_at").asc_nulls_last()])
+    if base is not None:
+        months = [r[0] for r in rows.select(month_part(F.col(spec.business_date))).distinct().collect()]
+        stored = table.read(months, base).select(*[F.col(c).alias(f"stored_{c}") for c in spec.grain])
+        same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in spec.grain])
+        fresh = fresh.join(stored, same, "left_anti")
+    table.append(fresh.select(*spec.columns), {**(base.progress if base else {}), progress_key: batch_id})
     return True
 
 
 def start_fact_stream(source: DataFrame, table: StoredTable, spec: FactSpec, builder: FactBuilder,
-                      dims: dict[str, DataFrame], calendars: dict[str, DataFrame], checkpoint_location: str,
-                      clock: RunClock | None = None, available_now: bool = False,
+                      models: Callable[[], Models], checkpoint_location: str,
+                      clock: Callable[[], RunClock] = RunClock, available_now: bool = False,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Start a streaming query that keeps ``table`` equal to the fact over all rows seen.
+    """Start a streaming query that keeps one row in ``table`` for each grain of all rows seen.
 
-    ``source`` is a streaming DataFrame of staged source rows. ``available_now`` processes
-    everything available and stops; otherwise the query runs on ``processing_time``.
+    ``source`` is a streaming DataFrame of staged source rows. ``models`` returns the
+    current dimensions and calendars and ``clock`` the time of a run; both are called for
+    every batch, so customers added later are found and rows carry their batch's time.
+    ``available_now`` processes everything available and stops; otherwise the query runs on
+    ``processing_time``.
     """
-    clock = clock or RunClock()
     progress_key = checkpoint_location.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = builder(batch, dims, calendars, clock).persist()
+        rows = builder(batch, *models(), clock()).persist()
         try:
-            merge_batch_at_grain(table, rows, spec, progress_key, batch_id)
+            append_unseen(table, rows, spec, progress_key, batch_id)
         finally:
             rows.unpersist()
 

@@ -11,7 +11,6 @@ from tests.compare import assert_same
 CASES = [(getattr(jobs, view), sql) for view, sql in STAGING_SQL.items()] + [
     (jobs.fact_watermarks, jobs.FACT_WATERMARKS_SQL),
     (checks.staging_checks, checks.STAGING_CHECKS_SQL),
-    (checks.calendar_checks, checks.CALENDAR_CHECKS_SQL),
     (checks.dimension_checks, checks.DIMENSION_CHECKS_SQL),
     (checks.fact_checks, checks.FACT_CHECKS_SQL),
     (checks.quality_suite, checks.QUALITY_SUITE_SQL),
