@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staryard.llm.bitmaps import key_bitmap, may_contain
@@ -210,9 +210,11 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
     joined = documents.select(*kept).join(dropped, F.col(id_column).cast("long").eqNullSafe(F.col("drop_id"))
                                           & (F.xxhash64(text_column) == F.col("drop_hash")), "left")
-    parts = F.split(text, "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("drop_lines"))
-    shorter = F.array_join(F.transform(rest, lambda k: F.get(parts, k)), "\n")
+    # The one-element array binds the lines, so that a text is split once and not once for each line.
+    def rest(lines: Column) -> Column:
+        kept_lines = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop_lines"))
+        return F.array_join(F.transform(kept_lines, lambda k: F.get(lines, k)), "\n")
+    shorter = F.transform(F.array(F.split(text, "\n")), rest)[0]
     return joined.select(*[F.when(F.col("drop_lines").isNull(), text).otherwise(shorter).alias(name) if name == text_column
                            else F.col(name) for name in kept],
                          F.coalesce("drop_lines", F.array().cast("array<int>")).alias("dropped_lines"))
