@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +33,10 @@ _NAME_END = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["'\]]{0,2}[ \t]{0,8}$""", r
 _TERM = re.compile(r"""[ \t]{0,8}(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII)
 _PLUS = re.compile(r"[ \t]{0,8}\+")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-_PLACEHOLDER = re.compile(r"[$%<{]|(?i:example|changeme|placeholder|your[_-])|^(.)\1*$")
+_PLACEHOLDER = re.compile(r"[$%<{]|(?i:example|changeme|placeholder|your[_-])")
+
+# Entropy from which a value looks fully random.
+ENOUGH_BITS = 32
 
 # How strongly a word in a name says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "pass": 0.8, "passphrase": 1.0, "secret": 1.0, "token": 0.9,
@@ -43,13 +49,52 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in _PARTS.findall(name)))
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a secret, from 0 to 1: its bits of entropy against 32."""
-    if len(value) < 8 or " " in value or _PLACEHOLDER.search(value):
-        return 0.0
-    size = len(value)
-    bits = -sum(n * math.log2(n / size) for n in Counter(value).values())
-    return min(1.0, bits / 32)
+@dataclass(eq=False)
+class Constant:
+    """What a name stands for: a literal in the text, or several constants in a row.
+
+    ``letters`` counts the characters and ``bits`` is their entropy. Once there are
+    ENOUGH_BITS, further characters aren't counted, since they can only add to it.
+    """
+
+    letters: Counter
+    placeholder: bool
+    span: tuple[int, int] | None = None
+    parts: list[Constant] = field(default_factory=list)
+    listed: bool = False
+    bits: float = field(init=False)
+
+    def __post_init__(self) -> None:
+        size = self.letters.total()
+        self.bits = -sum(n * math.log2(n / size) for n in self.letters.values())
+
+    @classmethod
+    def literal(cls, text: str, start: int, end: int) -> Constant:
+        value = text[start:end]
+        return cls(Counter(value), " " in value or bool(_PLACEHOLDER.search(value)), (start, end))
+
+    @classmethod
+    def joined(cls, parts: list[Constant]) -> Constant:
+        most = max(parts, key=lambda part: part.bits)
+        letters = most.letters if most.bits >= ENOUGH_BITS else sum((part.letters for part in parts), Counter())
+        # A name that is added to itself again and again doubles its counts.
+        letters = letters if max(letters.values(), default=0) < 1 << 40 else Counter({c: min(n, 1 << 40) for c, n in letters.items()})
+        return cls(letters, any(part.placeholder for part in parts), parts=parts)
+
+    def score(self) -> float:
+        """How much the value looks like a secret, from 0 to 1."""
+        return 0.0 if self.placeholder or self.letters.total() < 8 else min(1.0, self.bits / ENOUGH_BITS)
+
+    def literals(self) -> Iterator[tuple[int, int]]:
+        """Where the literals stand that this is made of; each literal is given once in all calls."""
+        waiting = [self]
+        while waiting:
+            constant = waiting.pop()
+            if not constant.listed:
+                constant.listed = True
+                waiting += constant.parts
+                if constant.span:
+                    yield constant.span
 
 
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[str | None, int, int]]]]:
@@ -70,17 +115,17 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[str | None, int, in
 
 def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
     """Literals that reach a sensitive name, directly or through other names: (start, end, name, score)."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Constant] = {}
     for name, terms in assignments(text):
-        spans = []
-        for other, start, end in terms:
-            spans += [(start, end)] if other is None else constants.get(other, [])
-        constants[name] = spans[:16]
-        weight = name_score(name)
-        if weight > 0 and spans:
-            score = weight * literal_score("".join(text[start:end] for start, end in spans))
-            if score >= 0.5:
-                yield from ((start, end, name, score) for start, end in spans)
+        parts = [Constant.literal(text, start, end) if other is None else constants.get(other) for other, start, end in terms]
+        parts = [part for part in parts if part]
+        if not parts:
+            constants.pop(name, None)
+            continue
+        constants[name] = value = Constant.joined(parts)
+        score = name_score(name) * value.score()
+        if score >= 0.5:
+            yield from ((*span, name, score) for span in value.literals())
 
 
 def find_spans(text: str | None) -> list[dict]:
@@ -92,8 +137,10 @@ def find_spans(text: str | None) -> list[dict]:
     if ":" in text or "=" in text:
         found += [("assign", *m.span(), None, 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
         covered = sorted((start, end) for _, start, end, *_ in found)
-        for start, end, name, score in dict.fromkeys(named_literals(text)):
-            if not any(low < end and start < high for low, high in covered):
+        lows, reached = [low for low, _ in covered], list(accumulate((high for _, high in covered), max))
+        for start, end, name, score in named_literals(text):
+            before = bisect_left(lows, end)  # plain spans that start before the literal ends
+            if not before or reached[before - 1] <= start:
                 found.append(("literal", start, end, name, round(score, 4)))
     found.sort(key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
     return [dict(zip(("kind", "start", "end", "name", "score"), span)) for span in found]

@@ -39,15 +39,16 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
              .select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), F.col("verdict").alias("ruling")).distinct()
              .withColumn("digest", _digest(F.col("rule_host"), F.col("rule_path")))
              .withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)))
-    # The lengths that rule paths have: at most one value for each length of a path.
-    lengths = rules.agg(F.sort_array(F.collect_set(F.length("rule_path")))).first()[0]
+    # Only hosts of as many labels, and paths of as many characters, as rules have are worth looking up.
+    depths, lengths = rules.agg(F.sort_array(F.collect_set(F.size(F.split("rule_host", r"\.")))),
+                                F.sort_array(F.collect_set(F.length("rule_path")))).first()
 
     host, path = url_parts(F.col("judged"))
     urls = pages.select(F.col(url_column).alias("judged")).where(F.col(url_column).isNotNull()).distinct().select(
         "judged", host.alias("host"), path.alias("path"))
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    suffixes = F.transform(F.filter(F.array(*map(F.lit, depths)), lambda n: n <= F.size(labels)),
+                           lambda n: F.array_join(F.slice(labels, -n, n), "."))
     prefixes = F.filter(F.array(*[F.struct(F.lit(n).alias("size"), F.substring("path", 1, n).alias("path")) for n in lengths])
                         if lengths else F.array(), lambda p: F.length(p["path"]) == p["size"])
     if lengths:
