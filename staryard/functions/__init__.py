@@ -2,11 +2,8 @@
 
 from staryard.functions.clock import DEFAULT_ZONE, RunClock
 from staryard.functions.keys import NULL_MARKER, surrogate_key, text_form
-from staryard.functions.times import (as_date, cast_date, cast_time, coalesce_default, date_minus_days, days_between,
-                                      time_of_day)
+from staryard.functions.times import as_date, days_between, time_of_day
 
 __all__ = [
-    "DEFAULT_ZONE", "NULL_MARKER", "RunClock", "as_date", "cast_date", "cast_time", "coalesce_default",
-    "date_minus_days",
-    "days_between", "surrogate_key", "text_form", "time_of_day",
+    "DEFAULT_ZONE", "NULL_MARKER", "RunClock", "as_date", "days_between", "surrogate_key", "text_form", "time_of_day",
 ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,23 +44,3 @@ def as_date(c: Column, name: str = "date") -> Column:
 def days_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in days; zero and negative kept, NULL if either is NULL."""
     return F.datediff(end, start)
-
-
-def date_minus_days(d: Column, days: int) -> Column:
-    """Move a date back by ``days``."""
-    return F.date_sub(d, days)
-
-
-def coalesce_default(c: Column, default: dt.date) -> Column:
-    """Supply ``default`` where ``c`` is NULL."""
-    return F.coalesce(c, F.lit(default))
-
-
-def cast_time(c: Column, name: str = "time") -> Column:
-    """Text to time of day as ``HH:MM:SS`` text; see ``time_of_day``."""
-    return time_of_day(c, name)
-
-
-def cast_date(c: Column, name: str = "date") -> Column:
-    """Date or ISO text to a date; see ``as_date``."""
-    return as_date(c, name)

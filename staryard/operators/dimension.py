@@ -1,7 +1,7 @@
 """A general Type 1 dimension builder.
 
 A dimension has one row per natural key, a surrogate key hashed over a chosen list of
-columns, and audit timestamps. It is rebuilt in full on every run (``materialize_table``
+columns, and audit timestamps. It is rebuilt in full on every run (and
 replaces the stored table). The builder knows nothing about any particular domain; the
 booking warehouse configures it once per dimension.
 """

@@ -85,13 +85,6 @@ def merge_upsert(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return joined.select(*out)
 
 
-def append_new_columns(stored_schema: T.StructType, df: DataFrame) -> DataFrame:
-    """Shape ``df`` to a stored schema plus its own new columns (no backfill)."""
-    schema = merged_schema(stored_schema, df.schema)
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-                       for f in schema.fields])
-
-
 def touched_parts(manifest: Manifest, since: dt.date) -> list[str]:
     """Stored month partitions a delta dated on or after ``since`` can touch."""
     first = f"{since:%Y-%m}"

@@ -40,7 +40,7 @@ def _bucket_of(value: Column, bounds: list) -> Column:
 
 
 def global_rank(df: DataFrame, order: Column, desc: bool = True, name: str = "rank",
-                buckets: int | None = None) -> DataFrame:
+                buckets: int = 256) -> DataFrame:
     """SQL ``rank()`` over the whole frame, computed without a single-task window.
 
     rank(v) = 1 + the number of rows ranked before v. Rows are first counted per distinct
@@ -51,10 +51,9 @@ def global_rank(df: DataFrame, order: Column, desc: bool = True, name: str = "ra
     joined back on the value. NULLs rank last.
     """
     value = "__rank_value"
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = df.groupBy(order.alias(value)).agg(F.count(F.lit(1)).alias("__n"))
     numeric = counted.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias(value))
-    bounds = sorted(set(numeric.approxQuantile(value, [i / n for i in range(1, n)], 0.001)))
+    bounds = sorted(set(numeric.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)))
     # Bucket 0 holds the highest values when ranking descending, NULLs a bucket of their own last.
     raw_bucket = _bucket_of(F.col(value).cast("double"), bounds)
     bucket = (F.lit(len(bounds)) - raw_bucket) if desc else raw_bucket

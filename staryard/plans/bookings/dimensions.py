@@ -71,12 +71,6 @@ DIMENSIONS = {
 }
 
 
-def build_booking_dimension(name: str, staging: DataFrame, clock: RunClock) -> DataFrame:
-    """Build one of the five dimensions from its staging view."""
-    spec, _ = DIMENSIONS[name]
-    return build_dimension(staging, spec, clock)
-
-
 def build_booking_dimensions(staging: dict[str, DataFrame], clock: RunClock) -> dict[str, DataFrame]:
     """All five dimensions from the staging views, keyed by dimension name."""
     return {name: build_dimension(staging[view], spec, clock) for name, (spec, view) in DIMENSIONS.items()}

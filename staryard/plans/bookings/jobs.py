@@ -16,7 +16,6 @@ from staryard.operators.incremental import watermark_frame
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS, FLIGHT_FACT, HOTEL_FACT
 from staryard.plans.bookings.staging import STAGING, publish_staging_view
 from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
-from staryard.sources.raw import read_source_tables
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None, label: str) -> BookingWarehouse:
@@ -31,7 +30,7 @@ def _staging_job(view: str):
         return publish_staging_view(spark, view, [f"{source_dir.rstrip('/')}/{table}.parquet"])
 
     job.__name__ = view
-    job.__doc__ = f"Publish ``{view}``: the fixed column list over raw ``{table}``, as a session view."
+    job.__doc__ = f"Publish ``{view}``: the fixed column list over raw ``{table}``, as a catalog view."
     return job
 
 
@@ -126,8 +125,3 @@ SELECT 'fct_hotel_bookings', max(check_in_date),
        coalesce(CAST(max(check_in_date) - INTERVAL 3 DAY AS DATE), DATE '1900-01-01')
 FROM hotel_bookings
 """
-
-
-def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The seven source tables, read with their declared schemas."""
-    return read_source_tables(spark, source_dir)

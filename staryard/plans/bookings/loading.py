@@ -20,10 +20,10 @@ from staryard.plans.bookings.warehouse import BookingWarehouse
 from staryard.session import run_concurrently
 from staryard.sources.csv import csv_scan, csv_sink
 from staryard.sources.jdbc import db_table_scan
-from staryard.sources.raw import SCHEMAS, TABLES, read_source_tables
+from staryard.sources.raw import SCHEMAS, TABLES, column_schema, read_source_tables
 from staryard.sources.snapshot import extract_snapshot as extract_tables
 from staryard.sources.snapshot import load_snapshot as load_tables
-from staryard.sources.snapshot import truncate_tables
+from staryard.sources.snapshot import seed_load, truncate_tables
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None, label: str) -> BookingWarehouse:
@@ -120,15 +120,18 @@ CSV_ROUND_TRIP_SQL = _per_table_sql("count(*) AS rows_in, count(*) AS rows_out,
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``extract`` or ``load`` on its own: python -m staryard.plans.bookings.loading extract ..."""
+    """One loading step on its own: python -m staryard.plans.bookings.loading extract ..."""
     from pyspark.sql import SparkSession
 
-    parser = argparse.ArgumentParser(description="Extract source tables to CSV, or load the CSV into raw tables.")
-    parser.add_argument("step", choices=["extract", "load", "append"])
+    parser = argparse.ArgumentParser(description="Extract source tables to CSV, load the CSV into raw tables, or load a seed file.")
+    parser.add_argument("step", choices=["extract", "load", "append", "seed"])
     parser.add_argument("--source", help="folder with the seven source tables as Parquet (extract)")
     parser.add_argument("--jdbc-url", help="database with the seven source tables (extract, instead of --source)")
     parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE",
                         help="connection option such as user=reader; may repeat")
+    parser.add_argument("--seed-file", help="headed CSV file with static rows (seed)")
+    parser.add_argument("--seed-name", help="name of the seed table (seed)")
+    parser.add_argument("--seed-columns", help="its columns, such as 'code string, rate double' (seed)")
     parser.add_argument("--warehouse", required=True, help="warehouse root folder")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
@@ -138,6 +141,10 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("extract needs --source or --jdbc-url")
         options = dict(option.split("=", 1) for option in args.jdbc_option)
         report = run_extract(spark, args.source or database_tables(spark, args.jdbc_url, options), wh)
+    elif args.step == "seed":
+        if not (args.seed_file and args.seed_name and args.seed_columns):
+            parser.error("seed needs --seed-file, --seed-name and --seed-columns")
+        report = seed_load(spark, args.seed_file, column_schema(args.seed_columns), wh.seed(args.seed_name))
     else:
         report = run_load(spark, wh, "replace" if args.step == "load" else "append")
     report.show(truncate=False)

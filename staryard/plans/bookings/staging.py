@@ -41,12 +41,13 @@ def staging_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Publish ``sql`` as a session view called ``name`` and return it.
+    """Publish ``sql`` as a view called ``name`` in the session's current database and return it.
 
     The view keeps the SQL text, so every later query re-resolves it against the current
-    data instead of a snapshot taken when the view was made.
+    data instead of a snapshot taken when the view was made. All sessions of the
+    application see it; with a metastore, so do other applications.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {sql}")
     return spark.table(name)
 
 
@@ -55,10 +56,3 @@ def publish_staging_view(spark: SparkSession, view: str, locations: list[str], f
     cols = ", ".join(f"`{c}`" for c in STAGING[view][1])
     selects = [f"SELECT {cols} FROM {fmt}.`{loc.replace('`', '``')}`" for loc in locations]
     return materialize_view(spark, view, " UNION ALL ".join(selects))
-
-
-def publish_staging_views(spark: SparkSession, raw_locations: dict[str, list[str]],
-                          fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Publish all seven staging views; ``raw_locations`` maps raw table -> its folders."""
-    return {view: publish_staging_view(spark, view, raw_locations[table], fmt)
-            for view, (table, _) in STAGING.items()}

@@ -5,7 +5,7 @@ A warehouse is a root folder on a file system every executor can reach::
     root/raw/<table>            raw copies of the seven source tables (stored tables)
     root/marts/<dim or fact>    dimensions, calendars and facts (stored tables)
 
-Facts are partitioned by the month of their business date. Staging views are session
+Facts are partitioned by the month of their business date. Staging views are catalog
 views over the raw tables. ``SourceModels`` builds the same models lazily straight from
 a folder of source Parquet files, for jobs that need no stored state.
 """
@@ -89,9 +89,12 @@ class BookingWarehouse:
     def read_raw(self) -> dict[str, DataFrame]:
         return {name: self.raw_table(name).read() for name in TABLES}
 
+    def seed(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/seeds/{name}")
+
     # ------------------------------------------------------------------ steps
     def publish_raw_views(self) -> None:
-        """Point the session views ``raw_<table>`` at the raw tables' current versions.
+        """Point the catalog views ``raw_<table>`` at the raw tables' current versions.
 
         Loads call this after publishing, so views defined over these names (the
         staging views) always read the latest load.
@@ -102,7 +105,8 @@ class BookingWarehouse:
             if m is None:
                 raise FileNotFoundError(f"raw table {table} has not been loaded")
             if not m.parts:
-                self.spark.createDataFrame([], m.schema).createOrReplaceTempView(f"raw_{table}")
+                nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in m.schema)
+                materialize_view(self.spark, f"raw_{table}", f"SELECT {nothing} WHERE false")
                 continue
             # One path pattern reads the folders of all appended loads in one scan.
             loads = ",".join(folder.removeprefix("data/") for folder in m.folders())

@@ -11,6 +11,7 @@ from staryard.functions.clock import RunClock
 from staryard.operators.incremental import merge_into
 from staryard.operators.quality import DataQualityError
 from staryard.operators.reconcile import reconcile
+from staryard.plans.bookings import loading
 from staryard.plans.bookings.analytics import flights
 from staryard.plans.bookings.checks import REPORT_TABLE, check_warehouse
 from staryard.plans.bookings.daily_run import run_daily
@@ -76,6 +77,25 @@ def test_one_column_csv_keeps_nulls(spark, scratch_dir):
     assert sorted([r.v for r in csv_scan(spark, f"{scratch_dir}/one", frame.schema).collect()], key=str) == ["", None, "a"]
 
 
+def test_seed_file_becomes_a_table(spark, scratch_dir):
+    with open(f"{scratch_dir}/rates.csv", "w", encoding="utf-8") as file:
+        file.write('code,rate\nA,1.5\n"",\n')
+    assert loading.main(["seed", "--warehouse", f"{scratch_dir}/wh", "--seed-file", f"{scratch_dir}/rates.csv",
+                         "--seed-name", "rates", "--seed-columns", "code string, rate double"]) == 0
+    assert {tuple(r) for r in BookingWarehouse(spark, f"{scratch_dir}/wh").seed("rates").read().collect()} == {("A", 1.5), ("", None)}
+
+
+def test_other_sessions_read_the_staging_views(spark, sf_small, scratch_dir):
+    wh = BookingWarehouse(spark, f"{scratch_dir}/wh")
+    loading.run_extract(spark, sf_small, wh)
+    loading.run_load(spark, wh)
+    expected = wh.publish_staging()["stg_customers"].count()
+    assert spark.newSession().table("stg_customers").count() == expected > 0
+    wh.raw_table("customers").truncate()
+    wh.publish_raw_views()
+    assert spark.newSession().table("stg_customers").count() == 0
+
+
 def test_reconcile_finds_each_difference(spark):
     old = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "k string, v int")
     new = spark.createDataFrame([("a", 1), ("b", 3), ("d", 4)], "k string, v int")
