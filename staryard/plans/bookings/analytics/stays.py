@@ -1,4 +1,4 @@
-"""Hotel analytics: occupancy by night and month, stay lengths and breakfast uptake.
+"""Hotel analytics: occupancy by night and month, stay lengths, breakfast uptake and rates by city.
 
 A stay occupies each night from check-in up to the day before check-out. Monthly room
 nights are computed per (stay, month) overlap, so a stay spanning years adds one row per
@@ -7,11 +7,12 @@ month rather than one per night; daily occupancy is inherently one row per night
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.functions.times import days_between
 from staryard.plans.bookings.analytics.common import distinct_rows, double_ratio, month_of, year_of
+from staryard.sources.raw import read_parquet_table
 
 
 def _stays(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,3 +110,44 @@ SELECT CAST(year(check_in_date) AS INTEGER) AS year, CAST(month(check_in_date) A
          AS breakfast_share
 FROM (SELECT DISTINCT * FROM hotel_bookings) WHERE check_in_date IS NOT NULL GROUP BY ALL
 """
+
+
+def _hotel_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City and country of each hotel; NULL where its rows disagree or one lacks the value."""
+
+    def agreed(c: str) -> Column:
+        same = (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
+        return F.when(same, F.min(c)).alias(c)
+    return (read_parquet_table(spark, source_dir, "hotel").where("hotel_id is not null")
+            .groupBy("hotel_id").agg(agreed("country"), agreed("city")))
+
+
+def hotel_city_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays, room-nights and average nightly rate per hotel city and check-in month.
+
+    Stays are summed per hotel and month before the cities are looked up, so the join
+    carries no single bookings.
+    """
+    stays = _stays(spark, source_dir).where("price is not null and check_out_date > check_in_date")
+    monthly = stays.groupBy("hotel_id", year_of("check_in_date").alias("year"), month_of("check_in_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("price").alias("revenue"),
+        F.sum(days_between(F.col("check_in_date"), F.col("check_out_date"))).alias("room_nights"))
+    return (monthly.join(_hotel_places(spark, source_dir), "hotel_id", "left")
+            .groupBy("country", "city", "year", "month").agg(
+                F.sum("stays").alias("stays"), F.count("hotel_id").alias("hotels"), F.sum("room_nights").alias("room_nights"),
+                F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+            .withColumn("avg_nightly_rate", double_ratio(F.col("revenue"), F.col("room_nights"))))
+
+
+HOTEL_CITY_RATES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM hotel_bookings WHERE price IS NOT NULL AND check_out_date > check_in_date),
+h AS (SELECT hotel_id,
+             CASE WHEN count(*) = count(city) AND count(DISTINCT city) = 1 THEN any_value(city) END AS city,
+             CASE WHEN count(*) = count(country) AND count(DISTINCT country) = 1 THEN any_value(country) END AS country
+      FROM hotel WHERE hotel_id IS NOT NULL GROUP BY hotel_id)
+SELECT country, city, CAST(year(check_in_date) AS INTEGER) AS year, CAST(month(check_in_date) AS INTEGER) AS month,
+       count(*) AS stays, count(DISTINCT s.hotel_id) AS hotels,
+       CAST(sum(check_out_date - check_in_date) AS BIGINT) AS room_nights, CAST(sum(price) AS DECIMAL(22, 2)) AS revenue,
+       CAST(sum(price) AS DOUBLE) / sum(check_out_date - check_in_date) AS avg_nightly_rate
+FROM s LEFT JOIN h ON s.hotel_id = h.hotel_id GROUP BY ALL
+"""

@@ -10,7 +10,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["airports", "airlines", "aircrafts", "customers", "hotel", "flight_bookings", "hotel_bookings"]
+TABLES = ["airports", "airlines", "aircrafts", "customers", "hotel", "flight_bookings", "hotel_bookings",
+          "flights_day1", "flights_day2"]
 
 
 def duckdb_result(sql: str, source_dir: str) -> pd.DataFrame:

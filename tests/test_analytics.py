@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from staryard.plans.bookings.analytics import customers, flights, network, stays
+from staryard.plans.bookings.analytics import customers, fares, flights, network, stays
 from tests.compare import assert_same
 
 CASES = [
@@ -22,6 +22,9 @@ CASES = [
     (stays.hotel_daily_occupancy, stays.HOTEL_DAILY_OCCUPANCY_SQL),
     (stays.stay_length_distribution, stays.STAY_LENGTH_DISTRIBUTION_SQL),
     (stays.breakfast_uptake_monthly, stays.BREAKFAST_UPTAKE_MONTHLY_SQL),
+    (stays.hotel_city_rates, stays.HOTEL_CITY_RATES_SQL),
+    (fares.fare_outliers, fares.FARE_OUTLIERS_SQL),
+    (fares.booking_changes, fares.BOOKING_CHANGES_SQL),
     (customers.customer_value_rank, customers.CUSTOMER_VALUE_RANK_SQL),
     (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (customers.package_trips_monthly, customers.PACKAGE_TRIPS_MONTHLY_SQL),
