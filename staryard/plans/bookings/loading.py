@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from staryard.plans.bookings.warehouse import BookingWarehouse
 from staryard.session import run_concurrently
 from staryard.sources.csv import csv_scan, csv_sink
-from staryard.sources.jdbc import db_table_scan
-from staryard.sources.raw import SCHEMAS, TABLES, column_schema, read_source_tables
+from staryard.sources.jdbc import balanced_cuts, db_table_scan, rows_per_range
+from staryard.sources.raw import SCHEMAS, TABLES, column_schema, read_parquet_table, read_source_tables
 from staryard.sources.snapshot import extract_snapshot as extract_tables
 from staryard.sources.snapshot import load_snapshot as load_tables
 from staryard.sources.snapshot import seed_load, truncate_tables
@@ -53,6 +53,12 @@ def database_tables(spark: SparkSession, url: str, properties: Mapping[str, str]
             for name in TABLES}
 
 
+def flight_key_ranges(spark: SparkSession, source_dir: str, ranges: int = 8) -> DataFrame:
+    """Key ranges for a parallel database read of the flight bookings, tried on a stored copy."""
+    flights = read_parquet_table(spark, source_dir, "flight_bookings")
+    return rows_per_range(flights, "trip_id", balanced_cuts(flights, "trip_id", ranges))
+
+
 def run_load(spark: SparkSession, wh: BookingWarehouse, mode: str = "replace") -> DataFrame:
     """Load the extracted CSV files into the warehouse's raw tables.
 

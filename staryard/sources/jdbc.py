@@ -9,9 +9,11 @@ repeated. The key bounds come from one small ``min``/``max`` query run by the da
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,17 +22,21 @@ FETCH_ROWS = "10000"
 
 
 def range_predicates(column: str, lower: int, upper: int, partitions: int) -> list[str]:
-    """WHERE clauses that split ``[lower, upper]`` into ``partitions`` disjoint ranges.
+    """WHERE clauses that split ``[lower, upper]`` into ``partitions`` disjoint ranges of equal width."""
+    if partitions < 1:
+        raise ValueError("partitions must be at least 1")
+    span = upper - lower + 1
+    step = max(1, -(-span // partitions))
+    return cut_predicates(column, [lower + i * step for i in range(1, partitions) if lower + i * step <= upper])
+
+
+def cut_predicates(column: str, cuts: Sequence[int]) -> list[str]:
+    """WHERE clauses of the ranges between ascending ``cuts``.
 
     The first range is open below and the last open above, so keys outside the bounds
     (rows added after the bounds were read) still land in exactly one range; the last
     clause selects NULL keys.
     """
-    if partitions < 1:
-        raise ValueError("partitions must be at least 1")
-    span = upper - lower + 1
-    step = max(1, -(-span // partitions))
-    cuts = [lower + i * step for i in range(1, partitions) if lower + i * step <= upper]
     q = f'"{column}"' if not column.startswith('"') else column
     if not cuts:
         preds = [f"{q} IS NOT NULL"]
@@ -42,22 +48,55 @@ def range_predicates(column: str, lower: int, upper: int, partitions: int) -> li
     return preds
 
 
+def balanced_cuts(rows: DataFrame, column: str, ranges: int) -> list[int]:
+    """Ascending keys that cut ``rows`` into at most ``ranges`` ranges of about equally many rows.
+
+    Equal widths fail where keys come in clumps, such as ids with a gap between years. A
+    range holds at most its share of the rows plus those of its own first key. Take the
+    rows of an earlier copy of the table, and pass the cuts to ``db_table_scan``.
+    """
+    if ranges < 1:
+        raise ValueError("ranges must be at least 1")
+    shares = [i / ranges for i in range(1, ranges)]
+    return sorted({int(key) for key in rows.approxQuantile(column, shares, 0.001)}) if shares else []
+
+
+def rows_per_range(rows: DataFrame, column: str, cuts: Sequence[int]) -> DataFrame:
+    """Read each range between ``cuts`` on its own and count its rows; NULL keys belong to the first.
+
+    Columns: ``range_no`` from 1, ``lower_bound`` (included), ``upper_bound`` (excluded), ``rows``.
+    """
+    key, edges = F.col(column), [None, *cuts, None]
+    parts = []
+    for number, (low, high) in enumerate(zip(edges, edges[1:]), 1):
+        inside = F.lit(True) if high is None else key < high
+        inside = inside & (key >= low) if low is not None else inside | key.isNull()
+        parts.append(rows.where(inside).agg(
+            F.lit(number).alias("range_no"), F.lit(low).cast("bigint").alias("lower_bound"),
+            F.lit(high).cast("bigint").alias("upper_bound"), F.count("*").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def db_table_scan(spark: SparkSession, url: str, table: str, partition_column: str, partitions: int,
-                  properties: Mapping[str, str] | None = None, schema: T.StructType | None = None) -> DataFrame:
+                  properties: Mapping[str, str] | None = None, schema: T.StructType | None = None,
+                  cuts: Sequence[int] | None = None) -> DataFrame:
     """Read every row of ``table`` once, in ``partitions`` parallel key ranges.
 
-    ``partition_column`` must be an integer column. ``schema``, when given, casts the
+    ``partition_column`` must be an integer column. ``cuts`` (see ``balanced_cuts``) sets the
+    ranges instead of equal widths; the database is then not asked for its bounds. ``schema``, when given, casts the
     result to the declared column types and order.
     """
     props = {"fetchsize": FETCH_ROWS, **(properties or {})}
-    bounds = (spark.read.format("jdbc").option("url", url)
-              .option("query", f'SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi '
-                               f"FROM {table}")
-              .options(**props).load().first())
-    if bounds is None or bounds[0] is None:
-        preds = ["1 = 1"]
+    if cuts is not None:
+        preds = cut_predicates(partition_column, cuts)
     else:
-        preds = range_predicates(partition_column, int(bounds[0]), int(bounds[1]), partitions)
+        bounds = (spark.read.format("jdbc").option("url", url)
+                  .option("query", f'SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {table}')
+                  .options(**props).load().first())
+        if bounds is None or bounds[0] is None:
+            preds = ["1 = 1"]
+        else:
+            preds = range_predicates(partition_column, int(bounds[0]), int(bounds[1]), partitions)
     df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

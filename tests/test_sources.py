@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staryard.operators.incremental import high_watermark, merge_into, merge_upsert
 from staryard.sources.csv import csv_scan, csv_sink
-from staryard.sources.jdbc import range_predicates
+from staryard.sources.jdbc import balanced_cuts, cut_predicates, range_predicates, rows_per_range
 from staryard.sources.store import StoredTable
 
 
@@ -107,3 +107,25 @@ def test_truncate_keeps_the_schema_and_a_later_append_lands(spark, scratch_dir):
     assert emptied.count() == 0 and emptied.schema == rows.schema
     table.append(rows)
     assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (1, "a")]
+
+
+def test_balanced_ranges_hold_every_row_once(spark):
+    # Two clumps far apart, and one key with a third of all rows.
+    keys = [*range(1000), *range(10**12, 10**12 + 1000), *[500] * 1000]
+    rows = spark.createDataFrame([(k,) for k in keys] + [(None,)], "k bigint")
+    cuts = balanced_cuts(rows, "k", 8)
+    ranges = rows_per_range(rows, "k", cuts).orderBy("range_no").collect()
+    assert len(ranges) == len(cuts) + 1 <= 8
+    assert [r.lower_bound for r in ranges] == [None, *cuts] and [r.upper_bound for r in ranges] == [*cuts, None]
+    for r in ranges:
+        inside = [k for k in keys if (r.lower_bound is None or k >= r.lower_bound) and (r.upper_bound is None or k < r.upper_bound)]
+        assert r.rows == len(inside) + (r.range_no == 1)
+        assert len([k for k in inside if k != 500]) <= len(keys) / 4
+    for key in [0, 499, 500, 999, 10**12, 2 * 10**12]:
+        assert sum(eval(p.replace('"k"', str(key)).replace("IS NOT NULL", "is not None").replace("IS NULL", "is None")
+                        .replace("AND", "and")) for p in cut_predicates("k", cuts)) == 1
+
+
+def test_ranges_of_an_empty_table(spark):
+    rows = spark.createDataFrame([], "k bigint")
+    assert [tuple(r) for r in rows_per_range(rows, "k", balanced_cuts(rows, "k", 8)).collect()] == [(1, None, None, 0)]
