@@ -2,7 +2,7 @@
 
 Three plain patterns find keyword assignments, access keys and long hexadecimal strings.
 On top of them, a small lexer reads name-literal pairs as they stand in source code and
-configuration files, follows names that stand for literals given elsewhere in the text, and
+configuration files, with or without quotes, follows names that stand for literals given elsewhere in the text, and
 scores each literal by how sensitive the name is that receives it.
 """
 
@@ -31,9 +31,15 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _SEPARATOR = re.compile(r"=>|:=|[:=]")
 _NAME_END = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)
 _TERM = re.compile(r"""[ \t]{0,8}(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII)
+_BLANKS = re.compile(r"[ \t]*")
 _PLUS = re.compile(r"[ \t]{0,8}\+")
+_VALUE_END = re.compile(r"[\s,;]|\Z")
+_CALL = re.compile(r"[A-Za-z_][\w.]*+[(\[]", re.ASCII)
+_CALL_END = re.compile(r"[)\]](?!\w)|[\s,;]|\Z", re.ASCII)
+_NAME_ENDS_VALUE = re.compile(r"""["')\]}.:]*+(?:[\s,;]|\Z)""")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 _PLACEHOLDER = re.compile(r"[$%<{]|(?i:example|changeme|placeholder|your[_-])")
+_PLACEHOLDER_OR_END = re.compile(_PLACEHOLDER.pattern + r"|\Z")
 
 # Entropy from which a value looks fully random.
 ENOUGH_BITS = 32
@@ -73,6 +79,14 @@ class Constant:
         value = text[start:end]
         return cls(Counter(value), " " in value or bool(_PLACEHOLDER.search(value)), (start, end))
 
+    @classmethod
+    def unquoted(cls, text: str, start: int, end: int, placeholder: bool) -> Constant:
+        """A literal without quotes. It can hold further signs, so no more of it is counted than is needed."""
+        size = 64
+        while (value := cls(Counter(text[start:min(end, start + size)]), placeholder, (start, end))).bits < ENOUGH_BITS and start + size < end:
+            size *= 2
+        return value
+
     @classmethod
     def joined(cls, parts: list[Constant]) -> Constant:
         most = max(parts, key=lambda part: part.bits)
@@ -97,32 +111,85 @@ class Constant:
                     yield constant.span
 
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[str | None, int, int]]]]:
-    """Names and the terms assigned to them: literals as (None, start, end), names as (name, start, end)."""
+class Ahead:
+    """Finds the next match of a pattern from a place on; for ascending places, the text is read once."""
+
+    def __init__(self, pattern: re.Pattern, text: str) -> None:
+        self.pattern, self.text, self.asked, self.found = pattern, text, 0, (-1, -1)
+
+    def __call__(self, at: int) -> tuple[int, int]:
+        if not self.asked <= at <= self.found[0]:
+            self.asked, self.found = at, self.pattern.search(self.text, at).span()
+        return self.found
+
+
+class UnquotedValues:
+    """Reads values without quotes, as in environment, YAML, INI and properties files."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.value_end, self.call_end, self.placeholder = (
+            Ahead(pattern, text) for pattern in (_VALUE_END, _CALL_END, _PLACEHOLDER_OR_END))
+
+    def is_call(self, start: int) -> bool:
+        """Whether a call or subscript starts here. A bracket that the line never closes belongs to a plain value."""
+        call = _CALL.match(self.text, start)
+        if not call:
+            return False
+        end = self.call_end(call.end())[0]
+        return end == call.end() or self.text[end:end + 1] not in ("", "\r", "\n")
+
+    def read(self, start: int) -> Constant | None:
+        """The value up to white space, comma, semicolon or line end; None if there is none, or a comparison."""
+        end = self.value_end(start)[0]
+        if end == start or self.text[start] == "=":
+            return None
+        low, high = self.placeholder(start)
+        return Constant.unquoted(self.text, start, end, low < high <= end)
+
+
+def assignments(text: str) -> Iterator[tuple[str, int, list[tuple[str | None, int, int]]]]:
+    """Names, where their values start, and the terms of these: literals as (None, start, end), names as (name, start, end)."""
     for sign in _SEPARATOR.finditer(text):
         name = _NAME_END.search(text, max(0, sign.start() - 140), sign.start())
+        if not name:
+            continue
         at, terms = sign.end(), []
-        while name and (term := _TERM.match(text, at)):
+        start = _BLANKS.match(text, at).end()
+        while term := _TERM.match(text, at):
             group = term.lastindex
             terms.append((term[3] if group == 3 else None, *term.span(group)))
             more = _PLUS.match(text, term.end())
             if not more:
                 break
             at = more.end()
-        if name and terms:
-            yield name[1], terms
+        yield name[1], start, terms
 
 
 def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
     """Literals that reach a sensitive name, directly or through other names: (start, end, name, score)."""
-    constants: dict[str, Constant] = {}
-    for name, terms in assignments(text):
+    constants: dict[str, Constant | None] = {}  # None: assigned, but not from a literal
+    unquoted = UnquotedValues(text)
+    for name, at, terms in assignments(text):
         parts = [Constant.literal(text, start, end) if other is None else constants.get(other) for other, start, end in terms]
         parts = [part for part in parts if part]
-        if not parts:
-            constants.pop(name, None)
+        if parts:
+            value = Constant.joined(parts)
+            if all(other for other, *_ in terms) and not value.score() and not _NAME_ENDS_VALUE.match(text, terms[0][2]):
+                value = unquoted.read(at)  # a plain value that only starts like a known name
+            constants[name] = value
+        elif terms and terms[0][0] in constants:
+            constants[name] = None
+            continue
+        elif unquoted.is_call(at):
+            constants.setdefault(name, None)
+            continue
+        elif value := unquoted.read(at):
+            # A short word after a colon is often no assignment, and hides no constant.
+            if value.score() or name not in constants:
+                constants[name] = value
+        else:
             continue
-        constants[name] = value = Constant.joined(parts)
         score = name_score(name) * value.score()
         if score >= 0.5:
             yield from ((*span, name, score) for span in value.literals())
