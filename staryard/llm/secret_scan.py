@@ -29,10 +29,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _SEPARATOR = re.compile(r"=>|:=|[:=]")
-_NAME_END = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["'\]]{0,2}[ \t]{0,8}$""", re.ASCII)
-_TERM = re.compile(r"""[ \t]{0,8}(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII)
+_NAME_END = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["'\]]{0,2}$""", re.ASCII)
+_TERM = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII)
 _BLANKS = re.compile(r"[ \t]*")
-_PLUS = re.compile(r"[ \t]{0,8}\+")
+_PLUS = re.compile(r"[ \t]*+\+")
 _VALUE_END = re.compile(r"[\s,;]|\Z")
 _CALL = re.compile(r"[A-Za-z_][\w.]*+[(\[]", re.ASCII)
 _CALL_END = re.compile(r"[)\]](?!\w)|[\s,;]|\Z", re.ASCII)
@@ -151,7 +151,10 @@ class UnquotedValues:
 def assignments(text: str) -> Iterator[tuple[str, int, list[tuple[str | None, int, int]]]]:
     """Names, where their values start, and the terms of these: literals as (None, start, end), names as (name, start, end)."""
     for sign in _SEPARATOR.finditer(text):
-        name = _NAME_END.search(text, max(0, sign.start() - 140), sign.start())
+        end = sign.start()
+        while end and text[end - 1] in " \t":
+            end -= 1
+        name = _NAME_END.search(text, max(0, end - 130), end)
         if not name:
             continue
         at, terms = sign.end(), []
