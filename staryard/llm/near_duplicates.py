@@ -32,8 +32,9 @@ SKETCH_BITS = 512
 BAND_ROWS = 6
 # Accepted chance of missing a pair that is exactly at the threshold, in the buckets.
 MISS = 1e-4
-# Estimates within this distance below the threshold still go to confirmation (3.5 standard errors).
-SLACK = 0.08
+# The same for the sketch filter, and for the first pass, whose misses the second pass finds.
+SKETCH_MISS = 1e-5
+FIRST_PASS_MISS = 0.05
 # Neighbours on each side that the first pass compares in a sorted bucket, and links it keeps for each class.
 NEIGHBOURS = 8
 BEST_LINKS = 3
@@ -68,10 +69,20 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(len(samples), -1), axis=1).view(np.int64)
 
 
-def most_flips(similarity: float) -> int:
-    """The largest XOR population count at which the estimated similarity is still reached."""
-    differing = 2 * SAMPLES * (1 - similarity)
-    return math.floor(SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS)))
+def most_flips(similarity: float, miss: float) -> int:
+    """The XOR population count that a pair of this similarity exceeds with a chance of at most ``miss``.
+
+    The number of differing samples is binomial, and each of them flips two random bits.
+    """
+    bits = np.arange(SKETCH_BITS + 1)
+    odd = (bits == 0).astype(float)  # chances of each count after the flips so far
+    chances = np.zeros(SKETCH_BITS + 1)
+    for differing in range(SAMPLES + 1):
+        chances += math.comb(SAMPLES, differing) * (1 - similarity)**differing * similarity**(SAMPLES - differing) * odd
+        for _ in range(2):
+            more, fewer = odd * (SKETCH_BITS - bits) / SKETCH_BITS, odd * bits / SKETCH_BITS
+            odd = np.append(0, more[:-1]) + np.append(fewer[1:], 0)
+    return int(np.argmax(1 - np.cumsum(chances) <= miss))
 
 
 def band_count(threshold: float) -> int:
@@ -120,7 +131,7 @@ def _neighbour_links(flips: int) -> Callable:
             for step in range(1, NEIGHBOURS + 1):
                 later = np.arange(max(step, known), len(bucket))
                 later = later[bucket[later] == bucket[later - step]]
-                apart = np.bitwise_count(sketch[later] ^ sketch[later - step]).sum(axis=1, dtype=np.int32)
+                apart = np.bitwise_count((sketch[later] ^ sketch[later - step]).view(np.uint64)).sum(axis=1, dtype=np.int32)
                 close = apart <= flips
                 yield pa.record_batch([ids.take(pa.array(later[close])), ids.take(pa.array(later[close] - step)),
                                        pa.array(apart[close])], names=["a", "b", "apart"])
@@ -203,7 +214,7 @@ def _best_links(members: DataFrame, threshold: float) -> DataFrame:
     """For each class, its most similar neighbours over all its sorted buckets."""
     placed = members.withColumn("place", F.xxhash64("set_id"))
     near = (placed.repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place")
-            .mapInArrow(_neighbour_links(most_flips(threshold - SLACK / 2)), "a binary, b binary, apart int"))
+            .mapInArrow(_neighbour_links(most_flips(threshold, FIRST_PASS_MISS)), "a binary, b binary, apart int"))
     both = near.union(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "apart")).distinct()
     order = Window.partitionBy("a").orderBy("apart", "b")
     return (both.withColumn("place", F.row_number().over(order)).where(F.col("place") <= BEST_LINKS)
@@ -230,7 +241,7 @@ def _links_across(members: DataFrame, roots: DataFrame, threshold: float) -> Dat
     fits = ((F.col("one.root") != F.col("other.root"))
             & ((F.col("other.root") == F.col("other.main")) | (F.col("one.set_id") < F.col("other.set_id")))
             & (F.least("one.n_shingles", "other.n_shingles") >= threshold * F.greatest("one.n_shingles", "other.n_shingles"))
-            & (flips <= most_flips(threshold - SLACK))
+            & (flips <= most_flips(threshold, SKETCH_MISS))
             & (F.array_position(F.zip_with("one.buckets", "other.buckets", lambda a, b: a == b), True) == F.col("one.band") + 1))
     return (one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & fits)
             .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
