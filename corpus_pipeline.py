@@ -19,6 +19,10 @@ from staryard.llm.packing import pack_sequences
 from staryard.llm.queries import TOKENIZER
 from staryard.llm.scratch import staged
 
+# Words of a benchmark passage, and what a word is: a run of ASCII letters, digits and anything outside ASCII.
+PASSAGE_WORDS = 10
+WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+
 
 def _same_document() -> Column:
     """Joins documents with decisions on them: same id and same text."""
@@ -55,8 +59,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of the benchmark."""
-    found = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Drop documents that contain PASSAGE_WORDS consecutive words of a benchmark item.
+
+    Shorter items drop nothing: a short answer of common words also stands in many clean documents.
+    """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(F.regexp_count("text", F.lit(WORD)) >= PASSAGE_WORDS)
+    found = benchmark_overlap(docs, items, window=PASSAGE_WORDS)
     return docs.join(_keys(found.where("n_hit > 0")), _same_document(), "left_anti")
 
 
