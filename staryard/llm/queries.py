@@ -17,6 +17,7 @@ from staryard.llm.language_id import identify_languages
 from staryard.llm.line_dedup import dedup_lines
 from staryard.llm.near_duplicates import near_duplicates
 from staryard.llm.packing import pack_sequences
+from staryard.llm.piece_encoding import decode_pieces, encode_pieces, little_endian
 from staryard.llm.quality import quality_scores
 from staryard.llm.secret_scan import secret_spans
 from staryard.llm.topk_search import nearest_vectors
@@ -24,6 +25,7 @@ from staryard.llm.toxicity import toxicity_scores
 from staryard.llm.url_filter import filter_urls
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # Host, path and verdict of the site rules.
 SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -121,3 +123,12 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """All documents as pieces of training sequences of 2048 tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_sequences(_table(spark, sf_dir, "documents"), os.path.join(folder, TOKENIZER))
+
+
+def piece_round_trips(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document in SentencePiece ids and back: digests of the ids and of the decoded text."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    ids = F.col("ids")
+    return encode_pieces(_table(spark, sf_dir, "documents"), model).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(little_endian()(ids), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces(model)(ids), 256).alias("decoded_sha256"))
