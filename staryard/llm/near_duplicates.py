@@ -140,6 +140,15 @@ def _neighbour_links(flips: int) -> Callable:
     return link
 
 
+def _shingler(size: int) -> Callable:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                sets = pa.array([shingles.view(np.int64) for shingles in shingle_sets(part.column("text"), size)], pa.list_(pa.int64()))
+                yield pa.record_batch([part.column("set_id"), sets], names=["set_id", "shingles"])
+    return shingle
+
+
 def _confirmer(size: int, threshold: Fraction) -> Callable:
     """Keep the pairs whose full shingle sets reach the threshold, in whole numbers."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +190,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = _candidate_texts(rows, sets, members)
 
     links = staged(_confirmed(_best_links(members, threshold), texts, shingle_words, ratio), "links")
-    links = links.union(_confirmed(_links_across(members, connected_components(links), threshold), texts,
-                                   shingle_words, ratio))
+    across = _links_across(members, connected_components(links), texts, shingle_words, ratio)
+    links = links.union(_confirmed(across, texts, shingle_words, ratio))
     roots = connected_components(links)
     grouped = (sets.select("set_id", "source").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")))
@@ -221,31 +230,69 @@ def _best_links(members: DataFrame, threshold: float) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _links_across(members: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs of a bucket whose classes are in different components.
+def _links_across(members: DataFrame, roots: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Candidate pairs whose classes share a bucket but are in different components.
 
-    The most frequent component of each bucket is left out on one side of the join: two
-    of its classes are connected already. A pair that shares several buckets comes from the
-    first of them.
+    Buckets with the same most frequent component form a cluster. Its classes are described by
+    their differences from its majority, the shingles that more than half of them hold. With
+    d(x) differences and c = (1 - threshold) / (1 + threshold), let q(x) = d(x) - c * |x|. Then x and y
+    are linked exactly when q(x) + q(y) <= 2 * (differences they share), so:
+
+    * where q(x) + q(y) <= 0, both are linked to the class of least q, and a pair with that one does;
+    * otherwise they share a difference. The number they need to share says how many of the
+      one with the smaller q can be left out, and the most frequent ones are.
+
+    Many copies that differ in places of their own thus give few pairs, and no link is lost.
     """
-    known = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "root", F.coalesce("root", "set_id"))
-    known = staged(known, "known")
+    known = staged(members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "root", F.coalesce("root", "set_id")), "known")
     main = (known.groupBy("bucket", "root").agg(F.count("*").alias("size"))
-            .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("parts"))
-            .where("parts > 1").select("bucket", "main"))
-    marked = known.join(main, "bucket")
-    one, other = marked.where("root != main").alias("one"), marked.alias("other")
-    flips = sum((F.bit_count(F.col(f"one.s{k}").bitwiseXOR(F.col(f"other.s{k}"))) for k in range(1, SKETCH_BITS // 64)),
-                F.bit_count(F.col("one.s0").bitwiseXOR(F.col("other.s0"))))
-    fits = ((F.col("one.root") != F.col("other.root"))
-            & ((F.col("other.root") == F.col("other.main")) | (F.col("one.set_id") < F.col("other.set_id")))
-            & (F.least("one.n_shingles", "other.n_shingles") >= threshold * F.greatest("one.n_shingles", "other.n_shingles"))
-            & (flips <= most_flips(threshold, SKETCH_MISS))
-            & (F.array_position(F.zip_with("one.buckets", "other.buckets", lambda a, b: a == b), True) == F.col("one.band") + 1))
-    return (one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & fits)
-            .select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b"))
-            .distinct())
+            .groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("cluster"), F.count("*").alias("parts"))
+            .where("parts > 1").select("bucket", "cluster"))
+    sketch = [f"s{k}" for k in range(SKETCH_BITS // 64)]
+    marked = staged(known.join(main, "bucket").groupBy("cluster", "set_id").agg(
+        *[F.first(name).alias(name) for name in ("root", "n_shingles", *sketch)]), "clusters")
+
+    shingles = (texts.join(marked.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "text")
+                .mapInArrow(_shingler(size), "set_id binary, shingles array<long>"))
+    held = staged(marked.select("cluster", "set_id").join(shingles, "set_id"), "shingles")
+    sizes = held.groupBy("cluster").agg(F.count("*").alias("classes"))
+    majority = (held.select("cluster", F.explode("shingles").alias("shingle")).groupBy("cluster", "shingle").agg(F.count("*").alias("holders"))
+                .join(sizes, "cluster").where("2 * holders > classes").groupBy("cluster").agg(F.collect_list("shingle").alias("majority")))
+    usual = F.coalesce("majority", F.array().cast("array<long>"))
+    weight, share = threshold.denominator + threshold.numerator, threshold.denominator - threshold.numerator
+    apart = staged(
+        held.join(majority, "cluster", "left")
+        .select("cluster", "set_id", F.concat(F.array_except("shingles", usual), F.array_except(usual, "shingles")).alias("apart"),
+                F.size("shingles").alias("held"))
+        .withColumn("q", F.size("apart").cast("long") * weight - F.col("held") * share), "differences")
+    nearest = apart.groupBy("cluster").agg(F.min(F.struct("q", "set_id")).alias("least"))
+
+    # What a pair must share, seen from the smaller q, if the other class isn't linked to the one of least q.
+    least = F.col("least.q")
+    shared = F.when(F.col("q") > -least, F.ceil(F.col("q") / weight)).otherwise(F.floor((F.col("q") - least) / (2 * weight)) + 1)
+    differences = staged(
+        apart.join(nearest, "cluster").select("cluster", "set_id", "q", (F.size("apart") - shared + 1).alias("needed"),
+                                              (F.col("q") > -least).alias("far"), F.explode("apart").alias("shingle")), "exploded")
+    rare = differences.groupBy("cluster", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = Window.partitionBy("cluster", "set_id").orderBy("holders", "shingle")
+    alone = differences.groupBy("cluster", "set_id").agg(F.count("*").alias("all"))
+    common = differences.join(rare, ["cluster", "shingle"])
+    places = common.withColumn("place", F.row_number().over(order)).withColumn("common", F.count("*").over(order.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)))
+    first = places.join(alone, ["cluster", "set_id"]).where(F.col("all") - F.col("common") + F.col("place") <= F.col("needed"))
+    pairs = (first.select("cluster", "shingle", F.col("set_id").alias("a"), F.col("q").alias("q_a"))
+             .join(common.where("far").select("cluster", "shingle", F.col("set_id").alias("b"), F.col("q").alias("q_b")), ["cluster", "shingle"])
+             .where("a != b and q_a <= q_b").select("cluster", "a", "b"))
+    direct = (apart.join(nearest, "cluster").where((F.col("q") + least <= 0) & (F.col("set_id") != F.col("least.set_id")))
+              .select("cluster", F.col("set_id").alias("a"), F.col("least.set_id").alias("b")))
+
+    def described(side: str) -> DataFrame:
+        return marked.select("cluster", F.col("set_id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in ("root", *sketch)])
+    flips = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in sketch), F.lit(0))
+    return (pairs.union(direct).distinct().join(described("a"), ["cluster", "a"]).join(described("b"), ["cluster", "b"])
+            .where((F.col("root_a") != F.col("root_b")) & (flips <= most_flips(float(threshold), SKETCH_MISS)))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
