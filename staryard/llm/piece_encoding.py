@@ -258,12 +258,19 @@ def encode_pieces(documents: DataFrame, model_path: str, id_column: str = "doc_i
     return rows.mapInArrow(_encoder(model_path, add_ends), f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>")
 
 
+def _rows(lists: pa.Array) -> Iterator[np.ndarray | None]:
+    """The rows of a list column, one at a time, without copying them."""
+    edges, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    for known, low, high in zip(lists.is_valid().to_pylist(), edges[:-1].tolist(), edges[1:].tolist()):
+        yield values[low:high] if known else None
+
+
 def decode_pieces(model_path: str) -> Callable:
     """A column function that turns lists of ids back into text; a NULL list gives NULL."""
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         coder = load_coder(model_path)
-        return pa.array([None if row is None else coder.decode(row) for row in ids.to_pylist()], pa.string())
+        return pa.array((None if row is None else coder.decode(row.tolist()) for row in _rows(ids)), pa.string())
     return decode
 
 
@@ -271,5 +278,5 @@ def little_endian() -> Callable:
     """A column function that writes lists of ids as bytes: 32-bit numbers, lowest byte first."""
     @F.arrow_udf("binary")
     def write(ids: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else np.array(row, dtype="<u4").tobytes() for row in ids.to_pylist()], pa.binary())
+        return pa.array((None if row is None else row.astype("<u4").tobytes() for row in _rows(ids)), pa.binary())
     return write
