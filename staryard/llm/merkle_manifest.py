@@ -69,22 +69,23 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 def _levels(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """All levels of the trees, from the leaves up, with siblings; and the root of each tree."""
-    levels, nodes, roots = [], leaves, []
-    while True:
-        roots.append(nodes.where("size = 1").select("tree", "digest"))
-        widest = nodes.agg(F.max("size")).first()[0] or 0
-        if widest <= 1:
-            return levels, reduce(DataFrame.union, roots)
+    levels, nodes, roots = [], leaves, [leaves.where("size = 1").select("tree", "digest")]
+    widest = leaves.agg(F.max("size")).first()[0] or 0
+    while widest > 1:
+        widest = -(-widest // arity)
         levels.append(staged(_with_siblings(nodes.where("size > 1"), arity), "level"))
         nodes = levels[-1].where(F.col("place") % arity == 0).select(
             "tree", F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("size") / arity).alias("size"),
             F.unhex(parent_digest(F.col("before"), _hex(F.col("digest")), F.col("after"))).alias("digest"))
+        roots.append(nodes.where("size = 1").select("tree", "digest"))
+    return levels, reduce(DataFrame.union, roots)
 
 
 def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
     """Lead what is known of each tree's root (``tops``: tree, known, proof) down to the leaves.
 
-    A tree's root meets its ``tops`` row at the level where it stands alone.
+    A tree's root meets its ``tops`` row at the level where it stands alone. Each level is stored,
+    so that no plan grows with the height of the trees.
     """
     above = None
     for level in reversed(levels):
@@ -94,7 +95,8 @@ def _proofs(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
         above = ends if above is None else above.union(ends)
         own = F.array(F.struct("before", "after"))
         found = parent.join(above, ["tree", "parent"]).withColumn("proof", F.concat(own, "rest"))
-        above = found.select("tree", F.col("place").alias("parent"), "known", F.col("proof").alias("rest"))
+        if level is not levels[0]:
+            above = staged(found.select("tree", F.col("place").alias("parent"), "known", F.col("proof").alias("rest")), "proofs")
     return found
 
 
