@@ -34,7 +34,7 @@ def time_of_day(c: Column, name: str = "time") -> Column:
 
 def as_date(c: Column, name: str = "date") -> Column:
     """Read a date or ISO ``YYYY-MM-DD`` text as a date; bad text fails the job."""
-    parsed = F.try_to_date(c.cast("string"), F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c.cast("string"), "yyyy-MM-dd")
     return (F.when(c.isNull(), F.lit(None).cast("date"))
             .when(parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit(f"invalid {name}: '"), c.cast("string"), F.lit("'")))

@@ -154,7 +154,7 @@ def store_report(wh: BookingWarehouse, tables: dict[str, DataFrame]) -> DataFram
 
 
 def check_warehouse(wh: BookingWarehouse) -> DataFrame:
-    """Check a warehouse as it stands: store the report, then raise RuntimeError if a check failed.
+    """Check a warehouse as it stands: store the report, then raise DataQualityError if a check failed.
 
     Nothing is rebuilt, and no stored table but the report changes.
     """
@@ -164,9 +164,14 @@ def check_warehouse(wh: BookingWarehouse) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The stored report of all 71 checks over one run's models, one row each."""
+    """The stored report of all 71 checks over one run's models, one row each.
+
+    If a check fails, DataQualityError is raised once the report is stored.
+    """
     wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "suite")
-    return store_report(wh, published_tables(spark, source_dir))
+    report = store_report(wh, published_tables(spark, source_dir))
+    enforce(report.collect())
+    return report
 
 
 def _check_sql(check: Check, source: str) -> str:

@@ -21,71 +21,63 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.functions.clock import RunClock
-from staryard.operators.quality import enforce
-from staryard.plans.bookings.checks import store_report
+from staryard.operators.quality import DataQualityError, enforce
+from staryard.plans.bookings.checks import check_warehouse, store_report
 from staryard.plans.bookings.dimensions import DIMENSIONS
 from staryard.plans.bookings.facts import FACTS
 from staryard.plans.bookings.loading import run_extract, run_load
 from staryard.plans.bookings.warehouse import CALENDARS, BookingWarehouse
 from staryard.session import build_session
-from staryard.sources.raw import TABLES
 
 PUBLISHED = list(DIMENSIONS) + list(CALENDARS) + list(FACTS)
 
 
-@dataclass
-class DailyRunResult:
-    tables: DataFrame
-    report: DataFrame
-    failed_checks: int
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``rows`` of each table."""
     return reduce(DataFrame.unionByName, [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
                                           for name, df in tables.items()])
 
 
+def published_rows(wh: BookingWarehouse) -> DataFrame:
+    """The row counts of the published dimensions, calendars and facts."""
+    return row_counts({name: wh.read_mart(name) for name in PUBLISHED})
+
+
 def run_daily(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: BookingWarehouse,
-              clock: RunClock | None = None, full_refresh: bool = False, keep_versions: int = 2) -> DailyRunResult:
-    """Refresh the warehouse once from the source tables and check it.
+              clock: RunClock | None = None, full_refresh: bool = False, keep_versions: int = 2) -> DataFrame:
+    """Refresh the warehouse once from the source tables and check it; returns the published row counts.
 
     ``source`` is a folder of Parquet tables, or the seven tables themselves. Of the table
-    versions that this process wrote, the last ``keep_versions`` stay.
+    versions that this process wrote, the last ``keep_versions`` stay. If a check fails,
+    DataQualityError is raised once everything is published and the report is stored.
     """
     run_extract(spark, source, wh)
     run_load(spark, wh, "replace")
-    tables = wh.run_models(clock or RunClock(), full_refresh)
-    report = store_report(wh, tables)
-    failed = report.where(~F.col("passed")).count()
+    report = store_report(wh, wh.run_models(clock or RunClock(), full_refresh))
     wh.drop_superseded(keep_versions)
-    return DailyRunResult(row_counts({name: tables[name] for name in PUBLISHED}), report, failed)
+    enforce(report.collect())
+    return published_rows(wh)
 
 
-def transform_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run only the models on loaded raw tables; returns the rows of the 14 models.
+def transform_run(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Run only the models on the raw tables of a warehouse; returns the rows of the 14 models.
 
-    A warehouse without raw tables is loaded from ``source_dir`` first.
+    Raises FileNotFoundError if a raw table has not been loaded.
     """
-    wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "transform")
-    if not all(wh.raw_table(name).exists() for name in TABLES):
-        run_extract(spark, source_dir, wh)
-        run_load(spark, wh, "replace")
-    tables = wh.run_models(RunClock())
+    tables = BookingWarehouse(spark, warehouse_dir).run_models(RunClock())
     return row_counts({name: df for name, df in tables.items() if name not in CALENDARS})
 
 
 def elt_daily_run(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the daily refresh into a warehouse and return the published row counts."""
+    """Run the daily refresh into a warehouse and return the published row counts; see ``run_daily``."""
     wh = BookingWarehouse(spark, warehouse_dir) if warehouse_dir else BookingWarehouse.scratch(spark, "daily")
-    return run_daily(spark, source_dir, wh).tables
+    return run_daily(spark, source_dir, wh)
 
 
 # Reference SQL of the published row counts: distinct ids per dimension, the calendar
@@ -120,18 +112,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.only == "models":
         row_counts(wh.run_models(RunClock(), args.full_refresh)).show(50, truncate=False)
         return 0
-    if args.only == "checks":
-        report = store_report(wh, wh.published())
-    else:
-        result = run_daily(spark, args.source, wh, full_refresh=args.full_refresh)
-        result.tables.show(truncate=False)
-        report = result.report
+    failed = False
     try:
-        enforce(report.collect())
-    except RuntimeError as err:
-        print(err, file=sys.stderr)
-        return 1
-    return 0
+        if args.only == "checks":
+            check_warehouse(wh)
+        else:
+            run_daily(spark, args.source, wh, full_refresh=args.full_refresh)
+    except DataQualityError as failure:
+        print(failure, file=sys.stderr)
+        failed = True
+    published_rows(wh).show(truncate=False)
+    return int(failed)
 
 
 if __name__ == "__main__":

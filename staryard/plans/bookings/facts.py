@@ -4,9 +4,9 @@ A fact row is one booking at its grain: a trip's departure (trip, date, time) fo
 and a trip's check-in (trip, date) for stays. Seats or rooms of one party at the same
 grain collapse into one row. Rows are cast first, looked up against the dimensions and
 calendars, and then deduplicated; the surviving row of a group is the smallest by the
-fact's own visible columns (ascending, NULLs last). Choosing by visible columns means a
-fact kept current batch by batch (incremental merge or a stream) picks exactly the row a
-full rebuild picks.
+fact's own visible columns (ascending, NULLs last). Choosing by visible columns means an
+incremental merge picks exactly the row a full rebuild picks. A stream keeps the row that
+arrives first.
 
 The surrogate key of a fact hashes its grain plus one more column (the flight number,
 the check-out date), so a later change of that column gives a new key and the old row

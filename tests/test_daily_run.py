@@ -4,33 +4,32 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from staryard.operators.quality import DataQualityError
 from staryard.operators.reconcile import reconcile
-from staryard.plans.bookings.daily_run import run_daily
+from staryard.plans.bookings.checks import REPORT_TABLE
+from staryard.plans.bookings.daily_run import published_rows, run_daily
 from staryard.plans.bookings.facts import FACTS
 from staryard.plans.bookings.warehouse import BookingWarehouse
 
 
 def test_rerun_of_the_same_day_leaves_the_same_warehouse(spark, sf_small, scratch_dir):
     wh = BookingWarehouse(spark, os.path.join(scratch_dir, "wh"))
-    first = run_daily(spark, sf_small, wh)
-    counts1 = {r["table_name"]: r["rows"] for r in first.tables.collect()}
-    snapshot = {name: wh.read_mart(name).collect() for name in FACTS}
-    report1 = sorted((r["table_name"], r["column_name"], r["check_name"], r["failures"])
-                     for r in first.report.collect())
-    assert len(report1) == 71
-    assert counts1["dim_date"] == 4018 and counts1["dim_time"] == 1440
-
-    second = run_daily(spark, sf_small, wh)
-    counts2 = {r["table_name"]: r["rows"] for r in second.tables.collect()}
-    assert counts2 == counts1
+    rows, reports = [], []
+    for _ in range(2):
+        with pytest.raises(DataQualityError):
+            run_daily(spark, sf_small, wh)
+        rows.append({r["table_name"]: r["rows"] for r in published_rows(wh).collect()})
+        reports.append(sorted(map(tuple, wh.read_mart(REPORT_TABLE).collect())))
+        if len(rows) == 1:
+            snapshot = {name: wh.read_mart(name).collect() for name in FACTS}
+    assert rows[0] == rows[1] and rows[0]["dim_date"] == 4018 and rows[0]["dim_time"] == 1440
+    assert reports[0] == reports[1] and len(reports[0]) == 71
     for name, spec in FACTS.items():
         before = spark.createDataFrame(snapshot[name], wh.read_mart(name).schema)
         compare = [c for c in spec.columns if c not in ("created_at", "updated_at", spec.surrogate)]
         assert reconcile(wh.read_mart(name), before, spec.surrogate, compare).count() == 0
-    report2 = sorted((r["table_name"], r["column_name"], r["check_name"], r["failures"])
-                     for r in second.report.collect())
-    assert report2 == report1
-    assert first.failed_checks == second.failed_checks > 0
 
 
 def test_staging_views_follow_later_loads(spark, sf_small, scratch_dir):
