@@ -10,10 +10,12 @@ checkpoint folder so the plan stays short and a lost executor recomputes one rou
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.session import checkpoint_root
+from staryard.session import checkpoint_root, new_scratch_dir
 from staryard.sources.raw import read_parquet_table
 
 
@@ -64,3 +66,49 @@ r(origin, destination, hops) USING KEY (origin, destination) AS (
     AND NOT EXISTS (SELECT 1 FROM recurring.r v WHERE v.origin = r.origin AND v.destination = e.dst))
 SELECT origin, destination, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY ALL
 """
+
+
+# Share of an airport's importance that it passes on; steps worked out in one job, and the
+# largest relative change over them that ends the iteration.
+PASSED_ON = 0.85
+STEPS = 8
+TOLERANCE = 1e-6
+
+
+def importance(links: DataFrame) -> DataFrame:
+    """Rank nodes by what reaches them through other important nodes: columns ``node`` and ``importance``.
+
+    ``links`` has ``src``, ``dst`` and a positive ``weight`` for each pair. A node passes PASSED_ON of its importance
+    on to the nodes it leads to, by weight; one that leads nowhere passes it to all. The rest is
+    spread evenly. All add up to 1.
+
+    What is spread evenly is the same for every node. It is set to 1 here, which makes each step one
+    join and one sum over the links, and the results are scaled to add up to 1 at the end.
+    """
+    spark, folder = links.sparkSession, new_scratch_dir(links.sparkSession, "importance")
+    leaving = links.groupBy("src").agg(F.sum("weight").alias("all"))
+    links.join(leaving, "src").select("src", "dst", (PASSED_ON * F.col("weight") / F.col("all")).alias("share")).write.parquet(f"{folder}/links")
+    shares = spark.read.parquet(f"{folder}/links")
+    base = shares.select(F.col("src").alias("node")).union(shares.select("dst")).distinct().withColumn("value", F.lit(1.0))
+    base.write.parquet(f"{folder}/step=0")
+    base = ranks = spark.read.parquet(f"{folder}/step=0")
+    for step in count(1):
+        later = ranks
+        for _ in range(STEPS):
+            passed = later.join(shares, F.col("node") == F.col("src")).select(F.col("dst").alias("node"), (F.col("value") * F.col("share")).alias("value"))
+            later = base.union(passed).groupBy("node").agg(F.sum("value").alias("value"))
+        later.write.parquet(f"{folder}/step={step}")
+        later = spark.read.parquet(f"{folder}/step={step}")
+        change = later.join(ranks.withColumnRenamed("value", "before"), "node").agg(F.max(F.col("value") / F.col("before") - 1)).first()[0]
+        ranks = later
+        if change is None or change < TOLERANCE:
+            break
+    total = ranks.agg(F.sum("value")).first()[0]
+    return ranks.select("node", (F.col("value") / F.lit(total)).alias("importance"))
+
+
+def airport_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports ranked by the flights that reach them from other important airports."""
+    rows = read_parquet_table(spark, source_dir, "flight_bookings").where("airport_src != airport_dst").distinct()
+    links = rows.groupBy(F.col("airport_src").alias("src"), F.col("airport_dst").alias("dst")).agg(F.count("*").alias("weight"))
+    return importance(links).withColumnRenamed("node", "airport")

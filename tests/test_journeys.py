@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import duckdb
+import numpy as np
+import pytest
 
-from staryard.plans.bookings.analytics import journeys, levels
+from staryard.plans.bookings.analytics import journeys, levels, network
 from tests.compare import assert_same
 
 NOON = dt.datetime(2025, 1, 1, 12)
@@ -64,3 +66,19 @@ def test_earliest_arrival_from_the_busiest_airport(spark, sf_small, sf_odd):
 def test_customers_of_any_months(spark, sf_small, sf_odd):
     for folder in (sf_small, sf_odd):
         assert_same(levels.customers_any_period(spark, folder), levels.CUSTOMERS_ANY_PERIOD_SQL, folder, rel=0.05)
+
+
+def test_importance_solves_its_equation(spark, sf_small):
+    links = {("a", "b"): 3, ("b", "a"): 1, ("b", "c"): 4, ("c", "end"): 2, ("d", "a"): 9, ("a", "c"): 1}
+    frame = spark.createDataFrame([(*pair, weight) for pair, weight in links.items()], "src string, dst string, weight long")
+    found = {r.node: r.importance for r in network.importance(frame).collect()}
+    nodes = sorted({n for pair in links for n in pair})
+    flow = np.zeros((5, 5))
+    for (src, dst), weight in links.items():
+        flow[nodes.index(dst), nodes.index(src)] = weight
+    flow[:, flow.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(5) - 0.85 * flow / flow.sum(axis=0), np.full(5, 0.03))
+    assert [found[n] for n in nodes] == pytest.approx(exact.tolist(), rel=1e-4)
+    assert network.importance(frame.limit(0)).count() == 0
+    airports = network.airport_importance(spark, sf_small).collect()
+    assert sum(r.importance for r in airports) == pytest.approx(1) and len({r.airport for r in airports}) == len(airports)
