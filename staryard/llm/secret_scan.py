@@ -29,8 +29,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _SEPARATOR = re.compile(r"=>|:=|[:=]")
-_NAME_END = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["'\]]{0,2}$""", re.ASCII)
-_TERM = re.compile(r"""[ \t]*+(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII)
+_NAME = re.compile(r"[A-Za-z_].*", re.ASCII)
+_NAME_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
+_TYPE_BEGINS = re.compile(r"[\w.\[|, \t]*", re.ASCII)
+# A quoted literal, perhaps in a bracket, on the next line or with a prefix, or a name. The last group is a name.
+_TERM = re.compile(r"""[ \t]*+(?:(?:[(\[\\][ \t]*+)?(?:\r?\n[ \t]*+)?[bfruBFRU]{0,2}
+    (?:"{3}((?:[^"\\]|\\.|"(?!""))*+)"{3}|'{3}((?:[^'\\]|\\.|'(?!''))*+)'{3}|"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)')
+    |([A-Za-z_][\w.]{0,127})(?![\w(\[]))""", re.ASCII | re.VERBOSE | re.DOTALL)
+_BLOCK = re.compile(r"[ \t]*+[|>][+-]?[ \t]*+\r?\n[ \t]++([^\r\n]+)")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.\-]*+)>([^<>]+)</", re.ASCII)
 _BLANKS = re.compile(r"[ \t]*")
 _PLUS = re.compile(r"[ \t]*+\+")
 _VALUE_END = re.compile(r"[\s,;]|\Z")
@@ -38,8 +45,11 @@ _CALL = re.compile(r"[A-Za-z_][\w.]*+[(\[]", re.ASCII)
 _CALL_END = re.compile(r"[)\]](?!\w)|[\s,;]|\Z", re.ASCII)
 _NAME_ENDS_VALUE = re.compile(r"""["')\]}.:]*+(?:[\s,;]|\Z)""")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
-_PLACEHOLDER = re.compile(r"[$%<{]|(?i:example|changeme|placeholder|your[_-])")
-_PLACEHOLDER_OR_END = re.compile(_PLACEHOLDER.pattern + r"|\Z")
+# Values that are filled in later: as a whole, or in parts that say nothing about the rest.
+_PLACEHOLDER = re.compile(r"\$\w+|\$?\{{1,2}[^{}\r\n]*\}{1,2}|\$\([^()\s]*\)|%\(\w*\)s|%\w+%|<[^<>]*>", re.ASCII)
+_FILLED_IN = re.compile(r"\$?\{{1,2}[^{}\r\n]*\}{1,2}|%\(\w*\)s", re.ASCII)
+_MODEL = re.compile(r"(?i:example|changeme|placeholder|your[_-])")
+_MODEL_OR_END = re.compile(_MODEL.pattern + r"|\Z")
 
 # Entropy from which a value looks fully random.
 ENOUGH_BITS = 32
@@ -77,7 +87,7 @@ class Constant:
     @classmethod
     def literal(cls, text: str, start: int, end: int) -> Constant:
         value = text[start:end]
-        return cls(Counter(value), " " in value or bool(_PLACEHOLDER.search(value)), (start, end))
+        return cls(Counter(_FILLED_IN.sub("", value)), bool(_PLACEHOLDER.fullmatch(value) or _MODEL.search(value)), (start, end))
 
     @classmethod
     def unquoted(cls, text: str, start: int, end: int, placeholder: bool) -> Constant:
@@ -128,8 +138,8 @@ class UnquotedValues:
 
     def __init__(self, text: str) -> None:
         self.text = text
-        self.value_end, self.call_end, self.placeholder = (
-            Ahead(pattern, text) for pattern in (_VALUE_END, _CALL_END, _PLACEHOLDER_OR_END))
+        self.value_end, self.call_end, self.model = (
+            Ahead(pattern, text) for pattern in (_VALUE_END, _CALL_END, _MODEL_OR_END))
 
     def is_call(self, start: int) -> bool:
         """Whether a call or subscript starts here. A bracket that the line never closes belongs to a plain value."""
@@ -144,29 +154,43 @@ class UnquotedValues:
         end = self.value_end(start)[0]
         if end == start or self.text[start] == "=":
             return None
-        low, high = self.placeholder(start)
-        return Constant.unquoted(self.text, start, end, low < high <= end)
+        low, high = self.model(start)
+        whole = _PLACEHOLDER.match(self.text, start, end)
+        return Constant.unquoted(self.text, start, end, low < high <= end or bool(whole and whole.end() == end))
 
 
 def assignments(text: str) -> Iterator[tuple[str, int, list[tuple[str | None, int, int]]]]:
     """Names, where their values start, and the terms of these: literals as (None, start, end), names as (name, start, end)."""
+    before, typed = 0, None  # the end of the last sign, and the name before it if it was a colon
     for sign in _SEPARATOR.finditer(text):
         end = sign.start()
-        while end and text[end - 1] in " \t":
+        while end > before and text[end - 1] in " \t":
             end -= 1
-        name = _NAME_END.search(text, max(0, end - 130), end)
-        if not name:
+        for _ in range(2):
+            end -= end > before and text[end - 1] in "\"']"
+        low = end
+        while low > before and text[low - 1] in _NAME_LETTERS:
+            low -= 1
+        name = _NAME.match(text, low, end) or _NAME.search(text, low, end)
+        known = name and name[0]
+        if name and typed and sign[0] == "=" and _TYPE_BEGINS.fullmatch(text, before, name.start()):
+            known = typed  # name: type = value
+        before, typed = sign.end(), known if sign[0] == ":" else None
+        if not known:
             continue
         at, terms = sign.end(), []
         start = _BLANKS.match(text, at).end()
+        if sign[0] == ":" and (block := _BLOCK.match(text, at)):
+            yield known, block.start(1), [(None, *block.span(1))]
+            continue
         while term := _TERM.match(text, at):
             group = term.lastindex
-            terms.append((term[3] if group == 3 else None, *term.span(group)))
+            terms.append((term[5] if group == 5 else None, *term.span(group)))
             more = _PLUS.match(text, term.end())
             if not more:
                 break
             at = more.end()
-        yield name[1], start, terms
+        yield known, start, terms
 
 
 def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
@@ -196,6 +220,10 @@ def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
         score = name_score(name) * value.score()
         if score >= 0.5:
             yield from ((*span, name, score) for span in value.literals())
+    for element in _ELEMENT.finditer(text):
+        score = name_score(element[1]) * Constant.literal(text, *element.span(2)).score()
+        if score >= 0.5:
+            yield *element.span(2), element[1], score
 
 
 def find_spans(text: str | None) -> list[dict]:
@@ -204,7 +232,7 @@ def find_spans(text: str | None) -> list[dict]:
         return []
     found = [("access", *m.span(), None, 1.0) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), None, 1.0) for m in _HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text:
         found += [("assign", *m.span(), None, 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
         covered = sorted((start, end) for _, start, end, *_ in found)
         lows, reached = [low for low, _ in covered], list(accumulate((high for _, high in covered), max))
