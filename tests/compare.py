@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["airports", "airlines", "aircrafts", "customers", "hotel", "flight_bookings", "hotel_bookings",
-          "flights_day1", "flights_day2", "customers_day2"]
+          "flights_day1", "flights_day2", "customers_day2", "events"]
 
 
 def duckdb_result(sql: str, source_dir: str) -> pd.DataFrame:
