@@ -1,11 +1,14 @@
-"""Fare analytics that compare single bookings: fares far off their route, changes between two days."""
+"""Fares of single bookings: those far off their route, changes between two days, and what a seat should cost."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staryard.plans.bookings.analytics.common import distinct_rows
+from staryard.session import new_scratch_dir
 from staryard.sources.raw import SCHEMAS
 
 FARE_GROUP = ["airport_src", "airport_dst", "travel_class"]
@@ -99,3 +102,57 @@ LEFT JOIN s1 ON s.trip_id = s1.trip_id AND s.departure_date IS NOT DISTINCT FROM
 LEFT JOIN s2 ON s.trip_id = s2.trip_id AND s.departure_date IS NOT DISTINCT FROM s2.departure_date
      AND s.departure_time IS NOT DISTINCT FROM s2.departure_time AND s.seat_number IS NOT DISTINCT FROM s2.seat_number
 """
+
+
+# Past fares are those before this day. A group needs LEAST_FARES of them to have a usual fare of its own.
+QUOTES_FROM = dt.date(2025, 1, 1)
+LEAST_FARES = 10
+BAND_MINUTES = 30
+# What a fare depends on, from the broadest to the finest group.
+FARE_KEYS = ("class", "band", "month")
+
+
+def _with_fare_keys(flights: DataFrame) -> DataFrame:
+    """Add the travel class in one spelling, the band of durations and the month; unknown values are a group of their own."""
+    name = F.trim(F.regexp_replace(F.lower("travel_class"), " class *$", ""))
+    return flights.withColumns({"class": F.coalesce(name, F.lit("")), "month": F.month("departure_date"),
+                                "band": F.coalesce(F.floor(F.col("flight_duration") / BAND_MINUTES), F.lit(-1))})
+
+
+def learn_fares(past: DataFrame) -> DataFrame:
+    """The median fare of every group of FARE_KEYS, and of the broader groups above it.
+
+    ``level`` is the number of keys that a row goes by; the others are NULL. The median keeps fares in another
+    currency from counting for more than their number; fares that aren't above 0 are left out.
+    """
+    level = sum((1 - F.grouping(key).cast("int") for key in FARE_KEYS), F.lit(0))
+    return (_with_fare_keys(past.where("price > 0")).rollup(*FARE_KEYS)
+            .agg(level.alias("level"), F.count("*").alias("fares"), F.percentile_approx("price", 0.5, 1000).cast("double").alias("fare"))
+            .where((F.col("fares") >= LEAST_FARES) | (F.col("level") == 0)))
+
+
+def quote_fares(flights: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``expected_fare``: the fare of the finest group that a flight belongs to and the model knows.
+
+    It doesn't depend on the flight's own price. A model without any fares quotes 1.
+    """
+    found = _with_fare_keys(flights)
+    for level in range(1, len(FARE_KEYS) + 1):
+        keys = FARE_KEYS[:level]
+        found = found.join(model.where(F.col("level") == level).select(*keys, F.col("fare").alias(f"fare_{level}")), list(keys), "left")
+    overall = model.where("level = 0").agg(F.max("fare")).first()[0] or 1.0
+    fare = F.coalesce(*[f"fare_{level}" for level in range(len(FARE_KEYS), 0, -1)], F.lit(overall))
+    return found.select(*flights.columns, fare.alias("expected_fare"))
+
+
+def expected_fares(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every seat from QUOTES_FROM on with the price paid and the fare expected from earlier bookings.
+
+    The learned fares are stored in ``model_dir``, by default a new scratch folder, for later quotes.
+    """
+    folder = model_dir or new_scratch_dir(spark, "fares")
+    flights = distinct_rows(spark, source_dir, "flight_bookings")
+    learn_fares(flights.where(F.col("departure_date") < F.lit(QUOTES_FROM))).write.mode("overwrite").parquet(folder)
+    quoted = quote_fares(flights.where(F.col("departure_date") >= F.lit(QUOTES_FROM)), spark.read.parquet(folder))
+    return quoted.select("trip_id", "flight_number", "seat_number", "departure_date", "departure_time", "airport_src", "airport_dst",
+                         "travel_class", "price", "expected_fare")
