@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staryard.llm.scratch import staged
 from staryard.llm.words import text_slices
 
 SIZES = (2, 3, 4)
@@ -50,11 +51,19 @@ def bounded_sample(labelled: DataFrame, per_label: int) -> DataFrame:
     """At most ``per_label`` rows of each label, the same ones every time.
 
     ``labelled`` has the columns ``id``, ``text`` and ``label``. Ids are chosen first, so texts
-    of other rows are neither sorted nor shuffled; an id that repeats gives one row.
+    of other rows are neither sorted nor shuffled; an id that repeats gives one row. The
+    chosen ids have the lowest hashes of their label. Counts by the leading bits of the hash
+    tell where to stop, so that only few more ids than needed are ranked.
     """
-    ids = labelled.select("id", "label").where("id is not null and label is not null").distinct()
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = ids.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).drop("place")
+    ids = staged(labelled.select("id", "label").where("id is not null and label is not null").distinct()
+                 .withColumn("hash", F.xxhash64("id")), "labelled-ids")
+    part = F.shiftright("hash", 48)
+    before = F.sum("ids").over(Window.partitionBy("label").orderBy("part")) - F.col("ids")
+    ends = (ids.groupBy("label", part.alias("part")).agg(F.count("*").alias("ids")).withColumn("before", before)
+            .where(F.col("before") < per_label).groupBy("label").agg(F.max("part").alias("end")))
+    order = Window.partitionBy("label").orderBy("hash", "id")
+    chosen = (ids.join(F.broadcast(ends), "label").where(part <= F.col("end"))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label).select("id", "label"))
     return labelled.where("text is not null").join(F.broadcast(chosen), ["id", "label"]).dropDuplicates(["id", "label"])
 
 
