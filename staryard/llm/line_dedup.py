@@ -1,8 +1,8 @@
 """Removing repeated lines, near repeats included, by a deletion-neighbourhood join.
 
 Two lines are near repeats when inserting, deleting or replacing one word turns one into
-the other. Then both lines, each with at most one word left out, give the same variant: the
-variants are hashed and joined. A group of equal variants is never paired up. Lines that
+the other; in short lines, one character. Then both lines, each with at most one word (or
+character) left out, give the same variant: the variants are hashed and joined. A group of equal variants is never paired up. Lines that
 left out the word at the same place differ in that word only, so each needs comparing with
 the earliest of them; and a line that is whole meets only lines with one word more.
 
@@ -12,7 +12,7 @@ the other half as it was. Variants are made of those lines alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from staryard.llm.bitmaps import key_bitmap, may_contain
 from staryard.llm.scratch import staged
-from staryard.llm.words import RunHashes, hash_words, text_slices
+from staryard.llm.words import RunHashes, hash_words, mix, text_slices
 
-# Lines of fewer words are too generic for near repeats: only exact ones go.
+# In lines of fewer words one word is too much of the content: they are compared by characters.
 EDIT_WORDS = 8
-# Lines of fewer words (brackets, rules, single words) always stay.
+# Lines of fewer words (brackets, rules, single words) stay; their repeats are only reported.
 LEAST_WORDS = 3
+# A line that makes up more than this share of all lines is joined by broadcast: at most 1000 lines can.
+COMMON_SHARE = 0.001
 
-LINES = "doc_id long, text_hash long, line int, again boolean, line_key long, halves array<long>"
+LINES = "doc_id long, text_hash long, line int, again boolean, tiny boolean, line_key long, halves array<long>"
 TEXTS = "doc_id long, text_hash long, line int, line_key long, halves array<long>, text string"
 VARIANTS = "line_key long, place int, variant long"
 
@@ -43,6 +45,31 @@ def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return lines.flatten(), owner, np.arange(len(owner)) - np.repeat(edges[:-1] - edges[0], counts)
 
 
+def _hash_characters(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every character of each line, white space as one space between words: (hashes, offsets)."""
+    plain = pc.replace_substring_regex(pc.ascii_lower(lines), r"[ \t-\r]+", " ")
+    plain = pc.utf8_trim(plain, " ")
+    codes = np.frombuffer("".join(plain.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+    sizes = np.asarray(pc.utf8_length(plain), dtype=np.int64)
+    return mix(codes.astype(np.uint64) + np.uint64(1 << 32)), np.append(0, np.cumsum(sizes))
+
+
+def _hash_units(lines: pa.Array, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, RunHashes, np.ndarray, np.ndarray]:
+    """What edits are counted in: the words of long lines, the characters of short ones.
+
+    Takes the lines and their word hashes; returns the lines that are compared, the runs of
+    all their units, and where each line's units begin and end.
+    """
+    size = np.diff(offsets)
+    long, short = np.flatnonzero(size >= EDIT_WORDS), np.flatnonzero((size >= LEAST_WORDS) & (size < EDIT_WORDS))
+    letters, edges = _hash_characters(lines.take(pa.array(short)))
+    edges = edges + len(hashes)
+    used = np.concatenate([long, short])
+    low, high = np.concatenate([offsets[:-1][long], edges[:-1]]), np.concatenate([offsets[1:][long], edges[1:]])
+    order = np.argsort(used)
+    return used[order], RunHashes(np.concatenate([hashes, letters])), low[order], high[order]
+
+
 def _half_keys(runs: RunHashes, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the halves that one edit can leave untouched, and the line of each key.
 
@@ -73,17 +100,20 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines, owner, number = _split_lines(part.column("text"))
             hashes, offsets = hash_words(lines)
             size, runs = np.diff(offsets), RunHashes(hashes)
-            used = np.flatnonzero(size >= LEAST_WORDS)
+            used = np.flatnonzero(size > 0)
             line_keys = runs.of(offsets[:-1][used], offsets[1:][used])
             again = np.ones(len(used), dtype=bool)
             again[np.unique(np.stack([owner[used].astype(np.uint64), line_keys]), axis=1, return_index=True)[1]] = False
-            long = np.flatnonzero((size[used] >= EDIT_WORDS) & ~again)
-            keys, of = _half_keys(runs, offsets[:-1][used[long]], offsets[1:][used[long]])
-            halves = _lists(keys, long[of], len(used))
+            compared, units, low, high = _hash_units(lines, hashes, offsets)
+            place = np.searchsorted(used, compared)
+            new = ~again[place]
+            keys, of = _half_keys(units, low[new], high[new])
+            halves = _lists(keys, place[new][of], len(used))
             rows = pa.array(owner[used])
             yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows),
-                                   pa.array(number[used], pa.int32()), pa.array(again), pa.array(line_keys.view(np.int64)), halves],
-                                  names=["doc_id", "text_hash", "line", "again", "line_key", "halves"])
+                                   pa.array(number[used], pa.int32()), pa.array(again), pa.array(size[used] < LEAST_WORDS),
+                                   pa.array(line_keys.view(np.int64)), halves],
+                                  names=["doc_id", "text_hash", "line", "again", "tiny", "line_key", "halves"])
 
 
 def _line_reader(shared: object) -> Callable:
@@ -93,11 +123,11 @@ def _line_reader(shared: object) -> Callable:
             for part in text_slices(batch, "text"):
                 lines, owner, number = _split_lines(part.column("text"))
                 hashes, offsets = hash_words(lines)
-                runs, long = RunHashes(hashes), np.flatnonzero(np.diff(offsets) >= EDIT_WORDS)
-                keys, of = _half_keys(runs, offsets[:-1][long], offsets[1:][long])
+                runs, (compared, units, low, high) = RunHashes(hashes), _hash_units(lines, hashes, offsets)
+                keys, of = _half_keys(units, low, high)
                 likely = may_contain(shared.value, keys)
                 keys, (some, of) = keys[likely], np.unique(of[likely], return_inverse=True)
-                used = long[some]
+                used = compared[some]
                 rows = pa.array(owner[used])
                 yield pa.record_batch([part.column("doc_id").take(rows), part.column("text_hash").take(rows), pa.array(number[used], pa.int32()),
                                        pa.array(runs.of(offsets[:-1][used], offsets[1:][used]).view(np.int64)),
@@ -107,20 +137,20 @@ def _line_reader(shared: object) -> Callable:
 
 
 def _variant_maker(shared: object | None) -> Callable:
-    """Each line as it is (place -1) and with each of its words left out (the word's place).
+    """Each line as it is (place -1) and with each of its words or characters left out (their place).
 
     With a bitmap, only variants that may be shared.
     """
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text", 1 << 20):
-                hashes, offsets = hash_words(part.column("text"))
-                runs, size = RunHashes(hashes), np.diff(offsets)
+                _, runs, low, high = _hash_units(part.column("text"), *hash_words(part.column("text")))
+                size = high - low
                 owner = np.repeat(np.arange(len(size)), size)
-                left_out = runs.without(offsets[owner], offsets[owner + 1], np.arange(len(hashes)))
+                left_out = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
                 rows = np.concatenate([np.arange(len(size)), owner])
-                place = np.concatenate([np.full(len(size), -1), np.arange(len(hashes)) - offsets[owner]])
-                variants = np.concatenate([runs.of(offsets[:-1], offsets[1:]), left_out])
+                place = np.concatenate([np.full(len(size), -1), left_out])
+                variants = np.concatenate([runs.of(low, high), runs.without(low[owner], high[owner], low[owner] + left_out)])
                 if shared is not None:
                     likely = may_contain(shared.value, variants)
                     rows, place, variants = rows[likely], place[likely], variants[likely]
@@ -129,8 +159,8 @@ def _variant_maker(shared: object | None) -> Callable:
     return make
 
 
-def within_one_edit(one: list[str], other: list[str]) -> bool:
-    """Whether at most one word has to be inserted, deleted or replaced between two lines."""
+def within_one_edit(one: Sequence, other: Sequence) -> bool:
+    """Whether at most one item (word or character) has to be inserted, deleted or replaced."""
     if abs(len(one) - len(other)) > 1:
         return False
     shorter, same = min(len(one), len(other)), 0
@@ -140,10 +170,14 @@ def within_one_edit(one: list[str], other: list[str]) -> bool:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def words(text: str) -> list[bytes]:
-        return text.encode().lower().split()
+    def units(text: str) -> list[bytes] | str:
+        words = text.encode().lower().split()
+        return words if len(words) >= EDIT_WORDS else b" ".join(words).decode()
+
+    def near_repeat(one: list[bytes] | str, other: list[bytes] | str) -> bool:
+        return type(one) is type(other) and within_one_edit(one, other)
     for batch in batches:
-        near = [within_one_edit(words(one), words(other))
+        near = [near_repeat(units(one), units(other))
                 for one, other in zip(batch.column("text").to_pylist(), batch.column("earlier_text").to_pylist())]
         yield batch.select(["line_key"]).filter(pa.array(near, pa.bool_()))
 
@@ -179,17 +213,29 @@ def _near_repeats(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     return pairs.select("line_key", "text", "earlier_text").mapInArrow(_verify, "line_key long")
 
 
+def _join_lines(lines: DataFrame, found: DataFrame) -> DataFrame:
+    """Join lines with what is known of them by key; very common lines stay where they are."""
+    total = found.agg(F.sum("documents")).first()[0] or 0
+    common = F.col("documents") > COMMON_SHARE * total
+    frequent = found.where(common)
+    rest = lines.join(F.broadcast(frequent.select("line_key")), "line_key", "left_anti")
+    return lines.join(F.broadcast(frequent), "line_key").unionByName(rest.join(found.where(~common), "line_key"))
+
+
 def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one, over all documents.
 
     Lines are compared by their words (between white space; A-Z count as a-z). A line goes if
-    an earlier line, by id and then line number, has the same words, or, from EDIT_WORDS
-    words on, is one word edit away. Lines of fewer than LEAST_WORDS words stay.
-
-    Returns the input's columns, with the shorter text, and ``dropped_lines``: the numbers of
-    the lines that went, from 0 (it replaces a column of that name). NULL texts stay NULL,
-    and texts without repeats stay as they were. Rows that repeat an id don't count as
-    earlier than each other; NULL ids come after all others.
+    an earlier line, by id and then line number, has the same words or is one edit away: one
+    word from EDIT_WORDS words on, one character in shorter lines. Lines of fewer than
+    LEAST_WORDS words stay, since brackets and single words belong to their surroundings.
+
+    Returns the input's columns, with the shorter text, and two more, which replace columns of
+    these names: ``dropped_lines``, the numbers of the lines that went, from 0, and
+    ``repeated_short_lines``, those of lines below LEAST_WORDS words that repeat an earlier
+    one and stayed. NULL texts stay NULL, and texts without repeats stay as they were. Rows
+    that repeat an id don't count as earlier than each other; NULL ids come after all others.
+    Other columns may have any names.
     """
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_hash"),
                             F.col(text_column).alias("text"))
@@ -197,24 +243,27 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     distinct = staged(lines.where("not again").groupBy("line_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("documents"), F.first("halves").alias("halves")), "distinct-lines")
     near = _near_repeats(rows, distinct.where("size(halves) > 0")).distinct().withColumn("near", F.lit(True))
-    repeated = (distinct.select("line_key", "first_id", "documents").join(near, "line_key", "left")
-                .where("near or documents > 1").select("line_key", "first_id", "near"))
-    across = (lines.where("not again").select("doc_id", "text_hash", "line", "line_key").join(repeated, "line_key")
-              .where("near or first_id < doc_id or (doc_id is null and first_id is not null)").select("doc_id", "text_hash", "line"))
+    repeated = staged(distinct.select("line_key", "first_id", "documents").join(near, "line_key", "left")
+                      .where("near or documents > 1"), "repeated-lines")
+    across = (_join_lines(lines.where("not again").select("doc_id", "text_hash", "line", "tiny", "line_key"), repeated)
+              .where("near or first_id < doc_id or (doc_id is null and first_id is not null)"))
     # A near repeat goes wherever it stands; where it stands again in the same text, it goes anyway.
-    dropped = (across.union(lines.where("again").select("doc_id", "text_hash", "line"))
-               .groupBy(F.col("doc_id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
-               .agg(F.array_sort(F.collect_set("line")).alias("drop_lines")))
-
-    text = F.col(text_column)
-    kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
-    joined = documents.select(*kept).join(dropped, F.col(id_column).cast("long").eqNullSafe(F.col("drop_id"))
-                                          & (F.xxhash64(text_column) == F.col("drop_hash")), "left")
+    found = (across.select("doc_id", "text_hash", "line", "tiny").union(lines.where("again").select("doc_id", "text_hash", "line", "tiny"))
+             .groupBy("doc_id", "text_hash")
+             .agg(F.array_sort(F.collect_set(F.when(~F.col("tiny"), F.col("line")))).alias("dropped"),
+                  F.array_sort(F.collect_set(F.when(F.col("tiny"), F.col("line")))).alias("short")))
+
+    kept = [name for name in documents.columns if name.lower() not in ("dropped_lines", "repeated_short_lines")]
+    whole = documents.select(F.col(id_column).cast("long").alias("own_id"), F.xxhash64(text_column).alias("own_hash"),
+                             F.struct(*[F.col(f"`{name}`") for name in kept]).alias("document"))
+    joined = whole.join(found, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    text = F.col("document").getField(text_column)
+
     # The one-element array binds the lines, so that a text is split once and not once for each line.
     def rest(lines: Column) -> Column:
-        kept_lines = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop_lines"))
+        kept_lines = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
         return F.array_join(F.transform(kept_lines, lambda k: F.get(lines, k)), "\n")
-    shorter = F.transform(F.array(F.split(text, "\n")), rest)[0]
-    return joined.select(*[F.when(F.col("drop_lines").isNull(), text).otherwise(shorter).alias(name) if name == text_column
-                           else F.col(name) for name in kept],
-                         F.coalesce("drop_lines", F.array().cast("array<int>")).alias("dropped_lines"))
+    shorter = F.when(F.size("dropped") > 0, F.transform(F.array(F.split(text, "\n")), rest)[0]).otherwise(text)
+    none = F.array().cast("array<int>")
+    return joined.select(*[(shorter if name == text_column else F.col("document").getField(name)).alias(name) for name in kept],
+                         F.coalesce("dropped", none).alias("dropped_lines"), F.coalesce("short", none).alias("repeated_short_lines"))

@@ -110,7 +110,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     found = dedup_lines(_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped"), "dropped_lines")
+    return found.select("doc_id", "text", F.size("dropped_lines").alias("n_dropped"), "dropped_lines", "repeated_short_lines")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
