@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from staryard.llm.near_duplicates import min_samples, shingle_sets
 from staryard.llm.ngrams import bounded_sample
 
-SHORTEST, LONGEST = 4, 14  # characters of a lexicon term
+SHORTEST, LONGEST = 4, 14  # characters of a term that stands for all words that begin so
+SHORTEST_WORD = 2  # characters of a term that is a whole word; those may have any length
 LEAST_ODDS = 3.0  # natural logarithm of how much more often toxic texts have a term
 LEAST_EVIDENCE = 24.0  # log-likelihood ratio against chance; of a million words, about one gets there by chance
 CONTEXT = 40  # characters on each side of a match
@@ -179,20 +180,23 @@ def learn_lexicon(sample: DataFrame) -> tuple[list[Term], frozenset[str]]:
         return [], frozenset()
     words = (sample.select("label", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))).alias("word"))
              .groupBy("word").agg(toxic.alias("toxic"), clean.alias("clean"))).cache()
-    begins = words.select(F.explode(F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))),
-                                                lambda n: F.struct(F.substring("word", F.lit(1), n).alias("term"), (F.length("word") == n).alias("ends")))).alias("t"),
-                          "toxic", "clean").where(F.length("word") >= SHORTEST)
+    size = F.length("word")
+    begins = F.when(size >= SHORTEST, F.sequence(F.lit(SHORTEST), F.least(size, F.lit(LONGEST)))).otherwise(F.array().cast("array<int>"))
+    parts = words.where(size >= SHORTEST_WORD).select(
+        F.explode(F.transform(F.array_union(begins, F.array(size)), lambda n: F.struct(F.substring("word", F.lit(1), n).alias("term"), (size == n).alias("ends")))).alias("t"),
+        "toxic", "clean")
     odds = F.log((F.col("toxic") + 0.5) / sizes[0]) - F.log((F.col("clean") + 0.5) / sizes[1])
     share = sizes[0] / (sizes[0] + sizes[1])
     evidence = 2 * sum((F.coalesce(F.col(side) * F.log(F.nullif(F.col(side), F.lit(0)) / ((F.col("toxic") + F.col("clean")) * part)), F.lit(0.0))
                         for side, part in (("toxic", share), ("clean", 1 - share))), F.lit(0.0))
-    found = {row.term: row for row in begins.groupBy("t.term").agg(
+    found = {row.term: row for row in parts.groupBy("t.term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.sum(F.when(F.col("t.ends"), F.col("toxic")).otherwise(0)).alias("whole"))
         .where((odds >= LEAST_ODDS) & (evidence >= LEAST_EVIDENCE)).collect()}
+    terms = [Term(term, True) for term in found if not SHORTEST <= len(term) <= LONGEST]
+    found = {term: row for term, row in found.items() if SHORTEST <= len(term) <= LONGEST}
     following: dict[str, list[str]] = {}
     for term in found:
         following.setdefault(term[:-1], []).append(term)
-    terms = []
     for term in (term for term in found if term[:-1] not in found):
         # Extend a beginning as long as nearly all of its words go on in the same way.
         while longer := next((t for t in following.get(term, []) if found[t].toxic >= 0.9 * found[term].toxic), None):
