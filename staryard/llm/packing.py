@@ -36,19 +36,23 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 # Letters that tokenizers treat alike wherever they stand in a word.
 _LETTERS = "".join(map(chr, (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100))))
 _PLAIN = re.compile(f"[{_LETTERS}]+").fullmatch
+# Shows whether a tokenizer drops white space.
+_SPACED = " The end,  and a word.\n\nÉté 12 \n"
 
 
 class WordTokenizer:
     """Token ids of whole texts, made from the ids of their words.
 
-    It is for tokenizers that drop white space, where a text's ids are those of its words
-    in a row. Frequent words are then encoded once and looked up from there on. Words of plain
-    letters go to the model directly, in the form that the tokenizer gives their letters.
+    Where a tokenizer drops white space, a text's ids are those of its words in a row.
+    Frequent words are then encoded once and looked up from there on. Words of plain letters
+    go to the model directly, in the form that the tokenizer gives their letters. Tokenizers
+    that keep white space encode each text as a whole.
     """
 
     def __init__(self, model: str) -> None:
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
+        self.drops_space = self._whole(_SPACED) == [k for word in _SPACED.replace("\n", " ").split(" ") for k in self._whole(word)]
         self.letters = self._letter_forms()
         # Marks that are tokens of their own after a word.
         self.marks = {c: self._whole(c) for c in ".,;:!?" if self._whole(f"ab{c}") == self._whole("ab") + self._whole(c)}
@@ -84,6 +88,8 @@ class WordTokenizer:
         return found
 
     def ids(self, text: str) -> np.ndarray:
+        if not self.drops_space:
+            return np.array(self._whole(text), dtype="<u4")
         words = text.replace("\n", " ").split(" ")
         new = list(set(words).difference(self.known))
         found = dict(zip(new, self._encode(new)))
@@ -194,8 +200,7 @@ def pack_sequences(documents: DataFrame, tokenizer_file: str, size: int = 2048,
                    text_column: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens, a power of two.
 
-    ``tokenizer_file`` is a tokenizer in JSON form that drops white space; token 1 ends each
-    document. Returns a row for each piece: ``doc_id``, ``start`` (the document's tokens
+    ``tokenizer_file`` is a tokenizer in JSON form; token 1 ends each document. Returns a row for each piece: ``doc_id``, ``start`` (the document's tokens
     before it), ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. NULL and empty texts are
     one token. Rows that repeat an id are documents of their own.
