@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staryard.session import tasks_for
 from staryard.sources.raw import read_parquet_table
 
 
 def distinct_rows(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A source table with exact repeats removed (a repeated row counts once)."""
-    return read_parquet_table(spark, source_dir, table).distinct()
+    """A source table with exact repeats removed (a repeated row counts once).
+
+    Few rows repeat, so they are dealt over many tasks first: removing repeats in the tasks that
+    read the table would hold nearly all of its rows in memory and save no shuffling.
+    """
+    rows = read_parquet_table(spark, source_dir, table)
+    return rows.repartition(tasks_for(rows), *rows.columns).distinct()
 
 
 def year_of(c: str) -> Column:
