@@ -27,6 +27,14 @@ from staryard.functions.keys import NULL_MARKER, surrogate_key
 from staryard.functions.times import as_date, days_between, time_of_day
 from staryard.operators.dedup import dedup_by_key
 from staryard.operators.lookups import calendar_lookup, dim_lookup, role_playing_lookup, time_lookup
+from staryard.session import tasks_for
+from staryard.sources.store import PART_COLUMN, month_part
+
+# Hash of a row's grain: spreads the rows of a month over several tasks.
+_SLOT = "__staryard_slot"
+
+# Marks the grains that a stored fact has already.
+_KNOWN = "__staryard_known"
 
 
 @dataclass(frozen=True)
@@ -87,10 +95,33 @@ def lookback_filter(df: DataFrame, date_col: str, since: dt.date | None) -> Data
     return df.where(F.col(date_col) >= F.lit(since))
 
 
+def deal_by_month(rows: DataFrame, spec: FactSpec, source: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Deal rows over tasks so that each holds few months and every grain is whole in one task.
+
+    Both choosing a row of each grain and writing by month then need no further shuffle.
+    ``source`` is what ``rows`` were read from. ``known`` holds grains that are to be left out.
+    """
+    rows = rows.withColumn(_KNOWN, F.lit(False))
+    if known is not None:
+        rows = rows.unionByName(known.select(*spec.grain, F.lit(True).alias(_KNOWN)), allowMissingColumns=True)
+    keyed = rows.select("*", month_part(F.col(spec.business_date)).alias(PART_COLUMN), F.xxhash64(*spec.grain).alias(_SLOT))
+    return keyed.repartitionByRange(tasks_for(source), PART_COLUMN, _SLOT)
+
+
+def one_per_grain(dealt: DataFrame, spec: FactSpec) -> DataFrame:
+    """The first row of each grain by the fact's own columns, from rows dealt by month; none of a known grain."""
+    first = dedup_by_key(dealt, [PART_COLUMN, _SLOT, *spec.grain], [F.col(_KNOWN).desc(), *spec.order_by()])
+    return first.where(~F.col(_KNOWN))
+
+
 def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame], calendars: dict[str, DataFrame],
                      clock: RunClock, since: dt.date | None = None,
-                     columns: tuple[str, ...] = FLIGHT_FACT.columns) -> DataFrame:
-    """Flight fact rows from staged bookings; ``since`` restricts to a lookback window."""
+                     columns: tuple[str, ...] = FLIGHT_FACT.columns, known: DataFrame | None = None) -> DataFrame:
+    """Flight fact rows from staged bookings; ``since`` restricts to a lookback window.
+
+    Only the customer is looked up before the shuffle, which then moves short rows. The small
+    dimensions and the calendars follow in its tasks. Grains in ``known`` give no row.
+    """
     s = stg_flight_bookings
     typed = s.select(
         F.col("trip_id").alias("nk_trip_id"), "flight_number", "seat_number",
@@ -101,7 +132,8 @@ def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame],
     )
     typed = lookback_filter(typed, "departure_date", since)
     looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
-                        {"sk_customer_id": "sk_customer_id"})
+                        {"sk_customer_id": "sk_customer_id"}).drop("customer_id")
+    looked = deal_by_month(looked, FLIGHT_FACT, s, known)
     looked = dim_lookup(looked, dims["dim_airlines"], "airline_id", "nk_airline_id", {"sk_airline_id": "sk_airline_id"})
     looked = dim_lookup(looked, dims["dim_aircrafts"], "aircraft_id", "nk_aircraft_id",
                         {"sk_aircraft_id": "sk_aircraft_id"})
@@ -109,12 +141,12 @@ def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame],
         "airport_src": ("sk_airport_id", "sk_airport_src_id"),
         "airport_dst": ("sk_airport_id", "sk_airport_dst_id"),
     })
-    looked = calendar_lookup(looked, calendars["dim_date"], "departure_date", {
+    kept = one_per_grain(looked, FLIGHT_FACT)
+    kept = calendar_lookup(kept, calendars["dim_date"], "departure_date", {
         "date_id": "date_id", "week_of_year": "week_of_year", "quarter_actual": "quarter_actual",
         "year_actual": "year_actual", "weekend_indr": "weekend_indr",
         "month_name_abbreviated": "month_name_abbreviated"})
-    looked = time_lookup(looked, calendars["dim_time"], "departure_time", {"time_id": "time_id"})
-    kept = dedup_by_key(looked, FLIGHT_FACT.grain, FLIGHT_FACT.order_by())
+    kept = time_lookup(kept, calendars["dim_time"], "departure_time", {"time_id": "time_id"})
     now = clock.local_now()
     out = kept.select(
         "*",
@@ -127,8 +159,8 @@ def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame],
 
 def hotel_fact_rows(stg_hotel_bookings: DataFrame, dims: dict[str, DataFrame], calendars: dict[str, DataFrame],
                     clock: RunClock, since: dt.date | None = None,
-                    columns: tuple[str, ...] = HOTEL_FACT.columns) -> DataFrame:
-    """Hotel fact rows from staged stays; ``since`` restricts to a lookback window."""
+                    columns: tuple[str, ...] = HOTEL_FACT.columns, known: DataFrame | None = None) -> DataFrame:
+    """Hotel fact rows from staged stays; ``since`` restricts to a lookback window, grains in ``known`` give no row."""
     s = stg_hotel_bookings
     typed = s.select(
         F.col("trip_id").alias("nk_trip_id"), "customer_id", "hotel_id",
@@ -140,11 +172,11 @@ def hotel_fact_rows(stg_hotel_bookings: DataFrame, dims: dict[str, DataFrame], c
     looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
                         {"sk_customer_id": "sk_customer_id"})
     looked = dim_lookup(looked, dims["dim_hotels"], "hotel_id", "nk_hotel_id", {"sk_hotel_id": "sk_hotel_id"})
-    looked = calendar_lookup(looked, calendars["dim_date"], "check_in_date", {
+    kept = one_per_grain(deal_by_month(looked.drop("customer_id", "hotel_id"), HOTEL_FACT, s, known), HOTEL_FACT)
+    kept = calendar_lookup(kept, calendars["dim_date"], "check_in_date", {
         "date_id": "check_in_date_id", "week_of_year": "check_in_week", "year_actual": "check_in_year",
         "quarter_actual": "check_in_quarter", "month_name": "check_in_month", "weekend_indr": "check_in_weekend"})
-    looked = calendar_lookup(looked, calendars["dim_date"], "check_out_date", {"date_id": "check_out_date_id"})
-    kept = dedup_by_key(looked, HOTEL_FACT.grain, HOTEL_FACT.order_by())
+    kept = calendar_lookup(kept, calendars["dim_date"], "check_out_date", {"date_id": "check_out_date_id"})
     now = clock.local_now()
     out = kept.select(
         "*",

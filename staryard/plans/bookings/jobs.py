@@ -16,6 +16,7 @@ from staryard.operators.incremental import watermark_frame
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS, FLIGHT_FACT, HOTEL_FACT
 from staryard.plans.bookings.staging import STAGING, publish_staging_view
 from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
+from staryard.sources.store import PART_COLUMN
 
 
 def _warehouse(spark: SparkSession, warehouse_dir: str | None, label: str) -> BookingWarehouse:
@@ -84,7 +85,7 @@ def build_fact_full(spark: SparkSession, source_dir: str, name: str, warehouse_d
     """Build a fact from all source rows, publish it for later refreshes, return it."""
     models = SourceModels.from_parquet(spark, source_dir, clock)
     wh = _warehouse(spark, warehouse_dir, name)
-    wh.mart(name).overwrite(models.fact(name))
+    wh.mart(name).overwrite(models.fact(name, columns=(*FACTS[name].columns, PART_COLUMN)))
     return wh.read_mart(name)
 
 

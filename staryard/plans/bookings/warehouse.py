@@ -25,7 +25,7 @@ from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.staging import STAGING, materialize_view, staging_frames
 from staryard.session import new_scratch_dir, run_concurrently
 from staryard.sources.raw import TABLES, read_source_tables
-from staryard.sources.store import Manifest, StoredTable
+from staryard.sources.store import PART_COLUMN, Manifest, StoredTable
 
 CALENDARS = ("dim_date", "dim_time")
 
@@ -162,9 +162,11 @@ class BookingWarehouse:
         builder, _ = FACT_BUILDERS[name]
         if dims is None or calendars is None:
             dims, calendars = self.stored_models()
-        kwargs = {} if columns is None else {"columns": columns}
+        columns = columns or FACTS[name].columns
 
         def build(since):
-            return builder(staging, dims, calendars, clock, since, **kwargs)
+            # A full build is written as it is dealt over the tasks; a delta is merged first.
+            wanted = columns if since else (*columns, PART_COLUMN)
+            return builder(staging, dims, calendars, clock, since, columns=wanted)
 
         return incremental_refresh(self.mart(name), build, FACTS[name].surrogate, lookback_days, full_refresh)

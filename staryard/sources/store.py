@@ -187,19 +187,27 @@ class StoredTable:
 
     # ----------------------------------------------------------------- writing
     def stage(self, df: DataFrame) -> StagedWrite:
-        """Write ``df`` under a new folder, one sub-folder per partition; publish nothing."""
+        """Write ``df`` under a new folder, one sub-folder per partition; publish nothing.
+
+        Rows that come with their partition key in ``PART_COLUMN`` are taken as dealt by month
+        already and are written by the tasks that hold them.
+        """
         write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         rel = f"data/{write_id}"
         target = f"{self.path}/{rel}"
         _WRITTEN.add(target)
+        rows = df.drop(PART_COLUMN)
         if self.partition_by:
-            out = df.withColumn(PART_COLUMN, month_part(F.col(self.partition_by)))
-            # Range-partition on (month, row hash) before writing: each task then holds a
-            # contiguous slice of months, so every month is written as a few files instead
-            # of one per task, and a month holding a third of the rows is still split
-            # across many tasks by the hash.
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, F.col(PART_COLUMN), F.xxhash64(*df.columns))
+            if PART_COLUMN in df.columns:
+                out = df
+            else:
+                # Range-partition on (month, row hash) before writing: each task then holds a
+                # contiguous slice of months, so every month is written as a few files instead
+                # of one per task, and a month holding a third of the rows is still split
+                # across many tasks by the hash.
+                out = df.withColumn(PART_COLUMN, month_part(F.col(self.partition_by)))
+                n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                out = out.repartitionByRange(n, F.col(PART_COLUMN), F.xxhash64(*df.columns))
             out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(target)
             parts = {}
             for name in self._fs.list_names(target, dirs_only=True):
@@ -208,9 +216,9 @@ class StoredTable:
                 key = name.split("=", 1)[1]
                 parts[NULL_PART if key == _HIVE_NULL else key] = [f"{rel}/{name}"]
         else:
-            df.write.mode("errorifexists").parquet(target)
+            rows.write.mode("errorifexists").parquet(target)
             parts = {WHOLE_TABLE: [rel]}
-        return StagedWrite(parts, df.schema)
+        return StagedWrite(parts, rows.schema)
 
     def publish(self, staged: StagedWrite, base: Manifest | None, replace_all: bool = False,
                 schema: T.StructType | None = None, progress: dict | None = None) -> Manifest:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from staryard.plans.bookings.analytics import approx
+from staryard.plans.bookings.facts import FACTS
+from staryard.plans.bookings.warehouse import SourceModels
+from staryard.sources.store import PART_COLUMN
 
 
 def physical_plan(df) -> str:
@@ -17,3 +22,19 @@ def test_rows_are_dealt_out_before_repeats_are_removed(spark, sf_small, query):
     plan = physical_plan(query(spark, sf_small))
     before = plan[plan.rindex("Exchange", 0, plan.index("FileScan")):]
     assert "REPARTITION_BY_NUM" in before and "HashAggregate" not in before
+
+
+@pytest.mark.parametrize("name", sorted(FACTS))
+def test_a_full_fact_shuffles_its_bookings_once(spark, sf_small, name):
+    """One shuffle serves both the choice of a row for each grain and the write by month."""
+    fact = SourceModels.from_parquet(spark, sf_small).fact(name, columns=(*FACTS[name].columns, PART_COLUMN))
+    plan = physical_plan(fact.sortWithinPartitions(PART_COLUMN))
+    bookings = name.removeprefix("fct_")
+    path = [line for line in plan[:plan.index(f"{bookings}.parquet")].splitlines() if re.match(r"^[ :]*[+:]- (?:\*\(\d+\) )?\w|^\w", line)]
+    spine, depth = [], 10**9
+    for line in reversed(path):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < depth:
+            spine.append(line)
+            depth = indent
+    assert sum("Exchange " in line for line in spine) == 1 and sum(" Sort [" in line or "- Sort [" in line for line in spine) == 1
