@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.plans.bookings.dimensions import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
-from staryard.session import new_scratch_dir
+from staryard.session import new_scratch_dir, tasks_for
 from staryard.sources.raw import read_parquet_table
 
 # For each booking table: the columns that must name a row of another table, the dates that
@@ -45,7 +45,9 @@ def screen_bookings(spark: SparkSession, source_dir: str, folder: str) -> None:
     """
     for table, (references, dates, filled, _) in RULES.items():
         keys = {name: read_parquet_table(spark, source_dir, other).select(key) for name, (other, key) in references.items()}
-        screened = with_reasons(read_parquet_table(spark, source_dir, table), keys, dates, filled)
+        rows = read_parquet_table(spark, source_dir, table)
+        # Writing two partitions sorts each task's rows, so every task gets a small share.
+        screened = with_reasons(rows, keys, dates, filled).repartition(tasks_for(rows), *rows.columns)
         screened.withColumn("accepted", F.size("reasons") == 0).write.mode("overwrite").partitionBy("accepted").parquet(f"{folder}/{table}")
 
 
