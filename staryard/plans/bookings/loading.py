@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.plans.bookings.warehouse import BookingWarehouse
-from staryard.session import run_concurrently
+from staryard.session import run_concurrently, tasks_for
 from staryard.sources.csv import csv_scan, csv_sink
 from staryard.sources.jdbc import balanced_cuts, db_table_scan, rows_per_range
 from staryard.sources.raw import SCHEMAS, TABLES, column_schema, read_parquet_table, read_source_tables
@@ -95,7 +95,7 @@ def csv_round_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     """Write each table as CSV, read it back with its schema and count changed rows.
 
     ``rows_changed`` counts rows read back with no equal row in the source, as
-    multisets (``exceptAll``), NULL equal only to NULL.
+    multisets, NULL equal only to NULL.
     """
     wh = _warehouse(spark, warehouse_dir, "roundtrip")
     sources = read_source_tables(spark, source_dir)
@@ -104,13 +104,14 @@ def csv_round_trip(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     parts = []
     for name, src in sources.items():
         back = csv_scan(spark, f"{wh.root}/csv/{name}", SCHEMAS[name])
-        sides = src.select(F.lit(True).alias("__in")).unionByName(back.select(F.lit(False).alias("__in")))
-        counts = sides.agg(F.count_if(F.col("__in")).alias("rows_in"),
-                           F.count_if(~F.col("__in")).alias("rows_out")).withColumn("table_name", F.lit(name))
-        changed = (back.exceptAll(src).agg(F.count(F.lit(1)).alias("rows_changed"))
-                   .withColumn("table_name", F.lit(name)))
-        parts.append(counts.join(changed, "table_name")
-                     .select("table_name", "rows_in", "rows_out", "rows_changed"))
+        sides = back.withColumn("__back", F.lit(1)).unionByName(src.withColumn("__back", F.lit(0)))
+        # Nearly every row is met just twice, so equal rows are brought together before they are counted.
+        counted = (sides.repartition(tasks_for(src), *src.columns).groupBy(*src.columns)
+                   .agg(F.sum("__back").alias("__out"), F.sum(1 - F.col("__back")).alias("__in")))
+        changed = F.greatest(F.col("__out") - F.col("__in"), F.lit(0))
+        parts.append(counted.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(total) for n, total in (
+            (F.col("__in"), "rows_in"), (F.col("__out"), "rows_out"), (changed, "rows_changed"))])
+            .select(F.lit(name).alias("table_name"), "rows_in", "rows_out", "rows_changed"))
     return reduce(DataFrame.unionByName, parts)
 
 
