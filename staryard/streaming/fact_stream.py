@@ -25,29 +25,41 @@ from pyspark.sql.streaming import StreamingQuery
 from staryard.functions.clock import RunClock
 from staryard.operators.dedup import dedup_by_key
 from staryard.plans.bookings.facts import FactSpec
-from staryard.sources.store import StoredTable, month_part
+from staryard.sources.store import PART_COLUMN, StoredTable, month_part
 
 FactBuilder = Callable[..., DataFrame]
 Models = tuple[dict[str, DataFrame], dict[str, DataFrame]]
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, spec: FactSpec, progress_key: str, batch_id: int) -> bool:
+def append_unseen(table: StoredTable, rows: DataFrame, spec: FactSpec, progress_key: str, batch_id: int,
+                  build: Callable[[DataFrame | None], DataFrame] | None = None) -> bool:
     """Append the grains of a batch that ``table`` doesn't hold yet; False if already applied.
 
     A stored row stays as it is, so the writes of a batch grow with the batch. Of the
-    stored rows, only the key columns of the months in the batch are read.
+    stored rows, only the key columns of the months in the batch are read. ``rows`` are fact
+    rows, or source rows if ``build`` is given: it gets the stored grains and returns the fact
+    rows of all others, which saves shuffling finished rows.
     """
     base = table.current()
     if base is not None and base.progress.get(progress_key, -1) >= batch_id:
         return False
-    fresh = dedup_by_key(rows, spec.grain, spec.order_by() + [F.col("created_at").asc_nulls_last()])
+    known = None
     if base is not None:
-        months = [r[0] for r in rows.select(month_part(F.col(spec.business_date))).distinct().collect()]
-        stored = table.read(months, base).select(*[F.col(c).alias(f"stored_{c}") for c in spec.grain])
+        months = rows.select(month_part(F.col(spec.business_date).cast("date"))).distinct().collect()
+        known = table.read([r[0] for r in months], base).select(*spec.grain)
+    fresh = build(known) if build else _unseen(rows, spec, known)
+    table.append(fresh, {**(base.progress if base else {}), progress_key: batch_id})
+    return True
+
+
+def _unseen(rows: DataFrame, spec: FactSpec, known: DataFrame | None) -> DataFrame:
+    """One fact row of each grain that is not in ``known``."""
+    fresh = dedup_by_key(rows, spec.grain, spec.order_by() + [F.col("created_at").asc_nulls_last()])
+    if known is not None:
+        stored = known.toDF(*[f"stored_{c}" for c in spec.grain])
         same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in spec.grain])
         fresh = fresh.join(stored, same, "left_anti")
-    table.append(fresh.select(*spec.columns), {**(base.progress if base else {}), progress_key: batch_id})
-    return True
+    return fresh.select(*spec.columns)
 
 
 def start_fact_stream(source: DataFrame, table: StoredTable, spec: FactSpec, builder: FactBuilder,
@@ -65,9 +77,10 @@ def start_fact_stream(source: DataFrame, table: StoredTable, spec: FactSpec, bui
     progress_key = checkpoint_location.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = builder(batch, *models(), clock()).persist()
+        rows = batch.persist()
         try:
-            append_unseen(table, rows, spec, progress_key, batch_id)
+            append_unseen(table, rows, spec, progress_key, batch_id, lambda known: builder(
+                rows, *models(), clock(), columns=(*spec.columns, PART_COLUMN), known=known))
         finally:
             rows.unpersist()
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import re
 
 import pytest
 
+from staryard.plans.bookings import loading, quarantine
 from staryard.plans.bookings.analytics import approx
-from staryard.plans.bookings.facts import FACTS
+from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.warehouse import SourceModels
+from staryard.session import TASKS_PER_READ
+from staryard.sources.raw import TABLES
 from staryard.sources.store import PART_COLUMN
 
 
@@ -38,3 +42,22 @@ def test_a_full_fact_shuffles_its_bookings_once(spark, sf_small, name):
             spine.append(line)
             depth = indent
     assert sum("Exchange " in line for line in spine) == 1 and sum(" Sort [" in line or "- Sort [" in line for line in spine) == 1
+
+
+def test_csv_rows_are_dealt_out_before_they_are_compared(spark, sf_small):
+    assert physical_plan(loading.csv_round_trip(spark, sf_small)).count("REPARTITION_BY_NUM") == len(TABLES)
+
+
+def test_screened_bookings_are_written_by_many_tasks(spark, sf_small, scratch_dir):
+    quarantine.screen_bookings(spark, sf_small, f"{scratch_dir}/screened")
+    files = glob.glob(f"{scratch_dir}/screened/flight_bookings/accepted=true/*.parquet")
+    assert len(files) >= TASKS_PER_READ
+
+
+@pytest.mark.parametrize("name", sorted(FACTS))
+def test_a_fact_build_leaves_out_known_grains(spark, sf_small, name):
+    models, spec = SourceModels.from_parquet(spark, sf_small), FACTS[name]
+    builder, view = FACT_BUILDERS[name]
+    known = models.staging[view].withColumnRenamed("trip_id", "nk_trip_id").where("nk_trip_id % 2 = 0").select(*spec.grain)
+    found = builder(models.staging[view], models.dims, models.calendars, models.clock, known=known)
+    assert {r[0] for r in found.selectExpr("nk_trip_id % 2").distinct().collect()} == {1}
