@@ -73,6 +73,16 @@ def test_merge_rejects_repeated_keys(spark, scratch_dir):
     assert table.current().version == 1 and table.read().count() == 2
 
 
+def test_a_merge_writes_the_delta_beside_the_rows_it_keeps(spark, scratch_dir):
+    """Rows that a delta doesn't replace are all that is joined; the delta stays as it was written."""
+    day = dt.date(2024, 1, 1)
+    table = StoredTable(spark, f"{scratch_dir}/t", "day")
+    table.overwrite(spark.createDataFrame([("a", day, 1), ("b", day, 2), (None, day, 3)], "k string, day date, v int"))
+    merge_into(table, spark.createDataFrame([("b", day, 5, "x"), ("c", day, 6, "y")], "k string, day date, v int, w string"), "k", day)
+    assert len(table.current().parts["2024-01"]) == 2
+    assert {(r.k, r.v, r.w) for r in table.read().collect()} == {("a", 1, None), (None, 3, None), ("b", 5, "x"), ("c", 6, "y")}
+
+
 def test_one_column_csv_keeps_nulls(spark, scratch_dir):
     frame = spark.createDataFrame([("a",), (None,), ("",)], "v string")
     csv_sink(frame, f"{scratch_dir}/one")
