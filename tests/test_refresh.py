@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staryard.functions.clock import RunClock
 from staryard.operators.incremental import merge_into
 from staryard.operators.quality import DataQualityError
-from staryard.operators.reconcile import reconcile
+from staryard.operators.reconcile import differing_keys, reconcile
 from staryard.plans.bookings import loading
 from staryard.plans.bookings.analytics import flights
 from staryard.plans.bookings.checks import REPORT_TABLE, check_warehouse
@@ -115,6 +115,14 @@ def test_reconcile_finds_each_difference(spark):
     assert reconcile(old, old, "k", ["v"]).count() == 0
 
 
+def test_reconcile_compares_whole_rows_only_where_hashes_differ(spark):
+    old = spark.createDataFrame([("a", 1, None), ("b", 2, 2), (None, 3, 3)], "k string, v int, w int")
+    new = spark.createDataFrame([("a", None, 1), ("b", 2, 2), (None, 3, 3)], "k string, v int, w int")
+    assert [r[0] for r in differing_keys(old, new, "k", ["v", "w"]).collect() if r[0]] == ["a"]
+    found = {tuple(r) for r in reconcile(old, new, "k", ["v", "w"]).collect()}
+    assert found == {("a", "values_differ", "v,w"), (None, "only_left", "v,w"), (None, "only_right", "v,w")}
+
+
 def test_small_groups_have_exact_distinct_estimates(spark):
     rows = spark.range(40_000).select((F.col("id") % 3000).alias("g"), F.xxhash64("id").alias("c")).where("g % 2 = 0 or c % 2 = 0")
     found = rows.groupBy("g").agg(F.countDistinct("c").alias("n"), F.hll_sketch_estimate(F.hll_sketch_agg("c", 14)).alias("e"))
