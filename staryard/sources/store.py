@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staryard.session import free_shuffles
+
 PART_COLUMN = "__part"
 NULL_PART = "__null__"
 WHOLE_TABLE = "__all__"
@@ -208,7 +210,8 @@ class StoredTable:
                 out = df.withColumn(PART_COLUMN, month_part(F.col(self.partition_by)))
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 out = out.repartitionByRange(n, F.col(PART_COLUMN), F.xxhash64(*df.columns))
-            out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(target)
+            with free_shuffles(self.spark):
+                out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(target)
             parts = {}
             for name in self._fs.list_names(target, dirs_only=True):
                 if not name.startswith(f"{PART_COLUMN}="):
@@ -216,7 +219,8 @@ class StoredTable:
                 key = name.split("=", 1)[1]
                 parts[NULL_PART if key == _HIVE_NULL else key] = [f"{rel}/{name}"]
         else:
-            rows.write.mode("errorifexists").parquet(target)
+            with free_shuffles(self.spark):
+                rows.write.mode("errorifexists").parquet(target)
             parts = {WHOLE_TABLE: [rel]}
         return StagedWrite(parts, rows.schema)
 

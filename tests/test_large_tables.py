@@ -13,7 +13,7 @@ from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.warehouse import SourceModels
 from staryard.session import TASKS_PER_READ
 from staryard.sources.raw import TABLES
-from staryard.sources.store import PART_COLUMN
+from staryard.sources.store import PART_COLUMN, StoredTable
 
 
 def physical_plan(df) -> str:
@@ -61,3 +61,12 @@ def test_a_fact_build_leaves_out_known_grains(spark, sf_small, name):
     known = models.staging[view].withColumnRenamed("trip_id", "nk_trip_id").where("nk_trip_id % 2 = 0").select(*spec.grain)
     found = builder(models.staging[view], models.dims, models.calendars, models.clock, known=known)
     assert {r[0] for r in found.selectExpr("nk_trip_id % 2").distinct().collect()} == {1}
+
+
+def test_writing_a_table_leaves_no_shuffle_files(spark, scratch_dir):
+    def shuffle_files() -> set[str]:
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+    before = shuffle_files()
+    StoredTable(spark, f"{scratch_dir}/t").overwrite(spark.range(1000).repartition(3, "id"))
+    assert not shuffle_files() - before
