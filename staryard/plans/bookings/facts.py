@@ -133,7 +133,7 @@ def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame],
     typed = lookback_filter(typed, "departure_date", since)
     looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
                         {"sk_customer_id": "sk_customer_id"}).drop("customer_id")
-    looked = deal_by_month(looked, FLIGHT_FACT, s, known)
+    looked = deal_by_month(looked, FLIGHT_FACT, typed, known)
     looked = dim_lookup(looked, dims["dim_airlines"], "airline_id", "nk_airline_id", {"sk_airline_id": "sk_airline_id"})
     looked = dim_lookup(looked, dims["dim_aircrafts"], "aircraft_id", "nk_aircraft_id",
                         {"sk_aircraft_id": "sk_aircraft_id"})
@@ -172,7 +172,7 @@ def hotel_fact_rows(stg_hotel_bookings: DataFrame, dims: dict[str, DataFrame], c
     looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
                         {"sk_customer_id": "sk_customer_id"})
     looked = dim_lookup(looked, dims["dim_hotels"], "hotel_id", "nk_hotel_id", {"sk_hotel_id": "sk_hotel_id"})
-    kept = one_per_grain(deal_by_month(looked.drop("customer_id", "hotel_id"), HOTEL_FACT, s, known), HOTEL_FACT)
+    kept = one_per_grain(deal_by_month(looked.drop("customer_id", "hotel_id"), HOTEL_FACT, typed, known), HOTEL_FACT)
     kept = calendar_lookup(kept, calendars["dim_date"], "check_in_date", {
         "date_id": "check_in_date_id", "week_of_year": "check_in_week", "year_actual": "check_in_year",
         "quarter_actual": "check_in_quarter", "month_name": "check_in_month", "weekend_indr": "check_in_weekend"})

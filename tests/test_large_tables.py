@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from staryard import session
 from staryard.plans.bookings import loading, quarantine
 from staryard.plans.bookings.analytics import approx
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
@@ -70,3 +71,10 @@ def test_writing_a_table_leaves_no_shuffle_files(spark, scratch_dir):
     before = shuffle_files()
     StoredTable(spark, f"{scratch_dir}/t").overwrite(spark.range(1000).repartition(3, "id"))
     assert not shuffle_files() - before
+
+
+def test_a_larger_table_is_dealt_over_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    spark.range(5000).coalesce(1).write.parquet(f"{scratch_dir}/t")
+    rows = spark.read.parquet(f"{scratch_dir}/t")
+    assert session.tasks_for(rows) == 100 and session.tasks_for(rows.where("id < 4500")) == 90
