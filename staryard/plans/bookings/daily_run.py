@@ -57,7 +57,7 @@ def run_daily(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: Bo
     versions that this process wrote, the last ``keep_versions`` stay. If a check fails,
     DataQualityError is raised once everything is published and the report is stored.
     """
-    run_extract(spark, source, wh)
+    run_extract(spark, source, wh, compression="gzip")
     run_load(spark, wh, "replace")
     report = store_report(wh, wh.run_models(clock or RunClock(), full_refresh))
     wh.drop_superseded(keep_versions)

@@ -34,14 +34,16 @@ def extract_dir(wh: BookingWarehouse) -> str:
     return f"{wh.root}/extract"
 
 
-def run_extract(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: BookingWarehouse) -> DataFrame:
+def run_extract(spark: SparkSession, source: str | Mapping[str, DataFrame], wh: BookingWarehouse,
+                compression: str = "none") -> DataFrame:
     """Extract the seven source tables into the warehouse's CSV folder.
 
     ``source`` is a folder of Parquet tables, or the tables themselves by name.
     The files are written during the call; the returned row-count report is lazy.
+    ``compression="gzip"`` suits files that only ``run_load`` reads.
     """
     tables = read_source_tables(spark, source) if isinstance(source, str) else {name: source[name] for name in TABLES}
-    return extract_tables(spark, tables, extract_dir(wh), SCHEMAS)
+    return extract_tables(spark, tables, extract_dir(wh), SCHEMAS, compression)
 
 
 def database_tables(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,

@@ -41,12 +41,15 @@ FILLER = "_line"
 ROWS_PER_FILE = 1_000_000
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV at ``path``, replacing the previous output by default."""
+def csv_sink(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
+    """Write ``df`` as headed CSV at ``path``, replacing the previous output by default.
+
+    ``compression`` may be ``gzip``: the files are then a fraction as large, and ``csv_scan`` reads them alike.
+    """
     if len(df.columns) == 1:
         df = df.withColumn(FILLER, F.lit(1))
     (df.write.mode(mode).options(**_COMMON).option("nullValue", "").option("maxRecordsPerFile", ROWS_PER_FILE)
-     .csv(path))
+     .option("compression", compression).csv(path))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

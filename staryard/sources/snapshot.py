@@ -27,12 +27,12 @@ def _counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def extract_snapshot(spark: SparkSession, sources: Mapping[str, DataFrame], out_dir: str,
-                     schemas: Mapping[str, T.StructType]) -> DataFrame:
-    """Write each source table whole as headed CSV under ``out_dir/<table>``.
+                     schemas: Mapping[str, T.StructType], compression: str = "none") -> DataFrame:
+    """Write each source table whole as headed CSV under ``out_dir/<table>``, compressed if asked.
 
     Returns ``table_name, rows``: the data rows written, counted from the written files.
     """
-    run_concurrently({name: (lambda df=df, name=name: csv_sink(df, f"{out_dir.rstrip('/')}/{name}"))
+    run_concurrently({name: (lambda df=df, name=name: csv_sink(df, f"{out_dir.rstrip('/')}/{name}", compression=compression))
                       for name, df in sources.items()})
     written = {name: csv_scan(spark, f"{out_dir.rstrip('/')}/{name}", schemas[name]) for name in sources}
     return _counts(spark, written)

@@ -193,6 +193,8 @@ class StoredTable:
 
         Rows that come with their partition key in ``PART_COLUMN`` are taken as dealt by month
         already and are written by the tasks that hold them.
+
+        Files are compressed with zstd, which halves hashed keys; Spark's default leaves them as long as they are.
         """
         write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         rel = f"data/{write_id}"
@@ -211,7 +213,7 @@ class StoredTable:
                 n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
                 out = out.repartitionByRange(n, F.col(PART_COLUMN), F.xxhash64(*df.columns))
             with free_shuffles(self.spark):
-                out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(target)
+                out.write.mode("errorifexists").option("compression", "zstd").partitionBy(PART_COLUMN).parquet(target)
             parts = {}
             for name in self._fs.list_names(target, dirs_only=True):
                 if not name.startswith(f"{PART_COLUMN}="):
@@ -220,7 +222,7 @@ class StoredTable:
                 parts[NULL_PART if key == _HIVE_NULL else key] = [f"{rel}/{name}"]
         else:
             with free_shuffles(self.spark):
-                rows.write.mode("errorifexists").parquet(target)
+                rows.write.mode("errorifexists").option("compression", "zstd").parquet(target)
             parts = {WHOLE_TABLE: [rel]}
         return StagedWrite(parts, rows.schema)
 

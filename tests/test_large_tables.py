@@ -11,9 +11,9 @@ from staryard import session
 from staryard.plans.bookings import loading, quarantine
 from staryard.plans.bookings.analytics import approx
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
-from staryard.plans.bookings.warehouse import SourceModels
+from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
 from staryard.session import TASKS_PER_READ
-from staryard.sources.raw import TABLES
+from staryard.sources.raw import TABLES, read_source_tables
 from staryard.sources.store import PART_COLUMN, StoredTable
 
 
@@ -78,3 +78,13 @@ def test_a_larger_table_is_dealt_over_more_tasks(spark, scratch_dir, monkeypatch
     spark.range(5000).coalesce(1).write.parquet(f"{scratch_dir}/t")
     rows = spark.read.parquet(f"{scratch_dir}/t")
     assert session.tasks_for(rows) == 100 and session.tasks_for(rows.where("id < 4500")) == 90
+
+
+def test_stored_tables_and_extracts_of_a_run_are_compressed(spark, sf_small, scratch_dir):
+    wh = BookingWarehouse(spark, f"{scratch_dir}/wh")
+    loading.run_extract(spark, sf_small, wh, compression="gzip")
+    loading.run_load(spark, wh)
+    assert glob.glob(f"{wh.root}/extract/*/*.csv.gz") and not glob.glob(f"{wh.root}/extract/*/*.csv")
+    assert not set(glob.glob(f"{wh.root}/raw/*/data/*/*.parquet")) - set(glob.glob(f"{wh.root}/raw/*/data/*/*.zstd.parquet"))
+    for name, source in read_source_tables(spark, sf_small).items():
+        assert source.exceptAll(wh.raw_table(name).read()).isEmpty() and source.count() == wh.raw_table(name).read().count()
