@@ -15,6 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staryard.plans.bookings.analytics.common import distinct_rows
 from staryard.session import checkpoint_root, new_scratch_dir
 from staryard.sources.raw import read_parquet_table
 
@@ -107,8 +108,12 @@ def importance(links: DataFrame) -> DataFrame:
     return ranks.select("node", (F.col("value") / F.lit(total)).alias("importance"))
 
 
+def airport_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of different airports, with the number of distinct bookings from one to the other as ``weight``."""
+    rows = distinct_rows(spark, source_dir, "flight_bookings").where("airport_src != airport_dst")
+    return rows.groupBy(F.col("airport_src").alias("src"), F.col("airport_dst").alias("dst")).agg(F.count("*").alias("weight"))
+
+
 def airport_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Airports ranked by the flights that reach them from other important airports."""
-    rows = read_parquet_table(spark, source_dir, "flight_bookings").where("airport_src != airport_dst").distinct()
-    links = rows.groupBy(F.col("airport_src").alias("src"), F.col("airport_dst").alias("dst")).agg(F.count("*").alias("weight"))
-    return importance(links).withColumnRenamed("node", "airport")
+    return importance(airport_links(spark, source_dir)).withColumnRenamed("node", "airport")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from staryard.operators.history import VersionHistory, count_in_period
 from staryard.operators.maintained import signed_changes, signed_totals, updated_totals
+from staryard.plans.bookings.analytics.common import distinct_rows
 from staryard.session import new_scratch_dir
-from staryard.sources.raw import SCHEMAS, read_parquet_table
+from staryard.sources.raw import SCHEMAS
 
 # The day of the second snapshot; the first one holds until then.
 SECOND_DAY = dt.date(2025, 12, 31)
@@ -30,7 +31,7 @@ def customer_history(spark: SparkSession, source_dir: str, history_dir: str | No
     history = VersionHistory(spark, history_dir or new_scratch_dir(spark, "customers"), SCHEMAS["customers"], "customer_id")
     history.start(_snapshot(spark, source_dir, "customers", "customers"), SECOND_DAY - dt.timedelta(days=1))
     history.extend(_snapshot(spark, source_dir, "customers_day2", "customers"), SECOND_DAY)
-    bookings = read_parquet_table(spark, source_dir, "flight_bookings").distinct()
+    bookings = distinct_rows(spark, source_dir, "flight_bookings")
     return count_in_period(history.versions(), bookings, "customer_id", "departure_date", "bookings")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from staryard import session
 from staryard.plans.bookings import loading, quarantine
-from staryard.plans.bookings.analytics import approx
+from staryard.plans.bookings.analytics import approx, network
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
 from staryard.plans.bookings.warehouse import BookingWarehouse, SourceModels
 from staryard.session import TASKS_PER_READ
@@ -21,7 +21,7 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [approx.fare_quantiles_approx])
+@pytest.mark.parametrize("query", [approx.fare_quantiles_approx, network.airport_links])
 def test_rows_are_dealt_out_before_repeats_are_removed(spark, sf_small, query):
     """Between the scan and the first shuffle no operator may hold the rows of a task."""
     plan = physical_plan(query(spark, sf_small))
