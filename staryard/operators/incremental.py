@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staryard.operators.lookups import shuffled_if_large
 from staryard.session import tasks_for
 from staryard.sources.store import NULL_PART, PART_COLUMN, Manifest, StagedWrite, StoredTable
 
@@ -116,7 +117,7 @@ def stage_merge(table: StoredTable, delta: DataFrame, key: str, since: dt.date,
         return table.stage(merge_upsert(stored, delta.drop(PART_COLUMN), key))
     new = table.stage(delta)
     keys = table.read(manifest=Manifest(0, new.schema, new.parts)).select(key)
-    kept = table.stage(stored.join(keys, key, "left_anti"))
+    kept = table.stage(stored.join(shuffled_if_large(keys), key, "left_anti"))
     parts = {part: new.parts.get(part, []) + kept.parts.get(part, []) for part in {**new.parts, **kept.parts}}
     return StagedWrite(parts, merged_schema(base.schema, new.schema))
 

@@ -9,7 +9,8 @@ broadcast. Dimensions derived from data are left to the optimizer, which broadca
 when their measured or estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
 (adaptive execution re-checks this at run time with the real shuffle sizes) and falls
 back to a sort-merge join otherwise; adaptive skew handling then splits the partitions of
-hot keys on the fact side.
+hot keys on the fact side. The optimizer goes by the size of files, and in memory a compressed
+table takes many times that, so tables that grow with the business pass ``shuffled_if_large``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,17 @@ from pyspark.sql import functions as F
 
 _K = "__staryard_lookup_key"
 
+# Rows of a lookup table that every task may hold in memory, at up to 200 bytes each.
+HELD_ROWS = 100_000
+
+
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """A table to be joined, dealt over the tasks by its key unless it is small enough for each to hold it whole.
+
+    Only the shares of this table are then held in memory; the rows that look it up stream past, unsorted.
+    """
+    return table.hint("shuffle_hash") if table.count() > HELD_ROWS else table
+
 
 def dim_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                fetch: Mapping[str, str], broadcast: bool = False) -> DataFrame:

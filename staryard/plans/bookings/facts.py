@@ -26,7 +26,7 @@ from staryard.functions.clock import RunClock
 from staryard.functions.keys import NULL_MARKER, surrogate_key
 from staryard.functions.times import as_date, days_between, time_of_day
 from staryard.operators.dedup import dedup_by_key
-from staryard.operators.lookups import calendar_lookup, dim_lookup, role_playing_lookup, time_lookup
+from staryard.operators.lookups import calendar_lookup, dim_lookup, role_playing_lookup, shuffled_if_large, time_lookup
 from staryard.session import tasks_for
 from staryard.sources.store import PART_COLUMN, month_part
 
@@ -131,7 +131,7 @@ def flight_fact_rows(stg_flight_bookings: DataFrame, dims: dict[str, DataFrame],
         "airport_src", "airport_dst",
     )
     typed = lookback_filter(typed, "departure_date", since)
-    looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
+    looked = dim_lookup(typed, shuffled_if_large(dims["dim_customers"]), "customer_id", "nk_customer_id",
                         {"sk_customer_id": "sk_customer_id"}).drop("customer_id")
     looked = deal_by_month(looked, FLIGHT_FACT, typed, known)
     looked = dim_lookup(looked, dims["dim_airlines"], "airline_id", "nk_airline_id", {"sk_airline_id": "sk_airline_id"})
@@ -169,9 +169,10 @@ def hotel_fact_rows(stg_hotel_bookings: DataFrame, dims: dict[str, DataFrame], c
         "price", "breakfast_included",
     )
     typed = lookback_filter(typed, "check_in_date", since)
-    looked = dim_lookup(typed, dims["dim_customers"], "customer_id", "nk_customer_id",
+    looked = dim_lookup(typed, shuffled_if_large(dims["dim_customers"]), "customer_id", "nk_customer_id",
                         {"sk_customer_id": "sk_customer_id"})
-    looked = dim_lookup(looked, dims["dim_hotels"], "hotel_id", "nk_hotel_id", {"sk_hotel_id": "sk_hotel_id"})
+    looked = dim_lookup(looked, shuffled_if_large(dims["dim_hotels"]), "hotel_id", "nk_hotel_id",
+                        {"sk_hotel_id": "sk_hotel_id"})
     kept = one_per_grain(deal_by_month(looked.drop("customer_id", "hotel_id"), HOTEL_FACT, typed, known), HOTEL_FACT)
     kept = calendar_lookup(kept, calendars["dim_date"], "check_in_date", {
         "date_id": "check_in_date_id", "week_of_year": "check_in_week", "year_actual": "check_in_year",

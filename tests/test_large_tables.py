@@ -8,6 +8,7 @@ import re
 import pytest
 
 from staryard import session
+from staryard.operators import lookups
 from staryard.plans.bookings import loading, quarantine
 from staryard.plans.bookings.analytics import approx, network
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
@@ -88,3 +89,15 @@ def test_stored_tables_and_extracts_of_a_run_are_compressed(spark, sf_small, scr
     assert not set(glob.glob(f"{wh.root}/raw/*/data/*/*.parquet")) - set(glob.glob(f"{wh.root}/raw/*/data/*/*.zstd.parquet"))
     for name, source in read_source_tables(spark, sf_small).items():
         assert source.exceptAll(wh.raw_table(name).read()).isEmpty() and source.count() == wh.raw_table(name).read().count()
+
+
+@pytest.mark.parametrize("name", sorted(FACTS))
+def test_a_large_lookup_table_is_held_in_shares(spark, sf_small, monkeypatch, name):
+    """No task holds every customer once there are many, and the fact stays the same."""
+    models = SourceModels.from_parquet(spark, sf_small)
+    columns = tuple(c for c in FACTS[name].columns if c not in ("created_at", "updated_at"))
+    small = models.fact(name, columns=columns)
+    monkeypatch.setattr(lookups, "HELD_ROWS", models.dims["dim_customers"].count() - 1)
+    large = models.fact(name, columns=columns)
+    assert "ShuffledHashJoin" not in physical_plan(small) and physical_plan(large).count("ShuffledHashJoin") == 1
+    assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()
