@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staryard.operators.lookups import shuffled_if_large
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIPS = "relationships"
@@ -103,7 +105,7 @@ def _unique_row(df: DataFrame, check: Check) -> DataFrame:
 def _relationship_row(child: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
     per_value = (child.select(check.column).where(F.col(check.column).isNotNull())
                  .groupBy(check.column).agg(F.count(F.lit(1)).alias("__rows")))
-    orphans = check_relationships(per_value, check.column, parent, check.parent_column)
+    orphans = check_relationships(per_value, check.column, shuffled_if_large(parent), check.parent_column)
     return orphans.agg(*_report_row(check, F.sum("__rows")))
 
 

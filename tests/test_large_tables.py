@@ -8,7 +8,7 @@ import re
 import pytest
 
 from staryard import session
-from staryard.operators import lookups
+from staryard.operators import lookups, quality
 from staryard.plans.bookings import loading, quarantine
 from staryard.plans.bookings.analytics import approx, network
 from staryard.plans.bookings.facts import FACT_BUILDERS, FACTS
@@ -101,3 +101,10 @@ def test_a_large_lookup_table_is_held_in_shares(spark, sf_small, monkeypatch, na
     large = models.fact(name, columns=columns)
     assert "ShuffledHashJoin" not in physical_plan(small) and physical_plan(large).count("ShuffledHashJoin") == 1
     assert large.exceptAll(small).isEmpty() and small.exceptAll(large).isEmpty()
+
+
+def test_references_to_a_large_table_are_checked_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "HELD_ROWS", 99)
+    tables = {"child": spark.range(0, 200, 3), "parent": spark.range(100)}
+    report = quality.run_checks(tables, [quality.relationships("child", "id", "parent", "id")])
+    assert "ShuffledHashJoin" in physical_plan(report) and report.first()["failures"] == 33
